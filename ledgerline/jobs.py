@@ -457,3 +457,17 @@ def legacy_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StatementRun(_store(spark, "legacy"), _statement_inputs(Inputs(spark, data_dir)),
                        start=LEGACY_START)
     return run.run()
+
+
+# ---- streaming ----------------------------------------------------------------
+
+def stream_feed_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed feed records and payloads into the raw tables; returns raw transactions."""
+    from ledgerline.session import scratch_folder as _scratch
+    from ledgerline.streaming.feed_sync import FeedStreamSync
+    x = Inputs(spark, data_dir)
+    root = _scratch(spark, "stream")
+    sync = FeedStreamSync(spark, TableStore(spark, f"{root}/tables"), x.fetch_log, f"{root}/progress")
+    tables = sync.run_until_caught_up(data_dir, records_glob="txn_records.parquet",
+                                      snapshots_glob="account_snapshots.parquet")
+    return tables["raw_transactions"]

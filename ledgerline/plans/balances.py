@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.calendar import day_range
 from ledgerline.operators.merge import first_per_key
 from ledgerline.schemas import MONEY
+from ledgerline.plans.ledger import INPUT_CTES_SQL
 
 PARENT = "account_name_parent"
 
@@ -136,3 +137,113 @@ def month_end_balances(history: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct("bal_date", "bal_processed"), F.col("bal_date")).alias("__last"))
             .select(PARENT, "month", F.col("__last.bal_date").alias("bal_date"),
                     F.col("__last.bal_processed").alias("bal_processed")))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+PARENT_BALANCES_SQL = INPUT_CTES_SQL + r"""
+SELECT a.account_name_parent, b.bal_date, CAST(coalesce(sum(b.bal_current), 0) AS DECIMAL(18,2)) AS bal_current
+FROM bal b JOIN acc a ON b.account_id = a.account_id GROUP BY a.account_name_parent, b.bal_date
+"""
+
+DAILY_TOTALS_SQL = INPUT_CTES_SQL + r"""
+SELECT account_name_parent, txn_date, CAST(coalesce(sum(txn_amount), 0) AS DECIMAL(18,2)) AS total,
+       count(*) AS txn_count
+FROM app WHERE account_name_parent IS NOT NULL AND txn_date IS NOT NULL
+GROUP BY account_name_parent, txn_date
+"""
+
+BALANCE_HISTORY_SQL = INPUT_CTES_SQL + r""", tot AS (SELECT account_name_parent AS p, txn_date AS x, coalesce(sum(txn_amount), 0) AS t FROM app
+        WHERE account_name_parent IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2),
+pb AS (SELECT a.account_name_parent AS p, b.bal_date, coalesce(sum(b.bal_current), 0) AS v
+       FROM bal b JOIN acc a ON b.account_id = a.account_id GROUP BY 1, 2),
+par AS (SELECT p FROM tot UNION SELECT p FROM pb),
+win AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) g(d)),
+act AS (SELECT DISTINCT p FROM tot WHERE x BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+anc AS (SELECT p, bal_date AS anc_day, v AS anc_bal FROM (
+          SELECT *, row_number() OVER (PARTITION BY p ORDER BY bal_date DESC) AS rn FROM pb
+          WHERE bal_date <= DATE '2024-12-31') t WHERE rn = 1),
+pp AS (SELECT par.p, coalesce(anc.anc_day, DATE '2024-12-31') AS anc_day, coalesce(anc.anc_bal, 0) AS anc_bal
+       FROM par LEFT JOIN anc ON par.p = anc.p)
+SELECT pp.p AS account_name_parent, win.d AS bal_date,
+  CAST(pp.anc_bal + coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x >= win.d AND tot.x <= pp.anc_day), 0)
+       - coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x > pp.anc_day AND tot.x < win.d), 0)
+       AS DECIMAL(18,2)) AS bal_processed
+FROM pp JOIN act ON act.p = pp.p CROSS JOIN win
+UNION ALL
+SELECT pp.p, pp.anc_day, CAST(pp.anc_bal AS DECIMAL(18,2)) FROM pp
+WHERE pp.p NOT IN (SELECT p FROM act) AND pp.anc_day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
+BALANCE_HISTORY_SIGNED_SQL = INPUT_CTES_SQL + r""", tot AS (SELECT account_name_parent AS p, txn_date AS x, coalesce(sum(txn_amount), 0) AS t FROM app
+        WHERE account_name_parent IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2),
+pb AS (SELECT a.account_name_parent AS p, b.bal_date, coalesce(sum(CASE WHEN a.account_type = 'credit' THEN -b.bal_current ELSE b.bal_current END), 0) AS v
+       FROM bal b JOIN acc a ON b.account_id = a.account_id GROUP BY 1, 2),
+par AS (SELECT p FROM tot UNION SELECT p FROM pb),
+win AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) g(d)),
+act AS (SELECT DISTINCT p FROM tot WHERE x BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+anc AS (SELECT p, bal_date AS anc_day, v AS anc_bal FROM (
+          SELECT *, row_number() OVER (PARTITION BY p ORDER BY bal_date DESC) AS rn FROM pb
+          WHERE bal_date <= DATE '2024-12-31') t WHERE rn = 1),
+pp AS (SELECT par.p, coalesce(anc.anc_day, DATE '2024-12-31') AS anc_day, coalesce(anc.anc_bal, 0) AS anc_bal
+       FROM par LEFT JOIN anc ON par.p = anc.p)
+SELECT pp.p AS account_name_parent, win.d AS bal_date,
+  CAST(pp.anc_bal + coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x >= win.d AND tot.x <= pp.anc_day), 0)
+       - coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x > pp.anc_day AND tot.x < win.d), 0)
+       AS DECIMAL(18,2)) AS bal_processed
+FROM pp JOIN act ON act.p = pp.p CROSS JOIN win
+UNION ALL
+SELECT pp.p, pp.anc_day, CAST(pp.anc_bal AS DECIMAL(18,2)) FROM pp
+WHERE pp.p NOT IN (SELECT p FROM act) AND pp.anc_day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
+BALANCE_HISTORY_LITERAL_SQL = INPUT_CTES_SQL + r""", 
+tot AS (SELECT account_name_parent AS p, txn_date AS x, coalesce(sum(txn_amount), 0) AS t FROM app
+        WHERE account_name_parent IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2),
+pb AS (SELECT a.account_name_parent AS p, b.bal_date, coalesce(sum(b.bal_current), 0) AS v
+       FROM bal b JOIN acc a ON b.account_id = a.account_id GROUP BY 1, 2),
+par AS (SELECT p FROM tot UNION SELECT p FROM pb),
+win AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) g(d)),
+act AS (SELECT DISTINCT p FROM tot WHERE x BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+anc AS (SELECT p, bal_date AS anc_day, v AS anc_bal FROM (
+          SELECT *, row_number() OVER (PARTITION BY p ORDER BY bal_date) AS rn FROM pb) t WHERE rn = 1),
+pp AS (SELECT par.p, coalesce(anc.anc_day, DATE '2024-12-31') AS anc_day, coalesce(anc.anc_bal, 0) AS anc_bal
+       FROM par LEFT JOIN anc ON par.p = anc.p)
+SELECT pp.p AS account_name_parent, win.d AS bal_date,
+  CAST(coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x >= win.d AND tot.x <= DATE '2024-12-31'), 0)
+       + CASE WHEN win.d <= pp.anc_day THEN pp.anc_bal ELSE 0 END AS DECIMAL(18,2)) AS bal_processed
+FROM pp JOIN act ON act.p = pp.p CROSS JOIN win
+UNION ALL
+SELECT pp.p, pp.anc_day, CAST(pp.anc_bal + CASE WHEN pp.p IN (SELECT p FROM act) THEN coalesce((SELECT sum(t) FROM tot
+       WHERE tot.p = pp.p AND tot.x >= pp.anc_day AND tot.x BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'), 0) ELSE 0 END
+       AS DECIMAL(18,2)) FROM pp
+WHERE pp.p NOT IN (SELECT p FROM act) OR pp.anc_day NOT BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+"""
+
+MONTH_END_BALANCES_SQL = INPUT_CTES_SQL + r""", tot AS (SELECT account_name_parent AS p, txn_date AS x, coalesce(sum(txn_amount), 0) AS t FROM app
+        WHERE account_name_parent IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2),
+pb AS (SELECT a.account_name_parent AS p, b.bal_date, coalesce(sum(b.bal_current), 0) AS v
+       FROM bal b JOIN acc a ON b.account_id = a.account_id GROUP BY 1, 2),
+par AS (SELECT p FROM tot UNION SELECT p FROM pb),
+win AS (SELECT CAST(d AS DATE) AS d FROM generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) g(d)),
+act AS (SELECT DISTINCT p FROM tot WHERE x BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+anc AS (SELECT p, bal_date AS anc_day, v AS anc_bal FROM (
+          SELECT *, row_number() OVER (PARTITION BY p ORDER BY bal_date DESC) AS rn FROM pb
+          WHERE bal_date <= DATE '2024-12-31') t WHERE rn = 1),
+pp AS (SELECT par.p, coalesce(anc.anc_day, DATE '2024-12-31') AS anc_day, coalesce(anc.anc_bal, 0) AS anc_bal
+       FROM par LEFT JOIN anc ON par.p = anc.p),
+hist AS (
+SELECT pp.p AS account_name_parent, win.d AS bal_date,
+  CAST(pp.anc_bal + coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x >= win.d AND tot.x <= pp.anc_day), 0)
+       - coalesce((SELECT sum(t) FROM tot WHERE tot.p = pp.p AND tot.x > pp.anc_day AND tot.x < win.d), 0)
+       AS DECIMAL(18,2)) AS bal_processed
+FROM pp JOIN act ON act.p = pp.p CROSS JOIN win
+UNION ALL
+SELECT pp.p, pp.anc_day, CAST(pp.anc_bal AS DECIMAL(18,2)) FROM pp
+WHERE pp.p NOT IN (SELECT p FROM act) AND pp.anc_day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+SELECT account_name_parent, CAST(date_trunc('month', bal_date) AS DATE) AS month, bal_date, bal_processed
+FROM (SELECT *, row_number() OVER (PARTITION BY account_name_parent, date_trunc('month', bal_date)
+                                   ORDER BY bal_date DESC) AS rn FROM hist) t WHERE rn = 1
+"""

@@ -17,6 +17,7 @@ from ledgerline.functions import parse_iso_utc, payload_field, plain_decimal, st
 from ledgerline.operators.merge import first_per_key
 from ledgerline.schemas import MONEY
 from ledgerline.sources.tables import read_input
+from ledgerline.plans.ledger import INPUT_CTES_SQL
 
 
 
@@ -288,3 +289,74 @@ def run_manual_entry_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_manual_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return manual_entry_rejects(read_input(spark, data_dir, "manual_entries"))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+INGEST_FEED_ACCOUNTS_SQL = INPUT_CTES_SQL + r"""
+SELECT * FROM acc
+"""
+
+INGEST_MANUAL_TRANSACTIONS_SQL = INPUT_CTES_SQL + r"""
+SELECT * FROM man
+"""
+
+MANUAL_ENTRY_REJECTS_SQL = r"""SELECT entry_id, txn_id, reason FROM (
+  SELECT entry_id, txn_id,
+    CASE WHEN txn_id IS NULL OR txn_id = '' THEN 'empty_id'
+         WHEN txn_date IS NULL OR NOT regexp_full_match(txn_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              OR try_cast(txn_date AS DATE) IS NULL THEN 'bad_date'
+         WHEN txn_amount IS NULL OR NOT regexp_full_match(trim(txn_amount), '[+-]?[0-9]+(\.[0-9]*)?') THEN 'bad_amount'
+    END AS reason
+  FROM manual_entries) t WHERE reason IS NOT NULL
+"""
+
+MANUAL_ENTRY_TIMES_SQL = r"""SELECT entry_id, try_strptime(regexp_replace(entered_at, '\.[0-9]*Z$', 'Z'), '%Y-%m-%dT%H:%M:%SZ') AS entered_ts
+FROM manual_entries
+"""
+
+FETCH_COMPLETENESS_SQL = r"""SELECT f.fetch_id, f.parent_name, f.total_transactions AS reported,
+       count(r.rec_id) AS delivered, count(DISTINCT r.transaction_id) AS distinct_ids,
+       count(r.rec_id) - count(DISTINCT r.transaction_id) AS repeated,
+       coalesce(f.total_transactions = count(DISTINCT r.transaction_id), FALSE) AS complete
+FROM fetch_log f LEFT JOIN txn_records r ON r.fetch_id = f.fetch_id
+WHERE f.status = 'ok' GROUP BY f.fetch_id, f.parent_name, f.total_transactions
+"""
+
+FETCH_FAILURES_SQL = r"""SELECT e.parent_name, e.error_code, count(*) AS failures, min(e.fetched_at) AS first_failed_at,
+       max(e.fetched_at) AS last_failed_at,
+       (SELECT max(o.fetched_at) FROM fetch_log o WHERE o.status = 'ok' AND o.parent_name = e.parent_name) AS last_ok_at
+FROM fetch_log e WHERE e.status = 'error' GROUP BY e.parent_name, e.error_code
+"""
+
+SYNC_COUNTS_SQL = r"""WITH firsts AS (
+  SELECT transaction_id, fetch_id AS first_fetch FROM (
+    SELECT r.transaction_id, f.fetch_id,
+           row_number() OVER (PARTITION BY r.transaction_id ORDER BY f.fetched_at, f.fetch_id) AS rn
+    FROM txn_records r JOIN fetch_log f ON r.fetch_id = f.fetch_id) t WHERE rn = 1)
+SELECT f.fetch_id, f.parent_name, f.fetched_at,
+  count(DISTINCT CASE WHEN NOT r.pending AND fi.first_fetch = f.fetch_id THEN r.transaction_id END) AS new_posted,
+  count(DISTINCT CASE WHEN r.pending AND fi.first_fetch = f.fetch_id THEN r.transaction_id END) AS new_pending,
+  count(DISTINCT CASE WHEN NOT r.pending THEN r.transaction_id END) AS total_fetched,
+  count(DISTINCT r.account_id) AS accounts
+FROM fetch_log f LEFT JOIN txn_records r ON r.fetch_id = f.fetch_id
+LEFT JOIN firsts fi ON fi.transaction_id = r.transaction_id
+WHERE f.status = 'ok' GROUP BY f.fetch_id, f.parent_name, f.fetched_at
+"""
+
+UNSEEN_TRANSACTION_IDS_SQL = r"""SELECT DISTINCT r.transaction_id FROM txn_records r JOIN fetch_log f ON r.fetch_id = f.fetch_id
+WHERE f.fetched_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AND NOT r.pending
+  AND r.transaction_id NOT IN (
+    SELECT r2.transaction_id FROM txn_records r2 JOIN fetch_log f2 ON r2.fetch_id = f2.fetch_id
+    WHERE f2.fetched_at < TIMESTAMPTZ '2024-07-01 00:00:00+00')
+"""
+
+PAYLOAD_FIELDS_SQL = r"""SELECT rec_id,
+  CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$.location.city') END AS city,
+  CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$.location.region') END AS region,
+  CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$.location.postal_code') END AS postal_code,
+  CASE WHEN json_valid(extra) THEN json_extract_string(extra, '$.counterparties[0].name') END AS counterparty
+FROM txn_records
+"""

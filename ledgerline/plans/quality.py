@@ -64,3 +64,38 @@ def profile_table(df: DataFrame) -> DataFrame:
     return one.select(F.col("__rows").alias("row_count"), stack).select(
         "__c.column_name", F.col("__c.position").cast("int").alias("position"),
         F.col("row_count").cast("bigint"), F.col("__c.non_null").cast("bigint").alias("non_null"))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+CLEAN_TRANSACTIONS_SQL = r"""WITH once AS (
+  SELECT transaction_id, account_id, date, name, amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY rec_id) AS rn
+    FROM txn_records WHERE NOT pending) t WHERE rn = 1),
+uniq AS (
+  SELECT * FROM once o WHERE account_id IS NOT NULL AND name IS NOT NULL AND amount IS NOT NULL
+    AND (SELECT count(*) FROM once p WHERE p.account_id = o.account_id AND p.name = o.name
+         AND p.amount = o.amount) = 1)
+SELECT * FROM uniq WHERE name IS NULL OR name <> 'Interest payment'
+"""
+
+DEDUP_REPEATS_KEEP_FIRST_SQL = r"""WITH once AS (
+  SELECT transaction_id, account_id, date, name, amount, rec_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY rec_id) AS rn
+    FROM txn_records WHERE NOT pending) t WHERE rn = 1)
+SELECT transaction_id, account_id, date, name, amount FROM once o
+WHERE account_id IS NULL OR name IS NULL OR amount IS NULL
+   OR rec_id = (SELECT min(rec_id) FROM once p WHERE p.account_id = o.account_id AND p.name = o.name
+                AND p.amount = o.amount)
+"""
+
+REPEAT_HISTOGRAM_SQL = r"""WITH once AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY rec_id) AS rn
+    FROM txn_records WHERE NOT pending) t WHERE rn = 1),
+g AS (SELECT count(*) AS n FROM once WHERE account_id IS NOT NULL AND name IS NOT NULL AND amount IS NOT NULL
+      GROUP BY account_id, name, amount)
+SELECT n AS group_size, sum(n) AS "rows" FROM g GROUP BY n
+"""

@@ -275,3 +275,12 @@ class StatementRun:
         self.daily_balances()
         self.balance_report()
         return history
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+SEED_LABELS_SQL = r"""SELECT CAST(row_number() OVER (ORDER BY row_id) - 1 AS VARCHAR) AS txn_id, txn_desc AS txn_name, txn_cat
+FROM budget_history
+"""

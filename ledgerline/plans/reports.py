@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import MONEY
+from ledgerline.plans.ledger import INPUT_CTES_SQL
 
 
 def category_spend(ledger: DataFrame) -> DataFrame:
@@ -60,3 +61,22 @@ def transactions_in_window(raw: DataFrame, start: _dt.date, end: _dt.date) -> Da
     if end < start:
         raise ValueError(f"window end {end} is before its start {start}")
     return raw.where(F.col("txn_date").between(F.lit(start), F.lit(end))).drop("raw_data")
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+LATEST_TRANSACTIONS_SQL = INPUT_CTES_SQL + r"""
+SELECT CAST(row_number() OVER (ORDER BY txn_date DESC NULLS LAST, txn_id) AS INTEGER) AS position,
+       txn_id, txn_date, txn_name, txn_amount
+FROM feed ORDER BY txn_date DESC NULLS LAST, txn_id LIMIT 5
+"""
+
+FIND_BY_NAME_SQL = INPUT_CTES_SQL + r"""
+SELECT txn_id, account_id, txn_date, txn_name, txn_amount FROM feed WHERE txn_name = 'Interest payment'
+"""
+
+TRANSACTIONS_IN_WINDOW_SQL = INPUT_CTES_SQL + r"""
+SELECT * FROM feed WHERE txn_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+"""

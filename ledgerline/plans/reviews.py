@@ -15,6 +15,7 @@ from ledgerline.functions import (
 )
 from ledgerline.operators.merge import first_per_key, upsert
 from ledgerline.operators.ordering import with_positions
+from ledgerline.plans.ledger import INPUT_CTES_SQL
 
 # The review grid's columns, in the order the export writes them.
 GRID_HEADER = ["Date", "Amount", "Description", "Account", "Category", "Complete", "Key"]
@@ -157,3 +158,45 @@ def export_review_grid(exported: DataFrame) -> DataFrame:
             F.when(F.col("Complete"), F.lit("True")).otherwise(F.lit("False")),
             _text("Key")).alias("cells"))
     return header.unionByName(data)
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+IMPORT_REVIEWS_SQL = INPUT_CTES_SQL + r"""
+SELECT * FROM rev
+"""
+
+DEDUP_PREFER_CONFIRMED_SQL = INPUT_CTES_SQL + r"""
+SELECT txn_id, txn_date, txn_amount, txn_name, account_name_parent, txn_cat, txn_cat_flag FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY
+      CASE WHEN txn_cat_flag THEN 0 WHEN NOT txn_cat_flag THEN 1 ELSE 2 END, pulled_at, tab, row_no) AS rn
+  FROM typed) t WHERE rn = 1
+"""
+
+CLEAN_REVIEWS_SQL = INPUT_CTES_SQL + r""",
+pref AS (
+SELECT txn_id, txn_date, txn_amount, txn_name, account_name_parent, txn_cat, txn_cat_flag FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY
+      CASE WHEN txn_cat_flag THEN 0 WHEN NOT txn_cat_flag THEN 1 ELSE 2 END, pulled_at, tab, row_no) AS rn
+  FROM typed) t WHERE rn = 1)
+SELECT * FROM pref p WHERE account_name_parent IS NOT NULL AND txn_name IS NOT NULL AND txn_amount IS NOT NULL
+  AND (SELECT count(*) FROM pref q WHERE q.account_name_parent = p.account_name_parent
+       AND q.txn_name = p.txn_name AND q.txn_amount = p.txn_amount) = 1
+"""
+
+REVIEW_GRID_REJECTS_SQL = INPUT_CTES_SQL + r"""
+SELECT grid_row_id, tab, pulled_at, row_no, 'no_header' AS reason FROM review_cells c
+WHERE NOT EXISTS (SELECT 1 FROM hdr h WHERE h.tab = c.tab AND h.pulled_at = c.pulled_at)
+UNION ALL
+SELECT grid_row_id, tab, pulled_at, row_no, reason FROM (
+  SELECT g.*, CASE
+    WHEN len(g.cells) <> 7 THEN 'width'
+    WHEN g.g_key IS NULL OR g.g_key = '' THEN 'empty_key'
+    WHEN g.g_key NOT IN (SELECT txn_id FROM led) THEN 'unknown_key'
+    WHEN try_cast(g.g_date AS DOUBLE) IS NULL OR isnan(try_cast(g.g_date AS DOUBLE)) THEN 'bad_date'
+    WHEN g.g_amount IS NULL OR NOT regexp_full_match(g.g_amount, '[+-]?[0-9]+(\.[0-9]*)?') THEN 'bad_amount'
+    WHEN g.g_complete IS NULL OR g.g_complete NOT IN ('True', 'False') THEN 'bad_flag'
+  END AS reason FROM grid g) t WHERE reason IS NOT NULL
+"""

@@ -246,3 +246,105 @@ def balance_group_totals(report: DataFrame) -> DataFrame:
     joined = report.join(F.broadcast(groups), "balance_type")
     return (joined.groupBy("group", "bal_date")
             .agg(F.coalesce(F.sum("balance"), F.lit(0)).cast(MONEY).alias("total")))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+# Naive statements of the rules above, over the input tables registered as
+# views under their own names; the tests compare the jobs with them.
+
+BALANCE_READING_REJECTS_SQL = r"""WITH rd AS (
+  SELECT b.*, s.balance_type, s.account AS known,
+         coalesce(try_strptime(b.date, '%Y-%m-%d'), try_strptime(b.date, '%m/%d/%Y'))::DATE AS bal_date
+  FROM balance_files b LEFT JOIN statement_accounts s ON b.account = s.account),
+cls AS (
+  SELECT rd.*, CASE
+    WHEN known IS NULL THEN 'unknown_account'
+    WHEN bal_date IS NULL THEN 'bad_date'
+    WHEN balance IS NULL THEN 'null_balance'
+    WHEN EXISTS (SELECT 1 FROM rd r2 WHERE r2.known IS NOT NULL AND r2.bal_date IS NOT NULL AND r2.balance IS NOT NULL
+                 AND r2.account = rd.account AND r2.bal_date = rd.bal_date
+                 AND (r2.row_no < rd.row_no OR (r2.row_no = rd.row_no AND r2.row_id < rd.row_id))) THEN 'repeat_day'
+  END AS reason FROM rd),
+obs AS (SELECT account, bal_date, CAST(CASE WHEN balance_type = 'CC' THEN -balance ELSE balance END AS DECIMAL(18,2)) AS balance
+        FROM cls WHERE reason IS NULL),
+days AS (SELECT s.account, CAST(d AS DATE) AS bal_date FROM statement_accounts s,
+         generate_series(DATE '2023-01-01', (SELECT max(bal_date) FROM obs), INTERVAL 1 DAY) g(d)),
+daily AS (SELECT days.account, days.bal_date,
+  (SELECT o.balance FROM obs o WHERE o.account = days.account AND o.bal_date <= days.bal_date
+   ORDER BY o.bal_date DESC LIMIT 1) AS balance FROM days)
+SELECT row_id, account, date, reason FROM cls WHERE reason IS NOT NULL
+"""
+
+DAILY_BALANCES_SQL = r"""WITH rd AS (
+  SELECT b.*, s.balance_type, s.account AS known,
+         coalesce(try_strptime(b.date, '%Y-%m-%d'), try_strptime(b.date, '%m/%d/%Y'))::DATE AS bal_date
+  FROM balance_files b LEFT JOIN statement_accounts s ON b.account = s.account),
+cls AS (
+  SELECT rd.*, CASE
+    WHEN known IS NULL THEN 'unknown_account'
+    WHEN bal_date IS NULL THEN 'bad_date'
+    WHEN balance IS NULL THEN 'null_balance'
+    WHEN EXISTS (SELECT 1 FROM rd r2 WHERE r2.known IS NOT NULL AND r2.bal_date IS NOT NULL AND r2.balance IS NOT NULL
+                 AND r2.account = rd.account AND r2.bal_date = rd.bal_date
+                 AND (r2.row_no < rd.row_no OR (r2.row_no = rd.row_no AND r2.row_id < rd.row_id))) THEN 'repeat_day'
+  END AS reason FROM rd),
+obs AS (SELECT account, bal_date, CAST(CASE WHEN balance_type = 'CC' THEN -balance ELSE balance END AS DECIMAL(18,2)) AS balance
+        FROM cls WHERE reason IS NULL),
+days AS (SELECT s.account, CAST(d AS DATE) AS bal_date FROM statement_accounts s,
+         generate_series(DATE '2023-01-01', (SELECT max(bal_date) FROM obs), INTERVAL 1 DAY) g(d)),
+daily AS (SELECT days.account, days.bal_date,
+  (SELECT o.balance FROM obs o WHERE o.account = days.account AND o.bal_date <= days.bal_date
+   ORDER BY o.bal_date DESC LIMIT 1) AS balance FROM days)
+SELECT * FROM daily
+"""
+
+BALANCE_REPORT_SQL = r"""WITH rd AS (
+  SELECT b.*, s.balance_type, s.account AS known,
+         coalesce(try_strptime(b.date, '%Y-%m-%d'), try_strptime(b.date, '%m/%d/%Y'))::DATE AS bal_date
+  FROM balance_files b LEFT JOIN statement_accounts s ON b.account = s.account),
+cls AS (
+  SELECT rd.*, CASE
+    WHEN known IS NULL THEN 'unknown_account'
+    WHEN bal_date IS NULL THEN 'bad_date'
+    WHEN balance IS NULL THEN 'null_balance'
+    WHEN EXISTS (SELECT 1 FROM rd r2 WHERE r2.known IS NOT NULL AND r2.bal_date IS NOT NULL AND r2.balance IS NOT NULL
+                 AND r2.account = rd.account AND r2.bal_date = rd.bal_date
+                 AND (r2.row_no < rd.row_no OR (r2.row_no = rd.row_no AND r2.row_id < rd.row_id))) THEN 'repeat_day'
+  END AS reason FROM rd),
+obs AS (SELECT account, bal_date, CAST(CASE WHEN balance_type = 'CC' THEN -balance ELSE balance END AS DECIMAL(18,2)) AS balance
+        FROM cls WHERE reason IS NULL),
+days AS (SELECT s.account, CAST(d AS DATE) AS bal_date FROM statement_accounts s,
+         generate_series(DATE '2023-01-01', (SELECT max(bal_date) FROM obs), INTERVAL 1 DAY) g(d)),
+daily AS (SELECT days.account, days.bal_date,
+  (SELECT o.balance FROM obs o WHERE o.account = days.account AND o.bal_date <= days.bal_date
+   ORDER BY o.bal_date DESC LIMIT 1) AS balance FROM days)
+SELECT d.account, d.bal_date, d.balance, s.balance_type FROM daily d JOIN statement_accounts s ON d.account = s.account
+"""
+
+BALANCE_GROUP_TOTALS_SQL = r"""WITH rd AS (
+  SELECT b.*, s.balance_type, s.account AS known,
+         coalesce(try_strptime(b.date, '%Y-%m-%d'), try_strptime(b.date, '%m/%d/%Y'))::DATE AS bal_date
+  FROM balance_files b LEFT JOIN statement_accounts s ON b.account = s.account),
+cls AS (
+  SELECT rd.*, CASE
+    WHEN known IS NULL THEN 'unknown_account'
+    WHEN bal_date IS NULL THEN 'bad_date'
+    WHEN balance IS NULL THEN 'null_balance'
+    WHEN EXISTS (SELECT 1 FROM rd r2 WHERE r2.known IS NOT NULL AND r2.bal_date IS NOT NULL AND r2.balance IS NOT NULL
+                 AND r2.account = rd.account AND r2.bal_date = rd.bal_date
+                 AND (r2.row_no < rd.row_no OR (r2.row_no = rd.row_no AND r2.row_id < rd.row_id))) THEN 'repeat_day'
+  END AS reason FROM rd),
+obs AS (SELECT account, bal_date, CAST(CASE WHEN balance_type = 'CC' THEN -balance ELSE balance END AS DECIMAL(18,2)) AS balance
+        FROM cls WHERE reason IS NULL),
+days AS (SELECT s.account, CAST(d AS DATE) AS bal_date FROM statement_accounts s,
+         generate_series(DATE '2023-01-01', (SELECT max(bal_date) FROM obs), INTERVAL 1 DAY) g(d)),
+daily AS (SELECT days.account, days.bal_date,
+  (SELECT o.balance FROM obs o WHERE o.account = days.account AND o.bal_date <= days.bal_date
+   ORDER BY o.bal_date DESC LIMIT 1) AS balance FROM days),
+rep AS (SELECT d.account, d.bal_date, d.balance, s.balance_type FROM daily d JOIN statement_accounts s ON d.account = s.account),
+grp AS (SELECT * FROM (VALUES ('Savings+Checking+CC', 'Savings'), ('Savings+Checking+CC', 'Checking'),
+        ('Savings+Checking+CC', 'CC'), ('HSA', 'HSA'), ('Retirement', 'Retirement'), ('Checking+CC', 'Checking'),
+        ('Checking+CC', 'CC')) v("group", balance_type))
+SELECT g."group", r.bal_date, CAST(coalesce(sum(r.balance), 0) AS DECIMAL(18,2)) AS total
+FROM rep r JOIN grp g ON r.balance_type = g.balance_type GROUP BY 1, 2
+"""
