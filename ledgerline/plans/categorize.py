@@ -31,13 +31,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import edit_distance
 from ledgerline.operators.merge import first_per_key
+from ledgerline.operators.nearest import WORD
 from ledgerline.operators.ordering import with_positions
 
 K_NEAREST = 10
 # Length bands of the successive passes; later passes double the last one.
 FIRST_BANDS = (24, 48)
-# Label names are broadcast to the band join only up to this many rows.
-BROADCAST_LABEL_NAMES = 2_000_000
+# Label names are broadcast (to the scoring tasks, or to the band join) only
+# up to this many distinct names; beyond it the band join shuffles both sides.
+BROADCAST_LABEL_NAMES = 500_000
 
 
 def label_order(seed_labels: DataFrame, learned_labels: DataFrame) -> DataFrame:
@@ -63,6 +65,12 @@ def query_rows(ledger: DataFrame) -> DataFrame:
 
 
 def _band_candidates(pending: DataFrame, names: DataFrame, band: int, small_names: bool) -> DataFrame:
+    """Pairs of query and label names whose lengths differ by at most ``band``.
+
+    ``distance`` is null when it exceeds ``band``.  It is not filtered here:
+    a filter would be pushed into the join condition and evaluate the
+    distance twice; the caller ranks nulls last instead.
+    """
     width = band + 1
     q = pending.withColumn("bucket", F.explode(F.array(
         *[(F.floor(F.col("qlen") / width) + off).cast("int") for off in (-1, 0, 1)])))
@@ -70,52 +78,111 @@ def _band_candidates(pending: DataFrame, names: DataFrame, band: int, small_name
     if small_names:
         n = F.broadcast(n)
     joined = q.join(n, "bucket").where(F.abs(F.col("llen") - F.col("qlen")) <= band)
-    return (joined.withColumn("distance", edit_distance("qname", "label_name", band))
-            .where(F.col("distance") >= 0)
-            .select("qname", "label_name", "first_pos", "n_rows", "distance"))
+    d = edit_distance("qname", "label_name", band)
+    return joined.select("qname", "label_name", "first_pos", "n_rows",
+                         F.when(d >= 0, d).alias("distance"))
+
+
+NEAREST_SCHEMA = "qname string, label_name string, first_pos bigint, distance int"
+
 
+def _label_names(labels: DataFrame) -> DataFrame:
+    return (labels.where(F.col("label_name").isNotNull()).groupBy("label_name")
+            .agg(F.min("label_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_rows"))
+            .withColumn("llen", F.char_length("label_name"))).checkpoint()
 
-def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST,
-                  bands: tuple[int, ...] = FIRST_BANDS) -> DataFrame:
-    """Per query name, the label names that can hold its top-``k`` labels.
 
-    Returns ``qname, label_name, first_pos, distance`` for the ``k`` best
-    label names by ``(distance, first_pos)``.  Each pass's results are
-    checkpointed, so the loop's plans stay short and survive lost executors.
+def _partitions(spark) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
+    """Per query name, the ``k`` best label names by ``(distance, first_pos)``.
+
+    Any name contributing to a query's top ``k`` labels is among these.
+    When the label names fit a broadcast (checked by count), names of at
+    most 64 code points are scored in ``mapInPandas`` with the bit-parallel
+    kernel against every label name; longer names, and every name when the
+    labels are too many to broadcast, take the banded search on Spark's
+    built-in distance.  Both are exact.
     """
+    spark = query_names.sparkSession
     names = (labels.where(F.col("label_name").isNotNull()).groupBy("label_name")
-             .agg(F.min("label_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_rows"))
-             .withColumn("llen", F.char_length("label_name"))).checkpoint()
-    pending = (query_names.where(F.col("qname").isNotNull()).distinct()
-               .withColumn("qlen", F.char_length("qname"))).checkpoint()
+             .agg(F.min("label_pos").alias("first_pos")))
+    # Size check: at most BROADCAST_LABEL_NAMES rows ever reach the driver.
+    rows = names.limit(BROADCAST_LABEL_NAMES + 1).collect()
+    if not rows:
+        return spark.createDataFrame([], NEAREST_SCHEMA)
+    queries = query_names.where(F.col("qname").isNotNull()).distinct() \
+        .withColumn("qlen", F.char_length("qname"))
+    if len(rows) > BROADCAST_LABEL_NAMES:
+        return banded_nearest_names(queries, _label_names(labels), k)
+    short = queries.where(F.col("qlen") <= WORD).select("qname")
+    # Few names are longer than a machine word; they are scored in one
+    # unbounded pass on the built-in distance.
+    long_ = queries.where(F.col("qlen") > WORD)
+    from ledgerline.session import ship_package
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
+
+    def score(batches):
+        import numpy as np
+        from ledgerline.operators.nearest import LabelSet, top_names
+        label_set = LabelSet(shared.value[0], np.asarray(shared.value[1], dtype=np.int64))
+        for pdf in batches:
+            out = top_names(label_set, pdf["qname"].tolist(), k)
+            yield pd.DataFrame(out, columns=["qname", "label_name", "first_pos", "distance"])
+
+    import pandas as pd
+    fast = short.repartition(_partitions(spark), "qname").mapInPandas(score, NEAREST_SCHEMA)
+    return fast.unionByName(banded_nearest_names(long_, _label_names(labels), k, bands=()))
+
+
+def banded_nearest_names(queries: DataFrame, names: DataFrame, k: int = K_NEAREST,
+                         bands: tuple[int, ...] = FIRST_BANDS) -> DataFrame:
+    """Banded exact search with Spark's built-in distance (see the module notes).
+
+    ``queries`` holds ``qname, qlen``; ``names`` holds ``label_name,
+    first_pos, n_rows, llen``.  Each pass's results are checkpointed, so the
+    loop's plans stay short and survive lost executors.
+    """
+    spark = queries.sparkSession
+    # Hash-partition the query names: the broadcast band join keeps that
+    # partitioning, so ranking per name needs no shuffle of the pairs.
+    parts = _partitions(spark)
+    pending = queries.repartition(parts, "qname").checkpoint()
     stats = names.agg(F.max("llen").alias("m"), F.count(F.lit(1)).alias("c")).first()
     q_max = pending.agg(F.max("qlen")).first()[0]
     if not stats["c"] or q_max is None:
-        schema = "qname string, label_name string, first_pos bigint, distance int"
-        return query_names.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], NEAREST_SCHEMA)
     longest = max(stats["m"], q_max)
     small = stats["c"] <= BROADCAST_LABEL_NAMES
-    best_names = Window.partitionBy("qname").orderBy("distance", "first_pos")
+    best_names = Window.partitionBy("qname").orderBy(F.col("distance").asc_nulls_last(), "first_pos")
     found = []
     band_list = list(bands)
     i = 0
     while True:
-        band = band_list[i] if i < len(band_list) else band_list[-1] * (2 ** (i - len(band_list) + 1))
+        if not band_list:
+            band = longest
+        else:
+            band = band_list[i] if i < len(band_list) else band_list[-1] * (2 ** (i - len(band_list) + 1))
         last = band >= longest
         band = min(band, longest) if last else band
         cand = _band_candidates(pending, names, band, small)
-        if last:
-            done = cand
-        else:
-            covered = cand.groupBy("qname").agg(F.sum("n_rows").alias("__covered")) \
-                .where(F.col("__covered") >= k).select("qname")
-            done = cand.join(covered, "qname", "left_semi")
-        top = (done.withColumn("__r", F.row_number().over(best_names))
-               .where(F.col("__r") <= k).drop("__r", "n_rows")).checkpoint()
+        # One pass over the candidates: the rank of each label name and the
+        # number of label rows found within the band for the query name.
+        ranked = (cand.withColumn("__r", F.row_number().over(best_names))
+                  .withColumn("__covered", F.sum(F.when(F.col("distance").isNotNull(), F.col("n_rows")))
+                              .over(Window.partitionBy("qname"))))
+        keep = (F.col("__r") <= k) & F.col("distance").isNotNull()
+        if not last:
+            keep = keep & (F.col("__covered") >= k)
+        top = ranked.where(keep).drop("__r", "__covered", "n_rows").checkpoint()
         found.append(top)
         if last:
             break
-        pending = pending.join(top.select("qname").distinct(), "qname", "left_anti").checkpoint()
+        pending = (pending.join(top.select("qname").distinct(), "qname", "left_anti")
+                   .repartition(parts, "qname")).checkpoint()
         if pending.isEmpty():
             break
         i += 1

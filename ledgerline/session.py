@@ -60,3 +60,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per context.
+
+    Jobs that run Python in tasks (``mapInPandas``) need the package on the
+    executors.  It is zipped into the shared checkpoint folder and added
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerline_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = scratch_folder(spark, "pyfiles")
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        local_dir = tempfile.mkdtemp(prefix="ledgerline-zip-")
+    else:
+        local_dir = target_dir.replace("file:", "", 1)
+        os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, "ledgerline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("ledgerline", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    sc._ledgerline_shipped = True
