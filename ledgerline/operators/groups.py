@@ -42,7 +42,7 @@ def purge_repeats(df: DataFrame, cols: Sequence[str], keep: str = "none",
     if keep == "none":
         sizes = (df.where(_all_present(cols)).groupBy(*cols)
                  .agg(F.count(F.lit(1)).alias(_SIZE)).where(F.col(_SIZE) == 1).drop(_SIZE))
-        return df.join(sizes, list(cols), "left_semi")
+        return df.join(sizes, list(cols), "left_semi").select(*df.columns)
     if keep == "first":
         present = df.where(_all_present(cols))
         nulls = df.where(~_all_present(cols))

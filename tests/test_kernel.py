@@ -1,0 +1,38 @@
+"""The bit-parallel distance against a plain dynamic-programming Levenshtein."""
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ledgerline.operators.nearest import LabelSet, distances, top_names
+
+
+def levenshtein(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+TEXT = st.text(alphabet="abAB é漢#1 \U0001F600", max_size=70)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet="abAB é漢#1 \U0001F600", max_size=64), min_size=1, max_size=8),
+       st.lists(TEXT, min_size=1, max_size=12))
+def test_distances_equal_dynamic_programming(queries, labels):
+    d = distances(LabelSet(labels, np.arange(len(labels))), queries)
+    for i, q in enumerate(queries):
+        for j, lab in enumerate(labels):
+            assert d[i, j] == levenshtein(q, lab)
+
+
+def test_word_boundary_and_ties():
+    labels = ["x" * 64, "x" * 63, "y" * 64, "x" * 65, "", "x" * 63]
+    d = distances(LabelSet(labels, np.arange(len(labels))), ["x" * 64, ""])
+    assert d.tolist() == [[0, 1, 64, 1, 64, 1], [64, 63, 64, 65, 0, 63]]
+    top = top_names(LabelSet(labels, np.array([5, 4, 3, 2, 1, 0])), ["x" * 64], 3)
+    assert [(n, p, dist) for _, n, p, dist in top] == [("x" * 64, 5, 0), ("x" * 63, 0, 1), ("x" * 65, 2, 1)]

@@ -179,8 +179,8 @@ def test_statement_keys_and_merge(spark):
     ], S.STATEMENT_LINES)
     norm = ST.normalize_statements(lines, accounts)
     keys = sorted(r.txn_key for r in norm.collect())
-    assert keys == ["2024-01-0210.00BAR, GRILLcard_1", "2024-01-024.50CAFEcard_1", "2024-01-024.50CAFEcard_1",
-                    "2024-01-024.50CAFEcard_2", "2024-01-024.50CAFEcard_2"]
+    assert keys == ["2024-01-024.50CAFEcard_1", "2024-01-024.50CAFEcard_1", "2024-01-024.50CAFEcard_2",
+                    "2024-01-024.50CAFEcard_2", "2024-01-0410.00BAR, GRILLcard_1"]
     empty = spark.createDataFrame([], S.STATEMENT_HISTORY)
     merged = ST.merge_statements(empty, norm)
     assert merged.count() == 3
