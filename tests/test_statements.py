@@ -77,7 +77,7 @@ def test_merge_and_exports(spark, data_root):
     expected = [(k, r[0], r[4], r[5], r[6], r[7], r[8], r[9], r[10], r[11], r[12]) for k, r in first.items()]
     assert_same_rows(hist.collect(), expected, "history")
     income = ST.export_income(hist).orderBy("position").collect()
-    keys = sorted((r[3] for r in expected if r[4] < 0), reverse=True)
+    keys = sorted((r[0] for r in expected if r[4] < 0), reverse=True)
     assert [r.Key for r in income] == keys
     assert [r.position for r in income] == list(range(1, len(keys) + 1))
     owners = ST.export_by_owner(hist, x.statement_accounts).toPandas()
