@@ -37,6 +37,8 @@ class LabelSet:
         alphabet = np.unique(np.concatenate(codes)) if codes and lens.sum() else np.zeros(0, np.uint32)
         self.alphabet = alphabet
         self.lens = lens
+        self.codes = codes
+        self._pattern_masks = None
         order = np.argsort(lens, kind="stable")
         # Chunks of similar length, so short labels are never padded to a long one.
         self.chunks = []
@@ -140,25 +142,69 @@ def distances(labels: LabelSet, queries: list[str]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros((0, len(labels.names)), dtype=np.int64)
 
 
+def _short_label_distances(labels: LabelSet, text: np.ndarray) -> np.ndarray:
+    """Distances from one long text to every label of at most 64 code points.
+
+    Edit distance is symmetric, so the labels serve as the bit-parallel
+    patterns and the long text is read one character at a time.  Labels
+    longer than a word get -1 (they are scored elsewhere).
+    """
+    short = np.nonzero(labels.lens <= WORD)[0]
+    out = np.full(len(labels.names), -1, dtype=np.int64)
+    if not len(short):
+        return out
+    if labels._pattern_masks is None:
+        labels._pattern_masks = labels.query_masks([labels.codes[i] for i in short])
+    masks = labels._pattern_masks
+    pos = np.searchsorted(labels.alphabet, text) if len(labels.alphabet) else np.zeros(len(text), np.int64)
+    pos_c = np.minimum(pos, max(len(labels.alphabet) - 1, 0))
+    known = (labels.alphabet[pos_c] == text) if len(labels.alphabet) else np.zeros(len(text), bool)
+    ids = np.where(known, pos_c + 1, 0).astype(np.int64)[None, :]
+    plen = labels.lens[short]
+    d = np.zeros(len(short), dtype=np.int64)
+    empty = plen == 0
+    d[empty] = len(text)
+    live = np.nonzero(~empty)[0]
+    if len(live):
+        d[live] = _block_distances(masks[live], plen[live], np.asfortranarray(ids),
+                                   np.array([len(text)], dtype=np.int64))[:, 0]
+    out[short] = d
+    return out
+
+
 def top_names(labels: LabelSet, queries: list[str], k: int) -> list[tuple[str, str, int, int]]:
     """The ``k`` best label names per query by ``(distance, first position)``.
 
-    Queries are scored a block at a time, so memory stays at one block of
-    queries times the label names.
+    Queries of at most 64 code points are compared with every label; longer
+    queries only with labels of at most 64 code points (pairs of two long
+    names are left to the caller).  Queries are scored a block at a time, so
+    memory stays at one block of queries times the label names.
     """
     if not queries or not labels.names:
         return []
-    kk = min(k, len(labels.names))
     out = []
+
+    def emit(q, d_row, usable):
+        key = d_row * (1 << 40) + labels.first_pos
+        cand = np.nonzero(usable)[0]
+        if not len(cand):
+            return
+        kk = min(k, len(cand))
+        part = cand[np.argpartition(key[cand], kk - 1)[:kk]]
+        for c in part[np.argsort(key[part], kind="stable")]:
+            out.append((q, labels.names[c], int(labels.first_pos[c]), int(d_row[c])))
+
+    short = [q for q in queries if len(q) <= WORD]
+    long_ = [q for q in queries if len(q) > WORD]
     # Similar lengths in one block keep the per-position work dense.
-    order = sorted(range(len(queries)), key=lambda i: len(queries[i]))
-    for s in range(0, len(order), QUERY_BLOCK):
-        block = [queries[i] for i in order[s:s + QUERY_BLOCK]]
+    short.sort(key=len)
+    everything = np.ones(len(labels.names), dtype=bool)
+    for s in range(0, len(short), QUERY_BLOCK):
+        block = short[s:s + QUERY_BLOCK]
         d = _distances_of(labels, [code_points(q) for q in block])
-        key = d * (1 << 40) + labels.first_pos[None, :]
-        part = np.argpartition(key, kk - 1, axis=1)[:, :kk]
         for qi, q in enumerate(block):
-            cols = part[qi][np.argsort(key[qi, part[qi]], kind="stable")]
-            for c in cols:
-                out.append((q, labels.names[c], int(labels.first_pos[c]), int(d[qi, c])))
+            emit(q, d[qi], everything)
+    for q in long_:
+        d = _short_label_distances(labels, code_points(q))
+        emit(q, d, d >= 0)
     return out

@@ -93,7 +93,19 @@ def _label_names(labels: DataFrame) -> DataFrame:
 
 
 def _partitions(spark) -> int:
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _spread(queries: DataFrame) -> DataFrame:
+    """Query names range-partitioned over every core.
+
+    A hash repartition on ``qname`` right after ``distinct`` is merged into
+    the aggregate's own shuffle, which adaptive execution may coalesce to a
+    single partition for small inputs.  A range repartition by count is
+    kept as asked, balances the partitions, and still clusters by ``qname``
+    so a later window on ``qname`` needs no shuffle.
+    """
+    return queries.repartitionByRange(_partitions(queries.sparkSession), "qname")
 
 
 def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
@@ -117,25 +129,29 @@ def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST)
         .withColumn("qlen", F.char_length("qname"))
     if len(rows) > BROADCAST_LABEL_NAMES:
         return banded_nearest_names(queries, _label_names(labels), k)
-    short = queries.where(F.col("qlen") <= WORD).select("qname")
-    # Few names are longer than a machine word; they are scored in one
-    # unbounded pass on the built-in distance.
-    long_ = queries.where(F.col("qlen") > WORD)
+    # Long names (over one machine word) are scored in the tasks against
+    # the short label names; pairs of two long names take the banded search.
+    long_queries = queries.where(F.col("qlen") > WORD)
+    long_names = _label_names(labels.where(F.char_length("label_name") > WORD))
     from ledgerline.session import ship_package
     ship_package(spark)
     shared = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
 
     def score(batches):
         import numpy as np
+        import pandas as pd
         from ledgerline.operators.nearest import LabelSet, top_names
         label_set = LabelSet(shared.value[0], np.asarray(shared.value[1], dtype=np.int64))
         for pdf in batches:
             out = top_names(label_set, pdf["qname"].tolist(), k)
             yield pd.DataFrame(out, columns=["qname", "label_name", "first_pos", "distance"])
 
-    import pandas as pd
-    fast = short.repartition(_partitions(spark), "qname").mapInPandas(score, NEAREST_SCHEMA)
-    return fast.unionByName(banded_nearest_names(long_, _label_names(labels), k, bands=()))
+    fast = _spread(queries.select("qname")).mapInPandas(score, NEAREST_SCHEMA)
+    both_long = banded_nearest_names(long_queries, long_names, k, bands=())
+    best = Window.partitionBy("qname").orderBy("distance", "first_pos")
+    merged = fast.unionByName(both_long)
+    return (merged.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k)
+            .drop("__r"))
 
 
 def banded_nearest_names(queries: DataFrame, names: DataFrame, k: int = K_NEAREST,
@@ -149,8 +165,7 @@ def banded_nearest_names(queries: DataFrame, names: DataFrame, k: int = K_NEARES
     spark = queries.sparkSession
     # Hash-partition the query names: the broadcast band join keeps that
     # partitioning, so ranking per name needs no shuffle of the pairs.
-    parts = _partitions(spark)
-    pending = queries.repartition(parts, "qname").checkpoint()
+    pending = _spread(queries).checkpoint()
     stats = names.agg(F.max("llen").alias("m"), F.count(F.lit(1)).alias("c")).first()
     q_max = pending.agg(F.max("qlen")).first()[0]
     if not stats["c"] or q_max is None:
@@ -181,8 +196,7 @@ def banded_nearest_names(queries: DataFrame, names: DataFrame, k: int = K_NEARES
         found.append(top)
         if last:
             break
-        pending = (pending.join(top.select("qname").distinct(), "qname", "left_anti")
-                   .repartition(parts, "qname")).checkpoint()
+        pending = _spread(pending.join(top.select("qname").distinct(), "qname", "left_anti")).checkpoint()
         if pending.isEmpty():
             break
         i += 1

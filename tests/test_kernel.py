@@ -36,3 +36,13 @@ def test_word_boundary_and_ties():
     assert d.tolist() == [[0, 1, 64, 1, 64, 1], [64, 63, 64, 65, 0, 63]]
     top = top_names(LabelSet(labels, np.array([5, 4, 3, 2, 1, 0])), ["x" * 64], 3)
     assert [(n, p, dist) for _, n, p, dist in top] == [("x" * 64, 5, 0), ("x" * 63, 0, 1), ("x" * 65, 2, 1)]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.text(alphabet="abAB é漢#1 ", min_size=65, max_size=150),
+       st.lists(st.text(alphabet="abAB é漢#1 ", max_size=80), min_size=1, max_size=12))
+def test_long_queries_against_short_labels(query, labels):
+    from ledgerline.operators.nearest import _short_label_distances, code_points
+    d = _short_label_distances(LabelSet(labels, np.arange(len(labels))), code_points(query))
+    for j, lab in enumerate(labels):
+        assert d[j] == (levenshtein(query, lab) if len(lab) <= 64 else -1)
