@@ -132,7 +132,6 @@ def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST)
     # Long names (over one machine word) are scored in the tasks against
     # the short label names; pairs of two long names take the banded search.
     long_queries = queries.where(F.col("qlen") > WORD)
-    long_names = _label_names(labels.where(F.char_length("label_name") > WORD))
     from ledgerline.session import ship_package
     ship_package(spark)
     shared = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
@@ -147,6 +146,9 @@ def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST)
             yield pd.DataFrame(out, columns=["qname", "label_name", "first_pos", "distance"])
 
     fast = _spread(queries.select("qname")).mapInPandas(score, NEAREST_SCHEMA)
+    if not long_queries.limit(1).collect():
+        return fast
+    long_names = _label_names(labels.where(F.char_length("label_name") > WORD))
     both_long = banded_nearest_names(long_queries, long_names, k, bands=())
     best = Window.partitionBy("qname").orderBy("distance", "first_pos")
     merged = fast.unionByName(both_long)

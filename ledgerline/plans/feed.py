@@ -69,9 +69,14 @@ def record_to_raw(records_with_fetch: DataFrame) -> DataFrame:
 
 
 def feed_transactions(records: DataFrame, fetches: DataFrame, keep_order: bool = False) -> DataFrame:
-    """One raw-transaction row per posted id, from its first delivery."""
+    """One raw-transaction row per posted id, from its first delivery.
+
+    The winner is picked on the delivered records, and only winners are
+    shaped (their payload serialised), once per transaction.
+    """
     joined = posted_records(records).join(_fetch_times(fetches).drop("parent_name"), "fetch_id")
-    best = first_per_key(record_to_raw(joined), ["txn_id"], record_order())
+    winners = first_per_key(joined, ["transaction_id"], record_order())
+    best = record_to_raw(winners)
     return best if keep_order else best.select(*RAW_COLUMNS)
 
 
@@ -121,8 +126,10 @@ BALANCE_COLUMNS = ["account_id", "bal_date", "account_name", "bal_current", "bal
 
 def feed_balances(snapshots: DataFrame, fetches: DataFrame, keep_order: bool = False) -> DataFrame:
     """One balance snapshot per account and UTC fetch day, the first delivery winning."""
-    rows = snapshot_to_balance(snapshots_with_fetch(snapshots, fetches))
-    best = first_per_key(rows, ["account_id", "bal_date"], snapshot_order())
+    joined = (snapshots_with_fetch(snapshots, fetches).where(F.col("balances").isNotNull())
+              .withColumn("__day", utc_date("fetched_at")))
+    winners = first_per_key(joined, ["account_id", "__day"], snapshot_order()).drop("__day")
+    best = snapshot_to_balance(winners)
     return best if keep_order else best.select(*BALANCE_COLUMNS)
 
 

@@ -96,23 +96,36 @@ class SyncRun:
         return self.store.write("raw_balances", merge_keep_stored(
             stored, FD.feed_balances(self.x.snapshots, self.x.fetches), ["account_id", "bal_date"]))
 
-    def ingest_manual_transactions(self) -> DataFrame:
-        """Append readable, unseen hand-typed entries; quarantine unreadable ones."""
-        stored = self._read("raw_transactions")
-        manual = FD.manual_transactions(self.x.entries, stored.select("txn_id"))
+    def _manual_rows(self, known: DataFrame, columns) -> DataFrame:
+        manual = FD.manual_transactions(self.x.entries, known.select("txn_id"))
+        return manual.select(*[
+            F.col(c) if c in manual.columns else F.lit(None).cast(t).alias(c) for c, t in columns])
+
+    def _quarantine(self) -> None:
         rejects = FD.manual_entry_rejects(self.x.entries)
         stored_rejects = self.store.read("manual_quarantine", rejects.schema)
         self.store.write("manual_quarantine", merge_keep_stored(stored_rejects, rejects, ["entry_id"]))
-        merged = merge_keep_stored(stored, manual.select(*[
-            F.col(c) if c in manual.columns else F.lit(None).cast(stored.schema[c].dataType).alias(c)
-            for c in RAW_STORED]), ["txn_id"])
-        return self.store.write("raw_transactions", merged)
+
+    def ingest_manual_transactions(self) -> DataFrame:
+        """Append readable, unseen hand-typed entries; quarantine unreadable ones."""
+        stored = self._read("raw_transactions")
+        self._quarantine()
+        columns = [(f.name, f.dataType) for f in stored.schema.fields]
+        return self.store.write("raw_transactions", merge_keep_stored(
+            stored, self._manual_rows(stored, columns), ["txn_id"]))
 
     def ingest(self) -> None:
-        self.ingest_feed_transactions()
+        """Feed transactions, then hand-typed ones, in one write of the raw table."""
+        stored = self._read("raw_transactions")
+        feed = FD.feed_transactions(self.x.records, self.x.fetches).withColumns(
+            {"note": F.lit(None).cast("string"), "entered_at": F.lit(None).cast("string")})
+        with_feed = merge_keep_stored(stored, feed, ["txn_id"]).select(*RAW_STORED).checkpoint()
+        columns = [(f.name, f.dataType) for f in with_feed.schema.fields]
+        self._quarantine()
+        self.store.write("raw_transactions", merge_keep_stored(
+            with_feed, self._manual_rows(with_feed, columns), ["txn_id"]))
         self.ingest_feed_accounts()
         self.ingest_feed_balances()
-        self.ingest_manual_transactions()
 
     # -- ledger -----------------------------------------------------------------
     def built_ledger(self) -> DataFrame:
@@ -161,16 +174,21 @@ class SyncRun:
         ordered = exported.repartitionByRange(n, "tab", "position").sortWithinPartitions("tab", "position")
         return self.store.write("review_export", ordered, partition_by=["tab"])
 
-    def run(self) -> DataFrame:
-        """The whole refresh; returns the final ledger as written."""
+    def run(self, reports: bool = True) -> DataFrame:
+        """The whole refresh; returns the final ledger as written.
+
+        With ``reports=False`` the balance history and review export are
+        left for a later run (a replay builds them once, after its last month).
+        """
         self.ingest()
         built = self.built_ledger()
         reviews = self.import_reviews()
         applied = L.apply_reviews(built, reviews).checkpoint()
         self.update_labels(applied)
         ledger = self.store.write("ledger", self.predicted_ledger(applied))
-        self.balance_history()
-        self.export_reviews()
+        if reports:
+            self.balance_history()
+            self.export_reviews()
         return ledger
 
 
@@ -212,10 +230,16 @@ def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 
 def monthly_replay(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date,
                    **kwargs) -> DataFrame:
-    """Run the refresh once per month end, carrying the stored tables forward."""
+    """Run the refresh once per month end, carrying the stored tables forward.
+
+    Every month ingests, builds the ledger, imports and applies reviews,
+    learns labels, predicts and writes the ledger; the balance history and
+    review export are rebuilt after the last month.
+    """
     ledger = None
-    for m in month_ends(first, last):
-        ledger = SyncRun(store, month_view(x, m), **kwargs).run()
+    ends = month_ends(first, last)
+    for i, m in enumerate(ends):
+        ledger = SyncRun(store, month_view(x, m), **kwargs).run(reports=i == len(ends) - 1)
     return ledger
 
 

@@ -30,3 +30,49 @@ class Inputs:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_input(self.spark, self.data_dir, name)
+
+
+def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
+    """Stack the Parquet files of a folder whose files may differ in columns.
+
+    Columns are aligned by name (missing ones are null) and only
+    ``*.parquet`` files are read, so stray system files are skipped.
+    """
+    return (spark.read.option("mergeSchema", "true").option("pathGlobFilter", "*.parquet")
+            .parquet(path))
+
+
+def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read hand-kept CSV files with a header, every column as text.
+
+    CSV schemas bind by position even with a header, so nothing is typed at
+    the read: columns are selected by header name (missing ones become null
+    text, extra ones pass through when ``columns`` is None) and typed later
+    with the ``try_*`` parsers.
+    """
+    from pyspark.sql import functions as F
+
+    df = (spark.read.option("header", "true").option("inferSchema", "false")
+          .option("pathGlobFilter", "*.csv").csv(path))
+    if columns is None:
+        return df
+    return df.select(*[F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
+                       for c in columns])
+
+
+def manual_entries_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Hand-typed transaction entries from CSV, in the layout the jobs read.
+
+    ``entry_id`` numbers the rows in file order (the files are read in name
+    order, rows in file order), so the lowest entry of an id is its first.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.ordering import with_positions
+    from ledgerline.schemas import MANUAL_ENTRIES
+
+    text_cols = [f.name for f in MANUAL_ENTRIES.fields if f.name != "entry_id"]
+    df = read_text_csv(spark, path, text_cols)
+    df = df.withColumn("__file", F.input_file_name()).withColumn("__row", F.monotonically_increasing_id())
+    numbered = with_positions(df, [F.col("__file"), F.col("__row")], name="entry_id", start=0)
+    return numbered.select(F.col("entry_id").cast("bigint"), *text_cols)
