@@ -248,24 +248,31 @@ def _trigrams(text):
     return F.array_distinct(F.transform(idx, lambda i: F.substring(padded, i, 3)))
 
 
-def predict_categories_blocked(ledger: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
-    """Approximate prediction comparing a name only with labels sharing a trigram.
+# Length band (and distance threshold) of the approximate prediction.
+APPROX_BAND = 20
 
-    Trigrams are taken from the case-folded, blank-collapsed text.  Names
-    with no shared trigram get null.  On realistic descriptions this agrees
-    with the exact prediction on well over 95% of rows (checked in tests).
+
+def predict_categories_blocked(ledger: DataFrame, labels: DataFrame, k: int = K_NEAREST,
+                               band: int = APPROX_BAND) -> DataFrame:
+    """Approximate prediction in one banded pass on Spark's built-in distance.
+
+    A name is compared only with label names whose length is within
+    ``band`` of its own (an equi-join on length buckets), using the banded
+    distance that gives up past ``band``.  A name with at least ``k`` label
+    rows within distance ``band`` gets exactly the exact prediction; a name
+    with fewer votes with the labels it found, and one with none gets null.
+    The agreement with the exact prediction is checked in tests (at least
+    95% of rows).  Unlike the exact search there is no second, wider pass.
     """
     queries = query_rows(ledger).select("txn_id", "txn_name")
-    qn = (queries.select(F.col("txn_name").alias("qname")).where(F.col("qname").isNotNull())
-          .distinct().withColumn("gram", F.explode(_trigrams(F.col("qname")))))
-    names = (labels.where(F.col("label_name").isNotNull()).groupBy("label_name")
-             .agg(F.min("label_pos").alias("first_pos")))
-    ng = names.withColumn("gram", F.explode(_trigrams(F.col("label_name"))))
-    pairs = qn.join(ng, "gram").select("qname", "label_name", "first_pos").distinct()
-    scored = pairs.withColumn("distance", edit_distance("qname", "label_name"))
-    top = (scored.withColumn("__r", F.row_number().over(
-        Window.partitionBy("qname").orderBy("distance", "first_pos")))
-        .where(F.col("__r") <= k).drop("__r"))
+    qnames = (queries.select(F.col("txn_name").alias("qname")).where(F.col("qname").isNotNull())
+              .distinct().withColumn("qlen", F.char_length("qname")))
+    names = _label_names(labels)
+    small = names.count() <= BROADCAST_LABEL_NAMES
+    cand = _band_candidates(_spread(qnames), names, band, small)
+    best = Window.partitionBy("qname").orderBy(F.col("distance").asc_nulls_last(), "first_pos")
+    top = (cand.withColumn("__r", F.row_number().over(best))
+           .where((F.col("__r") <= k) & F.col("distance").isNotNull()).drop("__r", "n_rows"))
     first_rows = (labels.where(F.col("label_name").isNotNull())
                   .withColumn("__r", F.row_number().over(
                       Window.partitionBy("label_name").orderBy("label_pos")))
