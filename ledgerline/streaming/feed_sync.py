@@ -12,9 +12,10 @@ Instead each micro-batch writes its own winners per key, with their
 delivery-order columns, to a change log folder named by batch id.  A
 replayed batch overwrites exactly its own folder, so replays add nothing,
 and the stream's checkpoint lets a restart resume where it stopped.
-``compact`` folds the log into the raw tables (best row per key) as a new
-table run; it can run at any time and again later without changing what
-is already right.
+``compact`` folds the batches logged since the last compaction into a
+state table (best row per key, with the ordering columns) and writes the
+raw tables from it as new table runs; it can run at any time, and its cost
+is the state plus the new batches.
 """
 
 from __future__ import annotations
@@ -92,16 +93,26 @@ class FeedStreamSync:
             "fetch_id", "parent_name", "fetched_at", "error_code")
         return self.store.write("fetch_rejects", failed)
 
-    def _log(self, table: str, schema) -> DataFrame | None:
+    def _log(self, table: str, schema, after: int) -> DataFrame | None:
+        """Change-log rows of batches after ``after`` (partition pruning on ``batch_id``)."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self._log_path(table))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return None
-        return self.spark.read.schema(schema).parquet(self._log_path(table))
+        with_batch = S.StructType(schema.fields + [S.StructField("batch_id", S.LongType())])
+        log = (self.spark.read.schema(with_batch).option("basePath", self._log_path(table))
+               .parquet(self._log_path(table)))
+        return log.where(F.col("batch_id") > F.lit(after))
 
     def compact(self) -> dict[str, DataFrame]:
-        """Fold the change logs into new runs of the three raw tables."""
+        """Fold change-log batches newer than the last compaction into the raw tables.
+
+        Each table keeps a state table with the delivery-order columns; the
+        new batches are merged into it by the same best-per-key rule and the
+        public table is written from it, so a compaction costs the state plus
+        the new batches, not the whole history of the log.
+        """
         out = {}
         spec = {
             "raw_transactions": (["txn_id"], FD.record_order(), FD.RAW_COLUMNS,
@@ -120,13 +131,27 @@ class FeedStreamSync:
                                  S.StructField("fetch_id", S.LongType()),
                                  S.StructField("snap_id", S.LongType())])),
         }
+        marker_schema = "through_batch bigint"
         for table, (keys, order, cols, schema) in spec.items():
-            log = self._log(table, schema)
-            if log is None:
-                out[table] = self.spark.createDataFrame([], S.StructType(
-                    [schema[c] for c in cols]))
+            marker = self.store.read(f"{table}_compacted", S.StructType.fromDDL(marker_schema)).collect()
+            through = marker[0][0] if marker else -1
+            state = self.store.read(f"{table}_state", schema)
+            fresh = self._log(table, schema, through)
+            if fresh is None:
+                out[table] = self.store.read(table, S.StructType([schema[c] for c in cols])) \
+                    if self.store.exists(table) else self.spark.createDataFrame(
+                        [], S.StructType([schema[c] for c in cols]))
+                continue
+            newest = fresh.agg(F.max("batch_id")).first()[0]
+            if newest is None:
+                out[table] = self.store.read(table) if self.store.exists(table) else \
+                    self.spark.createDataFrame([], S.StructType([schema[c] for c in cols]))
                 continue
-            out[table] = self.store.write(table, first_per_key(log, keys, order).select(*cols))
+            merged = first_per_key(state.unionByName(fresh.drop("batch_id")), keys, order)
+            state = self.store.write(f"{table}_state", merged)
+            out[table] = self.store.write(table, state.select(*cols))
+            self.store.write(f"{table}_compacted",
+                             self.spark.createDataFrame([(int(newest),)], marker_schema))
         return out
 
     def run_until_caught_up(self, landing: str, max_files_per_trigger: int | None = None,
