@@ -4,7 +4,12 @@ All of them are built from Spark's own expressions, so they run inside
 whole-stage code generation with no Python evaluation.
 """
 
-from ledgerline.functions.parse import (  # noqa
-    edit_distance, payload_field, parse_flag, parse_iso_utc, plain_decimal,
-    plain_decimal_text, serial_to_date, date_to_serial, strict_date, utc_date,
+from ledgerline.functions.parse import (
+    date_to_serial, edit_distance, parse_flag, parse_iso_utc, payload_field, plain_decimal,
+    plain_decimal_text, serial_to_date, strict_date, utc_date,
 )
+
+__all__ = [
+    "date_to_serial", "edit_distance", "parse_flag", "parse_iso_utc", "payload_field",
+    "plain_decimal", "plain_decimal_text", "serial_to_date", "strict_date", "utc_date",
+]

@@ -139,7 +139,7 @@ def month_end_balances(history: DataFrame) -> DataFrame:
                     F.col("__last.bal_processed").alias("bal_processed")))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.
 

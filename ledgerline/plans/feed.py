@@ -298,7 +298,7 @@ def run_manual_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return manual_entry_rejects(read_input(spark, data_dir, "manual_entries"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.
 

@@ -103,7 +103,7 @@ def exclude_accounts(ledger: DataFrame, blocked_ids: DataFrame) -> DataFrame:
         .select(*ledger.columns)
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # The input tables as the jobs read them: feed raw rows, hand-typed rows, accounts,
 # balances, the built ledger, typed review rows and the reviewed ledger.
 INPUT_CTES_SQL = r"""WITH
@@ -205,7 +205,7 @@ app AS (
 """
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.
 

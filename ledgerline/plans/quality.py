@@ -66,7 +66,7 @@ def profile_table(df: DataFrame) -> DataFrame:
         F.col("row_count").cast("bigint"), F.col("__c.non_null").cast("bigint").alias("non_null"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.
 
@@ -99,3 +99,40 @@ g AS (SELECT count(*) AS n FROM once WHERE account_id IS NOT NULL AND name IS NO
       GROUP BY account_id, name, amount)
 SELECT n AS group_size, sum(n) AS "rows" FROM g GROUP BY n
 """
+
+PROFILE_TXN_RECORDS_SQL = r"""SELECT 'rec_id' AS column_name, 0 AS position, count(*) AS row_count, count("rec_id") AS non_null FROM txn_records
+UNION ALL
+SELECT 'fetch_id' AS column_name, 1 AS position, count(*) AS row_count, count("fetch_id") AS non_null FROM txn_records
+UNION ALL
+SELECT 'page_no' AS column_name, 2 AS position, count(*) AS row_count, count("page_no") AS non_null FROM txn_records
+UNION ALL
+SELECT 'page_pos' AS column_name, 3 AS position, count(*) AS row_count, count("page_pos") AS non_null FROM txn_records
+UNION ALL
+SELECT 'transaction_id' AS column_name, 4 AS position, count(*) AS row_count, count("transaction_id") AS non_null FROM txn_records
+UNION ALL
+SELECT 'account_id' AS column_name, 5 AS position, count(*) AS row_count, count("account_id") AS non_null FROM txn_records
+UNION ALL
+SELECT 'date' AS column_name, 6 AS position, count(*) AS row_count, count("date") AS non_null FROM txn_records
+UNION ALL
+SELECT 'authorized_date' AS column_name, 7 AS position, count(*) AS row_count, count("authorized_date") AS non_null FROM txn_records
+UNION ALL
+SELECT 'name' AS column_name, 8 AS position, count(*) AS row_count, count("name") AS non_null FROM txn_records
+UNION ALL
+SELECT 'merchant_name' AS column_name, 9 AS position, count(*) AS row_count, count("merchant_name") AS non_null FROM txn_records
+UNION ALL
+SELECT 'amount' AS column_name, 10 AS position, count(*) AS row_count, count("amount") AS non_null FROM txn_records
+UNION ALL
+SELECT 'iso_currency_code' AS column_name, 11 AS position, count(*) AS row_count, count("iso_currency_code") AS non_null FROM txn_records
+UNION ALL
+SELECT 'pending' AS column_name, 12 AS position, count(*) AS row_count, count("pending") AS non_null FROM txn_records
+UNION ALL
+SELECT 'pending_transaction_id' AS column_name, 13 AS position, count(*) AS row_count, count("pending_transaction_id") AS non_null FROM txn_records
+UNION ALL
+SELECT 'category' AS column_name, 14 AS position, count(*) AS row_count, count("category") AS non_null FROM txn_records
+UNION ALL
+SELECT 'personal_finance_category' AS column_name, 15 AS position, count(*) AS row_count, count("personal_finance_category") AS non_null FROM txn_records
+UNION ALL
+SELECT 'payment_channel' AS column_name, 16 AS position, count(*) AS row_count, count("payment_channel") AS non_null FROM txn_records
+UNION ALL
+SELECT 'extra' AS column_name, 17 AS position, count(*) AS row_count, count("extra") AS non_null FROM txn_records
+"""

@@ -63,7 +63,7 @@ def transactions_in_window(raw: DataFrame, start: _dt.date, end: _dt.date) -> Da
     return raw.where(F.col("txn_date").between(F.lit(start), F.lit(end))).drop("raw_data")
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.
 

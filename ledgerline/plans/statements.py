@@ -248,7 +248,7 @@ def balance_group_totals(report: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("balance"), F.lit(0)).cast(MONEY).alias("total")))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.
 

@@ -1,4 +1,7 @@
-"""Readers: hand-kept CSV by header name, and folders of Parquet files with differing columns."""
+"""Readers: hand-kept CSV by header name, and folders of Parquet files with differing columns.
+
+The small frames written here are made up for the tests.
+"""
 
 import os
 

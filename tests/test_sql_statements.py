@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same input tables."""
+"""Each job against a DuckDB statement of the same result over the same input tables."""
 
 import os
 
@@ -48,6 +48,7 @@ CASES = [
     (jobs.clean_transactions, Q.CLEAN_TRANSACTIONS_SQL),
     (jobs.dedup_repeats_keep_first, Q.DEDUP_REPEATS_KEEP_FIRST_SQL),
     (jobs.repeat_histogram, Q.REPEAT_HISTOGRAM_SQL),
+    (jobs.profile_txn_records, Q.PROFILE_TXN_RECORDS_SQL),
     (jobs.balance_reading_rejects, ST.BALANCE_READING_REJECTS_SQL),
     (jobs.daily_balances, ST.DAILY_BALANCES_SQL),
     (jobs.balance_report, ST.BALANCE_REPORT_SQL),
@@ -57,7 +58,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{folder} data is not present")

@@ -1,4 +1,7 @@
-"""Small hand-made inputs for ties, nulls and the documented rules."""
+"""Small hand-made inputs for ties, nulls and the documented rules.
+
+Every row in this file (names, accounts, keys, statement lines) is made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

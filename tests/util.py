@@ -1,4 +1,4 @@
-"""Helpers: run reference SQL in DuckDB over a data folder and compare row multisets."""
+"""Helpers: run DuckDB SQL over a data folder and compare row multisets."""
 
 from __future__ import annotations
 
