@@ -5,23 +5,31 @@ distance between the two names, then by label order; the first ``k`` labels
 vote with their non-null categories, the most frequent wins and a tie goes
 to the smallest string.
 
-Exact search without comparing every pair:
+The exact search never materialises all pairs of rows:
 
 1. Equal names get equal predictions, so only distinct query names are
    scored, against distinct label names (each with its first position and
    row count).
-2. Edit distance is at least the difference in length.  A query name is
-   compared only with label names whose length lies within a band ``B`` of
-   its own, using the banded (thresholded) distance, which returns -1 past
-   ``B``.  If the labels found within distance ``B`` hold at least ``k``
-   rows, no label outside can enter the top ``k``: the name is resolved.
-   Unresolved names go to the next, wider band; the last band spans every
+2. Any name contributing to a query's top ``k`` labels also has its first
+   row there, so the ``k`` best label names by ``(distance, first
+   position)`` are found first, then expanded to their first ``k`` rows,
+   ranked by ``(distance, position)`` and voted.
+3. Scoring (``nearest_names``): the distinct query names are
+   range-partitioned over the cores; when the label names fit a broadcast
+   (their count is checked first), each task scores its names against all
+   label names with a bit-parallel edit distance vectorised in numpy
+   (``operators/nearest.py``) and keeps the ``k`` best.  Names longer than
+   a machine word are scored with the short labels as patterns; pairs of
+   two long names, and everything when the labels are too many to
+   broadcast, go to the banded search below.
+4. Banded search (``banded_nearest_names``): edit distance is at least the
+   difference in length, so a query name is compared only with label names
+   whose length lies within a band ``B`` of its own (an equi-join on length
+   buckets of width ``B + 1``, each query probing three buckets), using
+   Spark's thresholded ``levenshtein``.  If the labels found within distance
+   ``B`` hold at least ``k`` rows, no label outside can enter the top ``k``;
+   other names go to the next, wider band, and the last band spans every
    length, so every name is resolved exactly.
-3. The band join is an equi-join on length buckets of width ``B + 1``
-   (each query name probes three buckets), not a cross join.
-4. Any name contributing to the top ``k`` labels also has its first row
-   there, so the ``k`` best names by ``(distance, first position)`` are
-   expanded to their first ``k`` rows and the top ``k`` rows vote.
 """
 
 from __future__ import annotations
