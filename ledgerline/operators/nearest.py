@@ -172,6 +172,43 @@ def _short_label_distances(labels: LabelSet, text: np.ndarray) -> np.ndarray:
     return out
 
 
+UNSCORED = 1 << 22
+
+
+def _pruned_distances(labels: LabelSet, codes: list[np.ndarray], k: int) -> np.ndarray:
+    """Distances of a block of short queries; chunks that cannot matter stay unscored.
+
+    Chunks are scored nearest in length first.  Edit distance is at least
+    the difference in length, so once every query of the block has ``k``
+    labels strictly closer than a chunk's smallest possible length
+    difference, that chunk cannot reach any top ``k`` (not even as a tie)
+    and is left at ``UNSCORED``.
+    """
+    qlen = np.array([len(c) for c in codes], dtype=np.int64)
+    out = np.full((len(codes), len(labels.names)), UNSCORED, dtype=np.int64)
+    empty = qlen == 0
+    out[empty, :] = labels.lens[None, :]
+    rows = np.nonzero(~empty)[0]
+    if not len(rows):
+        return out
+    qmin, qmax = int(qlen[rows].min()), int(qlen[rows].max())
+    masks = labels.query_masks([codes[r] for r in rows])
+
+    def gap(chunk):
+        llen = chunk[2]
+        return max(int(llen[0]) - qmax, qmin - int(llen[-1]), 0)
+
+    kk = min(k, len(labels.names))
+    for chunk in sorted(labels.chunks, key=gap):
+        idx, ids, llen = chunk
+        if kk:
+            kth = np.partition(out[rows], kk - 1, axis=1)[:, kk - 1]
+            if gap(chunk) > int(kth.max()):
+                continue
+        out[np.ix_(rows, idx)] = _block_distances(masks, qlen[rows], ids, llen)
+    return out
+
+
 def top_names(labels: LabelSet, queries: list[str], k: int) -> list[tuple[str, str, int, int]]:
     """The ``k`` best label names per query by ``(distance, first position)``.
 
@@ -196,14 +233,14 @@ def top_names(labels: LabelSet, queries: list[str], k: int) -> list[tuple[str, s
 
     short = [q for q in queries if len(q) <= WORD]
     long_ = [q for q in queries if len(q) > WORD]
-    # Similar lengths in one block keep the per-position work dense.
+    # Similar lengths in one block keep the per-position work dense and let
+    # whole label chunks be skipped by their length difference.
     short.sort(key=len)
-    everything = np.ones(len(labels.names), dtype=bool)
     for s in range(0, len(short), QUERY_BLOCK):
         block = short[s:s + QUERY_BLOCK]
-        d = _distances_of(labels, [code_points(q) for q in block])
+        d = _pruned_distances(labels, [code_points(q) for q in block], k)
         for qi, q in enumerate(block):
-            emit(q, d[qi], everything)
+            emit(q, d[qi], d[qi] < UNSCORED)
     for q in long_:
         d = _short_label_distances(labels, code_points(q))
         emit(q, d, d >= 0)

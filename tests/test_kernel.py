@@ -46,3 +46,23 @@ def test_long_queries_against_short_labels(query, labels):
     d = _short_label_distances(LabelSet(labels, np.arange(len(labels))), code_points(query))
     for j, lab in enumerate(labels):
         assert d[j] == (levenshtein(query, lab) if len(lab) <= 64 else -1)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet="abAB é#1 ", max_size=64), min_size=1, max_size=40),
+       st.lists(st.text(alphabet="abAB é#1 ", max_size=90), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=12))
+def test_top_names_equal_full_ranking(queries, labels, k):
+    import ledgerline.operators.nearest as N
+    old = N.LABEL_CHUNK
+    N.LABEL_CHUNK = 4  # many small chunks, so length pruning is exercised
+    try:
+        ls = LabelSet(labels, np.arange(len(labels))[::-1].copy())
+        got = top_names(ls, queries, k)
+    finally:
+        N.LABEL_CHUNK = old
+    expected = []
+    for q in queries:
+        ranked = sorted(range(len(labels)), key=lambda j: (levenshtein(q, labels[j]), ls.first_pos[j]))
+        expected += [(q, labels[j], int(ls.first_pos[j]), levenshtein(q, labels[j])) for j in ranked[:k]]
+    assert sorted(got) == sorted(expected)
