@@ -10,9 +10,10 @@ The steps:
 
 1. Documents with the same n-gram set become one class.  The same pass
    counts n-grams in a table of fixed size, which gives the order.
-2. Prefix n-grams are brought together.  Documents that share enough of them
-   are candidates.  Where an n-gram crowds many documents, they are linked to
-   one of them instead of pair by pair.
+2. Prefix n-grams are brought together, and documents that share enough of
+   them are candidates.  An n-gram that crowds many documents gives no pairs.
+   It only counts as perhaps common: a pair needs so many fewer others.  Where
+   that leaves nothing to ask for, documents are linked through the n-gram.
 3. Connected candidates form groups.  A group holds every pair that can be
    alike, so exact similarities are computed within groups.  A large group is
    split into chunks of bounded size, and every two chunks meet in some task.
@@ -21,7 +22,7 @@ The steps:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,10 @@ from ledgerline.session import checkpoint_root, ship_package
 
 #: Counters of n-grams by hash, sent in SLOTS parts.
 COUNTERS, SLOTS = 1 << 20, 16
-#: How many common prefix n-grams a document can demand, and the cost of a prefix row in candidates.
-DEMANDS, ROW_COST = np.array([1, 2, 3, 4, 6, 8, 12]), 0.5
-#: Beyond so many documents an n-gram links them to one of them.  ENOUGH common n-grams meet any demand.
-CROWD, ENOUGH = 32, 1 << 20
-#: N-grams counted so much more often than usual are linked within a task, before the shuffle.
-HOT = 2000
+#: The common n-grams that a document can demand, as shares of its own, and the cost of a prefix row in candidates.
+DEMANDS, ROW_COST = np.array([0.1, 0.2, 0.3, 0.4]), 0.5
+#: An n-gram of more documents gives no pairs.  One counted so much more often than usual is not even brought together.
+CROWD, HOT = 32, 2000
 #: N-grams and classes in a chunk.
 CHUNK_GRAMS, CHUNK_CLASSES = 1 << 19, 1024
 
@@ -64,7 +63,7 @@ def _prefix(grams: np.ndarray, counts: np.ndarray, usual: float, percent: int) -
     frequency = counts[grams % COUNTERS]
     order = np.lexsort((grams, frequency))
     least = -(-len(grams) * percent // 100)  # common n-grams with any similar document
-    demands = DEMANDS[DEMANDS <= least]
+    demands = np.minimum(np.ceil(DEMANDS * len(grams)).astype(np.int64), least)
     lengths = len(grams) - least + demands
     crowding = np.cumsum(np.maximum(frequency[order] - usual, 0.0))
     best = int(np.argmin(crowding[lengths - 1] / demands + ROW_COST * lengths))
@@ -76,53 +75,41 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]))
 
 
-def _links(grams: np.ndarray, keys: np.ndarray, demands: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """(a, b, common, demand) from rows sorted by n-gram; demand 0 marks an n-gram that crowds documents elsewhere."""
+def _links(grams: np.ndarray, classes: np.ndarray, demands: np.ndarray) -> Iterator[tuple]:
+    """(a, b, crowding n-gram, demand) from rows sorted by n-gram: pairs without n-gram, or crowded ones without b."""
     edges = _runs(grams)
     starts, sizes = edges[:-1], np.diff(edges)
-    crowded = (sizes > CROWD) | (np.minimum.reduceat(demands, starts) == 0)
-    for size in np.unique(sizes[~crowded & (sizes > 1)]).tolist():
-        at = starts[~crowded & (sizes == size)][:, None]
+    for size in np.unique(sizes[(sizes > 1) & (sizes <= CROWD)]).tolist():
+        at = starts[sizes == size][:, None]
         i, j = np.triu_indices(size, 1)
         a, b = (at + i).ravel(), (at + j).ravel()
-        yield keys[a], keys[b], np.ones(len(a), np.int64), np.minimum(demands[a], demands[b])
-    for k in np.flatnonzero(crowded & (sizes > 1)).tolist():
-        run = slice(edges[k], edges[k + 1])
-        others = keys[run]
-        leader = others[np.argmin(demands[run])]
-        yield np.full(len(others), leader), others, np.full(len(others), ENOUGH), np.ones(len(others), np.int64)
+        yield classes[a], classes[b], None, np.minimum(demands[a], demands[b])
+    crowded = np.repeat(sizes > CROWD, sizes)
+    if crowded.any():
+        yield classes[crowded], None, grams[crowded], demands[crowded]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between documents, from rows sorted by n-gram and document."""
-    names = ["a", "b", "common", "demand"]
-
-    def pack(columns: Iterable[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+    """The links of all n-grams, from rows sorted by n-gram and class; hot ones pass as crowded."""
+    def pack(columns: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(len(columns[0]), pa.int64()) if c is None else pa.array(c) for c in columns], ["a", "b", "gram", "demand"])
 
     held = [np.zeros(0, np.int64)] * 3
     for batch in batches:
-        rows = [batch.column(k).to_numpy() for k in range(4)]
-        direct = rows[3] != 0
-        if direct.any():
-            yield pack([rows[1][direct], rows[3][direct], np.full(direct.sum(), ENOUGH), np.ones(direct.sum(), np.int64)])
-        rows = [np.concatenate((h, r[~direct])) for h, r in zip(held, rows[:3], strict=True)]
+        rows, hot = [batch.column(k).to_numpy() for k in range(3)], batch.column(3).to_numpy(zero_copy_only=False)
+        if hot.any():
+            yield pack((rows[1][hot], None, rows[0][hot], rows[2][hot]))
+        rows = [np.concatenate((h, r[~hot])) for h, r in zip(held, rows, strict=True)]
         if not len(rows[0]):
             continue
         new = np.append(True, (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1]))
         rows = [r[new] for r in rows]
         last = _runs(rows[0])[-2]  # this n-gram may go on in the next batch
-        for columns in _links(*(r[:last] for r in rows)) if last else ():
-            yield pack(columns)
+        if last:
+            yield from map(pack, _links(*(r[:last] for r in rows)))
         held = [r[last:] for r in rows]
-        if len(held[0]) > CROWD:
-            for columns in _links(*held):
-                yield pack(columns)
-            leader = int(np.argmin(held[2]))
-            held = [held[0][:1], held[1][leader:leader + 1], np.zeros(1, np.int64)]
     if len(held[0]):
-        for columns in _links(*held):
-            yield pack(columns)
+        yield from map(pack, _links(*held))
 
 
 def _similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -210,31 +197,33 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     order = spark.sparkContext.broadcast(counts.ravel())
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(n-gram, class, demand, 0), or (anything, class, 1, class) for a link found within the task."""
-        usual, seen, leaders = float(np.median(order.value)), set(), {}
+        """(n-gram, class, demand, whether the n-gram is hot) once per class and task."""
+        usual, seen = float(np.median(order.value)), set()
         for batch in batches:
             rows = []
             for _, grams in _sets(batch.column("text"), n):
-                if not len(grams) or (key := _key(grams)) in seen:
-                    continue
-                seen.add(key)
-                looked_up, demand = _prefix(grams, order.value, usual, percent)
-                hot = order.value[looked_up % COUNTERS] > usual + HOT
-                near = {leaders.setdefault(g, key) for g in looked_up[hot].tolist()} - {key}
-                own = np.array([g for g in looked_up[hot].tolist() if leaders[g] == key], np.uint64)
-                for some, needs in ((looked_up[~hot], demand), (own, 0)):
-                    rows.append((some.astype(np.int64), np.full(len(some), key), np.full(len(some), needs), np.zeros(len(some), np.int64)))
-                rows.append((np.full(len(near), key), np.full(len(near), key), np.ones(len(near), np.int64), np.fromiter(near, np.int64, len(near))))
+                if len(grams) and (key := _key(grams)) not in seen:
+                    seen.add(key)
+                    looked_up, demand = _prefix(grams, order.value, usual, percent)
+                    rows.append((looked_up.astype(np.int64), np.full(len(looked_up), key), np.full(len(looked_up), demand), order.value[looked_up % COUNTERS] > usual + HOT))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["gram", "class", "demand", "other"])
-
-    links = (docs.select("text").mapInArrow(prefixes, "gram long, class long, demand long, other long")
-             .repartition("gram").sortWithinPartitions("gram", "class")
-             .mapInArrow(_candidates, "a long, b long, common long, demand long").where("a != b")
-             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .agg(F.sum("common").alias("common"), F.min("demand").alias("demand")).where("common >= demand").select("a", "b"))
-
-    groups = connected_components(links).join(classes.withColumnRenamed("class", "node"), "node")
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["gram", "class", "demand", "hot"])
+
+    # Hot n-grams are spread by class; all others meet.
+    shared = (docs.select("text").mapInArrow(prefixes, "gram long, class long, demand long, hot boolean")
+              .repartition(F.when(F.col("hot"), F.col("class")).otherwise(F.col("gram"))).sortWithinPartitions("gram", "class")
+              .mapInArrow(_candidates, "a long, b long, gram long, demand long")
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.min("demand").alias("demand"), F.collect_set("gram").alias("crowding")).checkpoint())
+    crowded = shared.where("b is null").select("a", "demand", "crowding", F.size("crowding").alias("perhaps"))
+    perhaps = [crowded.select(F.col("a").alias(x), F.col("perhaps").alias(f"perhaps_{x}")) for x in "ab"]
+    pairs = (shared.where("b is not null").join(perhaps[0], "a", "left").join(perhaps[1], "b", "left")
+             .where(F.col("common") >= F.col("demand") - F.least(F.coalesce("perhaps_a", F.lit(0)), F.coalesce("perhaps_b", F.lit(0)))).select("a", "b"))
+    # Two classes that may share nothing but crowding n-grams share one of the first of them.
+    through = (crowded.where("perhaps >= demand")
+               .select("a", F.explode(F.slice(F.array_sort("crowding"), F.lit(1), (F.col("perhaps") - F.col("demand") + 1).cast("int"))).alias("gram"))
+               .select("a", F.xxhash64("gram").alias("b")))
+
+    groups = connected_components(pairs.unionByName(through)).join(classes.withColumnRenamed("class", "node"), "node")
     chunks = groups.groupBy("component").agg(F.ceil(F.greatest(F.sum("size") / CHUNK_GRAMS, F.count(F.lit(1)) / CHUNK_CLASSES)).alias("chunks"))
     groups = (groups.join(chunks, "component")
               .select(F.col("node").alias("class"), "component", "copies", "chunks", F.pmod(F.xxhash64("node"), F.col("chunks")).alias("chunk")).checkpoint())
