@@ -3,9 +3,8 @@
 Documents are encoded, closed with an end token, and cut only where they are
 longer than a sequence.  The pieces are then packed: best fit by decreasing
 length gives a first packing, and a local search empties its least filled
-sequences.  It moves a piece into a gap, swaps one piece for a shorter one
-or for two, whenever that makes the fuller sequence fuller still (the sum of
-squared fills grows), until the emptiest sequence is gone.
+sequences.  It moves a piece into a gap, or swaps a piece for a shorter one
+or for two, whenever that makes the fuller of two sequences fuller still.
 
 Pieces are dealt at random into groups of bounded size that are packed
 independently, so a group never outgrows a task.  A group of many thousand
@@ -92,58 +91,52 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _better_place(item: int, own: list[int], others: list[list[int]], lengths: np.ndarray, gap: list[int]) -> tuple | None:
-    """Where ``item`` can go so that a fuller bin gains most: (bin, items that come back for it)."""
-    size, best, found = lengths[item], 0, None
-    for k, other in enumerate(others):
-        if gap[k] >= size:
-            gain, back = size, ()
-            if gain > best:
-                best, found = gain, (k, back)
-            continue
-        if gap[k] <= best:
-            continue
-        for a, one in enumerate(other):
-            gain = size - lengths[one]
-            if best < gain <= gap[k]:
-                best, found = gain, (k, (one,))
-            for two in other[a + 1:]:
-                gain = size - lengths[one] - lengths[two]
-                if best < gain <= gap[k]:
-                    best, found = gain, (k, (one, two))
-    return found
-
-
-def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int, tries: int = 400) -> list[list[int]]:
-    """Empty the least filled bins by moves and swaps with fuller ones.
-
-    Each step raises the sum of squared fills, so the search ends; ``tries``
-    bounds the steps spent on one bin.  A bin that cannot be emptied ends it.
+def _best_exchange(source: list[int], fuller: list[list[int]], lengths: list[int], gaps: list[int]) -> tuple | None:
+    """The exchange that moves most tokens from ``source`` to a fuller bin: (tokens, bin, item, items that come back)."""
+    best = (0, None, None, ())
+    for item in source:
+        size = lengths[item]
+        for k, (other, gap) in enumerate(zip(fuller, gaps, strict=True)):
+            if gap <= best[0]:
+                continue
+            if best[0] < size <= gap:
+                best = size, k, item, ()
+            for a, one in enumerate(other):
+                if best[0] < size - lengths[one] <= gap:
+                    best = size - lengths[one], k, item, (one,)
+                for two in other[a + 1:]:
+                    if best[0] < size - lengths[one] - lengths[two] <= gap:
+                        best = size - lengths[one] - lengths[two], k, item, (one, two)
+    return best if best[0] else None
+
+
+def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int, steps: int = 200, width: int = 32) -> list[list[int]]:
+    """Empty underfull bins by moves and exchanges with fuller ones.
+
+    A step moves tokens from one bin to a fuller one, which raises the sum of
+    squared fills, so no arrangement comes twice and no bin is ever added.
+    The search looks at the ``width`` least filled bins and ends when no
+    exchange helps, when no fewer bins could hold the items, or after ``steps``.
     """
-    lengths = lengths.tolist()
-    least = -(-sum(lengths) // capacity)
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    full = [b for b, f in zip(bins, fill, strict=True) if f == capacity]
-    open_bins = [b for _, b in sorted(((f, b) for f, b in zip(fill, bins, strict=True) if f < capacity), key=lambda x: -x[0])]
-    while len(full) + len(open_bins) > least and len(open_bins) > 1:
-        before = [list(b) for b in open_bins]
-        target, others = open_bins[-1], open_bins[:-1]
-        gap = [capacity - sum(lengths[i] for i in b) for b in others]
-        for _ in range(tries):
-            moves = [(item, place) for item in sorted(target, key=lambda i: -lengths[i]) if (place := _better_place(item, target, others, lengths, gap))]
-            if not moves:
+    sizes = lengths.tolist()
+    least = -(-sum(sizes) // capacity)
+    bins = [list(b) for b in bins]
+    for _ in range(steps):
+        if len(bins) <= least:
+            break
+        bins.sort(key=lambda b: -sum(sizes[i] for i in b))
+        near = bins[-width:]
+        gaps = [capacity - sum(sizes[i] for i in b) for b in near]
+        for k in range(len(near) - 1, 0, -1):
+            if found := _best_exchange(near[k], near[:k], sizes, gaps[:k]):
+                _, other, item, back = found
+                near[k][:] = [i for i in near[k] if i != item] + list(back)
+                near[other][:] = [i for i in near[other] if i not in back] + [item]
                 break
-            item, (k, back) = moves[0]
-            target.remove(item)
-            target.extend(back)
-            others[k][:] = [i for i in others[k] if i not in back] + [item]
-            gap[k] -= lengths[item] - sum(lengths[i] for i in back)
-            if not target:
-                break
-        if target:
-            return full + before
-        open_bins = others
-    return full + open_bins
+        else:
+            break
+        bins = [b for b in bins if b]
+    return bins
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFrame:
