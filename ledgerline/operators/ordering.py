@@ -47,6 +47,11 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
               .agg(F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first")))
     before = Window.partitionBy(*group_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = ranged.join(offsets, [_PID, *group_by], "inner")
+    # Null is a group like any other.
+    offsets = offsets.withColumnsRenamed({c: f"__of_{c}" for c in (_PID, *group_by)})
+    same = ranged[_PID] == offsets[f"__of_{_PID}"]
+    for g in group_by:
+        same = same & ranged[g].eqNullSafe(offsets[f"__of_{g}"])
+    joined = ranged.join(offsets, same).drop(*[f"__of_{c}" for c in (_PID, *group_by)])
     pos = F.col("__offset") + (F.col(_MID) - F.col("__first")) + F.lit(start)
     return joined.withColumn(name, pos).drop(_PID, _MID, "__n", "__first", "__offset")

@@ -43,6 +43,9 @@ STORED_SCHEMAS = {
     "balance_readings": S.BALANCE_READINGS,
 }
 
+# The time of the last review pull that a run has applied.
+REVIEWS_THROUGH = S.StructType([S.StructField("pulled_at", S.TimestampType())])
+
 
 @dataclass
 class RefreshInputs:
@@ -142,6 +145,18 @@ class SyncRun:
     def import_reviews(self) -> DataFrame:
         return self.store.write("reviews", R.import_reviews(self._read("reviews"), self.x.cells))
 
+    def reviews_to_apply(self, reviews: DataFrame) -> DataFrame:
+        """Reviews pulled since the last run, and older ones of rows that enter the ledger now.
+
+        An old review is laid over a row once only; a prediction made since
+        then stays until a newer review clears it.
+        """
+        through = self.store.read("reviews_through", REVIEWS_THROUGH).agg(F.max("pulled_at")).first()[0]
+        cells = self.x.cells if through is None else self.x.cells.where(F.col("pulled_at") > F.lit(through))
+        recent = R.latest_reviews(cells)
+        entering = reviews.join(self._read("ledger").select("txn_id"), "txn_id", "left_anti")
+        return recent.unionByName(entering.join(recent.select("txn_id"), "txn_id", "left_anti").select(*recent.columns))
+
     def seed_labels(self) -> DataFrame:
         if self.store.exists("seed_labels"):
             return self._read("seed_labels")
@@ -174,21 +189,17 @@ class SyncRun:
         ordered = exported.repartitionByRange(n, "tab", "position").sortWithinPartitions("tab", "position")
         return self.store.write("review_export", ordered, partition_by=["tab"])
 
-    def run(self, reports: bool = True) -> DataFrame:
-        """The whole refresh; returns the final ledger as written.
-
-        With ``reports=False`` the balance history and review export are
-        left for a later run (a replay builds them once, after its last month).
-        """
+    def run(self) -> DataFrame:
+        """The whole refresh; returns the final ledger as written."""
         self.ingest()
         built = self.built_ledger()
         reviews = self.import_reviews()
-        applied = L.apply_reviews(built, reviews).checkpoint()
+        applied = L.apply_reviews(built, self.reviews_to_apply(reviews)).checkpoint()
         self.update_labels(applied)
         ledger = self.store.write("ledger", self.predicted_ledger(applied))
-        if reports:
-            self.balance_history()
-            self.export_reviews()
+        self.store.write("reviews_through", self.x.cells.agg(F.max("pulled_at").alias("pulled_at")))
+        self.balance_history()
+        self.export_reviews()
         return ledger
 
 
@@ -230,16 +241,10 @@ def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 
 def monthly_replay(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date,
                    **kwargs) -> DataFrame:
-    """Run the refresh once per month end, carrying the stored tables forward.
-
-    Every month ingests, builds the ledger, imports and applies reviews,
-    learns labels, predicts and writes the ledger; the balance history and
-    review export are rebuilt after the last month.
-    """
+    """Run the whole refresh once per month end, carrying the stored tables forward."""
     ledger = None
-    ends = month_ends(first, last)
-    for i, m in enumerate(ends):
-        ledger = SyncRun(store, month_view(x, m), **kwargs).run(reports=i == len(ends) - 1)
+    for end in month_ends(first, last):
+        ledger = SyncRun(store, month_view(x, end), **kwargs).run()
     return ledger
 
 

@@ -73,7 +73,7 @@ def parsed_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     clean = F.regexp_replace(F.col("line"), r"[ \r]+$", "")
     schema = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
     return (body.withColumn("clean", clean)
-            .withColumn("__f", F.from_csv(F.col("clean"), schema, {"mode": "PERMISSIVE"}))
+            .withColumn("__f", F.from_csv(F.col("clean"), schema, {"mode": "PERMISSIVE", "escape": '"'}))
             .withColumn("txn_date", strict_date(_field(0), STATEMENT_DATE)))
 
 

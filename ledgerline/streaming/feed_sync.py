@@ -30,7 +30,7 @@ from ledgerline.plans import feed as FD
 from ledgerline.sources.store import TableStore
 
 LOG = "_changes"
-# File-name patterns of landed record and account-payload files.
+# Names of landed record and account-payload files, or of folders of such files.
 RECORDS_GLOB = "txn_records*.parquet"
 SNAPSHOTS_GLOB = "account_snapshots*.parquet"
 
@@ -70,13 +70,14 @@ class FeedStreamSync:
         """Start both streams over the landing folder; with ``available_now`` they stop once caught up.
 
         Record files and account-payload files share the landing folder and
-        are told apart by their file-name patterns.
+        are told apart by name patterns.  A name may be a file or a folder of
+        part files; new ones are picked up as they land.
         """
         opts = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
         records = (self.spark.readStream.schema(S.TXN_RECORD).options(**opts)
-                   .option("pathGlobFilter", records_glob).parquet(landing))
+                   .parquet(f"{landing.rstrip('/')}/{records_glob}"))
         snaps = (self.spark.readStream.schema(S.ACCOUNT_SNAPSHOT).options(**opts)
-                 .option("pathGlobFilter", snapshots_glob).parquet(landing))
+                 .parquet(f"{landing.rstrip('/')}/{snapshots_glob}"))
         out = []
         for name, stream, fold in (("records", records, self._fold_records),
                                    ("snapshots", snaps, self._fold_snapshots)):
