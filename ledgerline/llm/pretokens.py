@@ -153,7 +153,7 @@ def split_pretokens(data: np.ndarray, bounds: np.ndarray, special: re.Pattern |
 def distinct_pretokens(texts: pa.Array, path: str):
     """Yield (first row, distinct pre-tokens, their places in order, counts per text) by slice."""
     special = _special_pattern(path)
-    for at, data, bounds in text_slices(texts, 1 << 23):
+    for at, data, bounds in text_slices(texts, 1 << 21):
         pieces, counts = split_pretokens(data, bounds, special)
         coded = pieces.dictionary_encode()
         yield at, coded.dictionary, coded.indices.to_numpy(), counts
