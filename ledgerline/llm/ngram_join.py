@@ -201,13 +201,14 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
         usual, seen = float(np.median(order.value)), set()
         for batch in batches:
             rows = []
-            for _, grams in _sets(batch.column("text"), n):
+            for row, grams in _sets(batch.column("text"), n):
                 if len(grams) and (key := _key(grams)) not in seen:
                     seen.add(key)
                     looked_up, demand = _prefix(grams, order.value, usual, percent)
                     rows.append((looked_up.astype(np.int64), np.full(len(looked_up), key), np.full(len(looked_up), demand), order.value[looked_up % COUNTERS] > usual + HOT))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["gram", "class", "demand", "hot"])
+                if rows and (len(rows) == 500 or row == batch.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], ["gram", "class", "demand", "hot"])
+                    rows = []
 
     # Hot n-grams are spread by class; all others meet.
     shared = (docs.select("text").mapInArrow(prefixes, "gram long, class long, demand long, hot boolean")
