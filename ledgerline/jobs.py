@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
+from ledgerline.operators.merge import upsert
+from ledgerline.plans import audits as A
 from ledgerline.plans import balances as B
 from ledgerline.plans import categorize as C
 from ledgerline.plans import feed as FD
+from ledgerline.plans import journal as J
 from ledgerline.plans import ledger as L
 from ledgerline.plans import quality as Q
 from ledgerline.plans import reports as RP
@@ -44,6 +47,10 @@ LOOKUP_NAME = "Interest payment"
 # Window of transactions_in_window.
 WINDOW_START = _dt.date(2024, 6, 1)
 WINDOW_END = _dt.date(2024, 6, 30)
+# Text in the account ids whose raw transactions are purged.
+PURGED_ACCOUNTS = "acct-unknown"
+# Reviews pulled before this time made the stored labels that restate_labels corrects.
+LABELS_STORED_AT = _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -238,7 +245,7 @@ def predict_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_categories_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate prediction comparing only names that share a trigram."""
+    """Approximate prediction that compares no names far apart."""
     x = Inputs(spark, data_dir)
     ledger = reviewed_ledger(x).checkpoint()
     return C.predict_categories_blocked(ledger, all_labels(x, ledger))
@@ -252,6 +259,28 @@ def nearest_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.nearest_labels(names, all_labels(x, ledger))
 
 
+def prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed against predicted categories of confirmed rows, with counts."""
+    x = Inputs(spark, data_dir)
+    labels = all_labels(x, reviewed_ledger(x)).checkpoint()
+    return C.prediction_quality(labels, x.budget_history.count())
+
+
+def restate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored labels corrected by the rows that are confirmed now; written.
+
+    A label whose transaction is no longer confirmed stays as it was.
+    """
+    x = Inputs(spark, data_dir)
+    built = built_ledger(x).checkpoint()
+
+    def confirmed(cells: DataFrame) -> DataFrame:
+        return L.confirmed_labels(L.apply_reviews(built, R.latest_reviews(cells)))
+
+    stored = confirmed(x.review_cells.where(F.col("pulled_at") < F.lit(LABELS_STORED_AT)))
+    return _store(spark, "restate").write("labels", upsert(stored, confirmed(x.review_cells), ["txn_id"]))
+
+
 # ---- whole runs -------------------------------------------------------------
 
 def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,6 +378,54 @@ def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.account_activity_summary(final_ledger(Inputs(spark, data_dir)))
 
 
+def category_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per category against the past budget's average."""
+    return A.category_budget_variance(category_spend(spark, data_dir), Inputs(spark, data_dir).budget_history)
+
+
+def export_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final ledger as double-entry postings; also written as text, with the rows left out."""
+    ledger = final_ledger(Inputs(spark, data_dir)).checkpoint()
+    store = _store(spark, "journal")
+    store.write("unposted", J.unposted_rows(ledger))
+    postings = store.write("postings", J.journal_postings(ledger))
+    J.journal_text(postings).write.text(f"{store.root}/journal")
+    return postings
+
+
+# ---- comparisons ----------------------------------------------------------------
+
+def pending_to_posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending charges with the posted transactions that name them."""
+    x = Inputs(spark, data_dir)
+    return A.pending_to_posted(x.txn_records, x.fetch_log)
+
+
+def stale_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields in which the latest delivery of a transaction differs from the stored one."""
+    x = Inputs(spark, data_dir)
+    return A.stale_transactions(x.txn_records, x.fetch_log)
+
+
+def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days per login that no successful fetch has covered."""
+    return A.fetch_coverage_gaps(Inputs(spark, data_dir).fetch_log)
+
+
+def statement_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement rows that also arrived through the feed."""
+    x = Inputs(spark, data_dir)
+    normalized = ST.normalize_statements(x.linked_statement_lines, x.account_links)
+    history = ST.merge_statements(spark.createDataFrame([], S.STATEMENT_HISTORY), normalized)
+    return A.statement_feed_overlap(history, x.account_links, feed_raw(x))
+
+
+def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported balances against the transactions between them."""
+    x = Inputs(spark, data_dir)
+    return A.reconcile_balances(FD.feed_balances(x.account_snapshots, x.fetch_log), accounts(x), reviewed_ledger(x))
+
+
 # ---- raw transactions ---------------------------------------------------------
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +443,12 @@ def transactions_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.transactions_in_window(feed_raw(Inputs(spark, data_dir)), WINDOW_START, WINDOW_END)
 
 
+def purge_account_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions without those of accounts whose id holds the purged text; written."""
+    kept = L.without_accounts_like(raw_all(Inputs(spark, data_dir)), PURGED_ACCOUNTS)
+    return _store(spark, "purge").write("raw_transactions", kept).select(*L.RAW_CORE)
+
+
 # ---- quality ------------------------------------------------------------------
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

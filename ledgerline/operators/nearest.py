@@ -1,247 +1,137 @@
-"""Nearest label names by edit distance for a partition of query names.
-
-Used inside ``mapInPandas``: Spark partitions the distinct query names and
-broadcasts the (size-checked) label names; each task scores its names
-against every label name and keeps the ``k`` best by
-``(distance, first position)``.
-
-Distances use the bit-parallel algorithm of Myers (1999) in Hyyrö's form
-for whole-string edit distance: the query (at most 64 code points) is a
-bit mask per character, and each label character costs a handful of
-64-bit operations.  The operations are vectorised with numpy over a block
-of queries times a chunk of labels of similar length.  Results equal
-unit-cost Levenshtein distance over Unicode code points.
+"""The nearest strings by edit distance, as one join on Spark's own functions.
+
+Every name gets an upper limit first: the distance of its ``k``-th best
+among a few likely labels, those that share a word and a similar length.
+No label beyond that limit can be among its ``k`` nearest, so the search
+itself drops most pairs before it measures them:
+
+* Names meet labels in an equi-join on length; lengths further apart than
+  the limit never meet.
+* A signature of 256 bits per name marks its characters, repeats included.
+  An edit adds or removes at most one character, so two names are at least
+  as far apart as the bits that only one of them has.
+* The rest is measured with ``levenshtein``, which gives up at the limit.
+
+Name lengths are much alike, so each length is split in ``SALTS`` parts by
+name, and labels go to every part.
 """
 
 from __future__ import annotations
 
-import numpy as np
-
-WORD = 64
-QUERY_BLOCK = 32
-LABEL_CHUNK = 4096
-
-
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-
-
-class LabelSet:
-    """Label names prepared for scoring: alphabet ids in length-sorted chunks."""
-
-    def __init__(self, names: list[str], first_pos: np.ndarray):
-        self.names = names
-        self.first_pos = np.asarray(first_pos, dtype=np.int64)
-        codes = [code_points(n) for n in names]
-        lens = np.array([len(c) for c in codes], dtype=np.int64)
-        alphabet = np.unique(np.concatenate(codes)) if codes and lens.sum() else np.zeros(0, np.uint32)
-        self.alphabet = alphabet
-        self.lens = lens
-        self.codes = codes
-        self._pattern_masks = None
-        order = np.argsort(lens, kind="stable")
-        # Chunks of similar length, so short labels are never padded to a long one.
-        self.chunks = []
-        start = 0
-        while start < len(order):
-            end = start + 1
-            low = lens[order[start]]
-            while (end < len(order) and end - start < LABEL_CHUNK
-                   and lens[order[end]] <= max(low * 1.5, low + 8)):
-                end += 1
-            idx = order[start:end]
-            width = int(lens[idx].max())
-            ids = np.zeros((len(idx), max(width, 1)), dtype=np.int64)
-            for row, i in enumerate(idx):
-                c = codes[i]
-                if len(c):
-                    ids[row, :len(c)] = np.searchsorted(alphabet, c) + 1
-            # column-major so that one label position is contiguous
-            self.chunks.append((idx, np.asfortranarray(ids), lens[idx]))
-            start = end
-
-    def query_masks(self, queries: list[np.ndarray]) -> np.ndarray:
-        """Per query, one bit mask per alphabet id (id 0 is padding and never matches)."""
-        masks = np.zeros((len(queries), len(self.alphabet) + 1), dtype=np.uint64)
-        for qi, q in enumerate(queries):
-            if not len(q):
-                continue
-            pos = np.searchsorted(self.alphabet, q)
-            pos_c = np.minimum(pos, max(len(self.alphabet) - 1, 0))
-            hit = (len(self.alphabet) > 0) & (self.alphabet[pos_c] == q) if len(self.alphabet) else np.zeros(len(q), bool)
-            for i in np.nonzero(hit)[0]:
-                masks[qi, pos_c[i] + 1] |= np.uint64(1) << np.uint64(i)
-        return masks
-
-
-def _block_distances(masks: np.ndarray, qlen: np.ndarray, ids: np.ndarray, llen: np.ndarray) -> np.ndarray:
-    """Edit distances of a block of queries (rows) against a chunk of labels (columns).
-
-    Labels are sorted by length, so at position ``j`` the labels still being
-    read are a suffix of the columns; only that suffix is updated.
-    """
-    one = np.uint64(1)
-    ql = qlen.astype(np.uint64)
-    full = np.where(qlen >= WORD, ~np.uint64(0), (one << ql) - one)[:, None]
-    high = (one << (ql - one))[:, None]
-    b, n = len(qlen), ids.shape[0]
-    pv = np.broadcast_to(full, (b, n)).copy()
-    mv = np.zeros((b, n), dtype=np.uint64)
-    score = np.broadcast_to(qlen.astype(np.int64)[:, None], (b, n)).copy()
-    for j in range(ids.shape[1]):
-        s = int(np.searchsorted(llen, j, side="right"))
-        if s >= n:
-            break
-        pvs, mvs = pv[:, s:], mv[:, s:]
-        eq = masks[:, ids[s:, j]]
-        xv = eq | mvs
-        xh = eq & pvs
-        xh += pvs
-        xh ^= pvs
-        xh |= eq
-        ph = ~(xh | pvs)
-        ph |= mvs
-        mh = pvs & xh
-        up = (ph & high) != 0
-        down = (mh & high) != 0
-        score[:, s:] += up
-        score[:, s:] -= down & ~up
-        ph <<= one
-        ph |= one
-        mh <<= one
-        xv |= ph
-        np.invert(xv, out=xv)
-        xv |= mh
-        xv &= full
-        ph &= eq | mvs
-        ph &= full
-        pv[:, s:] = xv
-        mv[:, s:] = ph
-    return score
-
-
-def _distances_of(labels: LabelSet, codes: list[np.ndarray]) -> np.ndarray:
-    qlen = np.array([len(c) for c in codes], dtype=np.int64)
-    if (qlen > WORD).any():
-        raise ValueError("queries longer than 64 code points need the banded path")
-    out = np.zeros((len(codes), len(labels.names)), dtype=np.int64)
-    empty = qlen == 0
-    out[empty, :] = labels.lens[None, :]
-    rows = np.nonzero(~empty)[0]
-    if len(rows):
-        masks = labels.query_masks([codes[r] for r in rows])
-        for idx, ids, llen in labels.chunks:
-            out[np.ix_(rows, idx)] = _block_distances(masks, qlen[rows], ids, llen)
-    return out
-
-
-def distances(labels: LabelSet, queries: list[str]) -> np.ndarray:
-    """Matrix of edit distances, queries (each at most 64 code points) by labels."""
-    codes = [code_points(q) for q in queries]
-    blocks = [_distances_of(labels, codes[s:s + QUERY_BLOCK]) for s in range(0, len(codes), QUERY_BLOCK)]
-    return np.concatenate(blocks) if blocks else np.zeros((0, len(labels.names)), dtype=np.int64)
-
-
-def _short_label_distances(labels: LabelSet, text: np.ndarray) -> np.ndarray:
-    """Distances from one long text to every label of at most 64 code points.
-
-    Edit distance is symmetric, so the labels serve as the bit-parallel
-    patterns and the long text is read one character at a time.  Labels
-    longer than a word get -1 (they are scored elsewhere).
-    """
-    short = np.nonzero(labels.lens <= WORD)[0]
-    out = np.full(len(labels.names), -1, dtype=np.int64)
-    if not len(short):
-        return out
-    if labels._pattern_masks is None:
-        labels._pattern_masks = labels.query_masks([labels.codes[i] for i in short])
-    masks = labels._pattern_masks
-    pos = np.searchsorted(labels.alphabet, text) if len(labels.alphabet) else np.zeros(len(text), np.int64)
-    pos_c = np.minimum(pos, max(len(labels.alphabet) - 1, 0))
-    known = (labels.alphabet[pos_c] == text) if len(labels.alphabet) else np.zeros(len(text), bool)
-    ids = np.where(known, pos_c + 1, 0).astype(np.int64)[None, :]
-    plen = labels.lens[short]
-    d = np.zeros(len(short), dtype=np.int64)
-    empty = plen == 0
-    d[empty] = len(text)
-    live = np.nonzero(~empty)[0]
-    if len(live):
-        d[live] = _block_distances(masks[live], plen[live], np.asfortranarray(ids),
-                                   np.array([len(text)], dtype=np.int64))[:, 0]
-    out[short] = d
-    return out
-
-
-UNSCORED = 1 << 22
-
-
-def _pruned_distances(labels: LabelSet, codes: list[np.ndarray], k: int) -> np.ndarray:
-    """Distances of a block of short queries; chunks that cannot matter stay unscored.
-
-    Chunks are scored nearest in length first.  Edit distance is at least
-    the difference in length, so once every query of the block has ``k``
-    labels strictly closer than a chunk's smallest possible length
-    difference, that chunk cannot reach any top ``k`` (not even as a tie)
-    and is left at ``UNSCORED``.
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Lengths are joined in steps of this many code points.
+LENGTH_STEP = 4
+# Parts that the names of one length are split in.
+SALTS = 16
+# Likely labels tried for each word of a name.
+LIKELY_PER_WORD = 30
+# Likely labels measured, as a multiple of the labels wanted.
+MEASURED = 3
+# A signature: this many longs of 64 bits, counting up to this many repeats of a character.
+SIGNATURE_LONGS = 4
+MOST_REPEATS = 6
+
+
+def _signature(text: str) -> list[Column]:
+    """One bit for each character of ``text`` and its how-manieth occurrence, as longs."""
+    chars = F.sort_array(F.split(F.col(text), ""))
+
+    def bit(char: Column, i: Column) -> Column:
+        repeats = sum((F.coalesce(F.get(F.col("__chars"), i - back) == char, F.lit(False)).cast("int")
+                       for back in range(1, MOST_REPEATS)), F.lit(0))
+        return F.pmod(F.hash(char, repeats), F.lit(64 * SIGNATURE_LONGS))
+
+    def long(n: int) -> Column:
+        own = F.filter("__bits", lambda b: F.floor(b / 64) == n)
+        return F.aggregate(own, F.lit(0).cast("long"),
+                           lambda all_, b: all_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b % 64)))
+
+    return [chars, F.transform("__chars", bit), *[long(n) for n in range(SIGNATURE_LONGS)]]
+
+
+def _signed(names: DataFrame, text: str, side: str) -> DataFrame:
+    """Add the length and signature columns of ``text``, named after ``side``."""
+    chars, bits, *longs = _signature(text)
+    return (names.withColumn(f"{side}len", F.char_length(text))
+            .withColumn("__chars", chars).withColumn("__bits", bits)
+            .withColumns({f"{side}{n}": value for n, value in enumerate(longs)})
+            .drop("__chars", "__bits"))
+
+
+def _step(length: Column) -> Column:
+    return F.floor(length / LENGTH_STEP).cast("int")
+
+
+def _word_keys(text: str, length: str) -> Column:
+    """Keys under which likely labels are found: each word with the length, and one key for all."""
+    words = F.array_distinct(F.split(F.lower(F.trim(F.col(text))), r"[^\p{L}]+"))
+    keyed = F.transform(words, lambda w: F.struct(w.alias("word"), _step(F.col(length)).alias("step")))
+    return F.concat(keyed, F.array(F.struct(F.lit("").alias("word"), F.lit(-1).alias("step"))))
+
+
+def _only(a: list[Column], b: list[Column]) -> Column:
+    """How many bits signature ``a`` has that ``b`` lacks."""
+    return sum((F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(a, b)), F.lit(0))
+
+
+def _limits(queries: DataFrame, labels: DataFrame, k: int, tasks: int) -> DataFrame:
+    """Per query name, the distance of the ``k``-th best of its likely labels, if it has as many.
+
+    Of the labels found by word, only those with the most similar
+    signatures are measured.
     """
-    qlen = np.array([len(c) for c in codes], dtype=np.int64)
-    out = np.full((len(codes), len(labels.names)), UNSCORED, dtype=np.int64)
-    empty = qlen == 0
-    out[empty, :] = labels.lens[None, :]
-    rows = np.nonzero(~empty)[0]
-    if not len(rows):
-        return out
-    qmin, qmax = int(qlen[rows].min()), int(qlen[rows].max())
-    masks = labels.query_masks([codes[r] for r in rows])
-
-    def gap(chunk):
-        llen = chunk[2]
-        return max(int(llen[0]) - qmax, qmin - int(llen[-1]), 0)
-
-    kk = min(k, len(labels.names))
-    for chunk in sorted(labels.chunks, key=gap):
-        idx, ids, llen = chunk
-        if kk:
-            kth = np.partition(out[rows], kk - 1, axis=1)[:, kk - 1]
-            if gap(chunk) > int(kth.max()):
-                continue
-        out[np.ix_(rows, idx)] = _block_distances(masks, qlen[rows], ids, llen)
-    return out
-
-
-def top_names(labels: LabelSet, queries: list[str], k: int) -> list[tuple[str, str, int, int]]:
-    """The ``k`` best label names per query by ``(distance, first position)``.
-
-    Queries of at most 64 code points are compared with every label; longer
-    queries only with labels of at most 64 code points (pairs of two long
-    names are left to the caller).  Queries are scored a block at a time, so
-    memory stays at one block of queries times the label names.
+    longs = range(SIGNATURE_LONGS)
+    by_word = Window.partitionBy("key").orderBy("first_pos")
+    label = F.struct("label_name", *[f"l{n}" for n in longs])
+    likely = (labels.select("first_pos", label.alias("label"), F.explode(_word_keys("label_name", "llen")).alias("key"))
+              .withColumn("__r", F.row_number().over(by_word))
+              .where(F.col("__r") <= max(k, LIKELY_PER_WORD)).select("key", "label"))
+    tried = (queries.select("qname", *[f"q{n}" for n in longs], F.explode(_word_keys("qname", "qlen")).alias("key"))
+             .join(likely, "key").repartition(tasks, "qname").groupBy("qname", *[f"q{n}" for n in longs]).agg(F.collect_set("label").alias("likely")))
+    own = [F.col(f"q{n}") for n in longs]
+
+    def unlike(x: Column) -> Column:
+        bits = [x[f"l{n}"] for n in longs]
+        return F.struct((_only(own, bits) + _only(bits, own)).alias("bits"), x["label_name"].alias("label_name"))
+
+    alike = F.slice(F.sort_array(F.transform("likely", unlike)), 1, MEASURED * k)
+    distances = F.sort_array(F.transform(alike, lambda x: F.levenshtein(F.col("qname"), x["label_name"])))
+    return tried.select("qname", F.get(distances, F.lit(k - 1)).alias("limit"))
+
+
+def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within: int | None = None) -> DataFrame:
+    """Per distinct ``qname``, the ``k`` labels first by ``(distance, first_pos)``.
+
+    ``label_names`` holds distinct ``label_name`` and ``first_pos``.  Null
+    names have no distance and take no part.  With ``within``, labels more
+    than that many edits away are left out, which makes the search cheaper.
+    Returns ``qname, label_name, first_pos, distance``.
     """
-    if not queries or not labels.names:
-        return []
-    out = []
-
-    def emit(q, d_row, usable):
-        key = d_row * (1 << 40) + labels.first_pos
-        cand = np.nonzero(usable)[0]
-        if not len(cand):
-            return
-        kk = min(k, len(cand))
-        part = cand[np.argpartition(key[cand], kk - 1)[:kk]]
-        for c in part[np.argsort(key[part], kind="stable")]:
-            out.append((q, labels.names[c], int(labels.first_pos[c]), int(d_row[c])))
-
-    short = [q for q in queries if len(q) <= WORD]
-    long_ = [q for q in queries if len(q) > WORD]
-    # Similar lengths in one block keep the per-position work dense and let
-    # whole label chunks be skipped by their length difference.
-    short.sort(key=len)
-    for s in range(0, len(short), QUERY_BLOCK):
-        block = short[s:s + QUERY_BLOCK]
-        d = _pruned_distances(labels, [code_points(q) for q in block], k)
-        for qi, q in enumerate(block):
-            emit(q, d[qi], d[qi] < UNSCORED)
-    for q in long_:
-        d = _short_label_distances(labels, code_points(q))
-        emit(q, d, d >= 0)
-    return out
+    spark = query_names.sparkSession
+    # A count given by hand keeps adaptive execution from merging these small
+    # but costly partitions.
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    queries = _signed(query_names.where("qname is not null").select("qname").distinct().repartition(tasks), "qname", "q").checkpoint()
+    labels = _signed(label_names.where("label_name is not null").select("label_name", "first_pos"), "label_name", "l").checkpoint()
+    longest = labels.agg(F.max("llen")).first()[0] or 0
+
+    limit = F.coalesce("limit", F.greatest("qlen", F.lit(longest)))
+    limited = queries.join(_limits(queries, labels, k, tasks), "qname", "left").withColumn(
+        "limit", limit if within is None else F.least(limit, F.lit(within)))
+    lengths = F.sequence(_step(F.greatest(F.col("qlen") - F.col("limit"), F.lit(0))),
+                         _step(F.greatest(F.least(F.col("qlen") + F.col("limit"), F.lit(longest)), F.col("qlen") - F.col("limit"), F.lit(0))))
+    asked = (limited.withColumn("step", F.explode(lengths))
+             .withColumn("salt", F.pmod(F.hash("qname"), F.lit(SALTS))).repartition(tasks, "step", "salt"))
+    offered = (labels.withColumn("step", _step(F.col("llen")))
+               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).repartition(tasks, "step", "salt"))
+
+    q, label = ([F.col(f"{side}{n}") for n in range(SIGNATURE_LONGS)] for side in "ql")
+    distance = F.call_function("levenshtein", F.col("qname"), F.col("label_name"), F.col("limit"))
+    near = (asked.join(offered, ["step", "salt"])
+            .where((_only(q, label) <= F.col("limit")) & (_only(label, q) <= F.col("limit")))
+            .where(distance >= 0)
+            .select("qname", "label_name", "first_pos", distance.alias("distance")))
+    best = Window.partitionBy("qname").orderBy("distance", "first_pos")
+    return near.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k).drop("__r")

@@ -5,31 +5,11 @@ distance between the two names, then by label order; the first ``k`` labels
 vote with their non-null categories, the most frequent wins and a tie goes
 to the smallest string.
 
-The exact search never materialises all pairs of rows:
-
-1. Equal names get equal predictions, so only distinct query names are
-   scored, against distinct label names (each with its first position and
-   row count).
-2. Any name contributing to a query's top ``k`` labels also has its first
-   row there, so the ``k`` best label names by ``(distance, first
-   position)`` are found first, then expanded to their first ``k`` rows,
-   ranked by ``(distance, position)`` and voted.
-3. Scoring (``nearest_names``): the distinct query names are
-   range-partitioned over the cores; when the label names fit a broadcast
-   (their count is checked first), each task scores its names against all
-   label names with a bit-parallel edit distance vectorised in numpy
-   (``operators/nearest.py``) and keeps the ``k`` best.  Names longer than
-   a machine word are scored with the short labels as patterns; pairs of
-   two long names, and everything when the labels are too many to
-   broadcast, go to the banded search below.
-4. Banded search (``banded_nearest_names``): edit distance is at least the
-   difference in length, so a query name is compared only with label names
-   whose length lies within a band ``B`` of its own (an equi-join on length
-   buckets of width ``B + 1``, each query probing three buckets), using
-   Spark's thresholded ``levenshtein``.  If the labels found within distance
-   ``B`` hold at least ``k`` rows, no label outside can enter the top ``k``;
-   other names go to the next, wider band, and the last band spans every
-   length, so every name is resolved exactly.
+Equal names get equal predictions, so distinct names are compared with
+distinct names (``operators/nearest.py``).  Any name that contributes to a
+query's top ``k`` labels also has its first row there, so the ``k`` best names
+by ``(distance, first position)`` are found first, then expanded to their
+first ``k`` rows, ranked by ``(distance, position)`` and voted.
 """
 
 from __future__ import annotations
@@ -37,17 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import edit_distance
 from ledgerline.operators.merge import first_per_key
-from ledgerline.operators.nearest import WORD
+from ledgerline.operators.nearest import nearest_names
 from ledgerline.operators.ordering import with_positions
 
 K_NEAREST = 10
-# Length bands of the successive passes; later passes double the last one.
-FIRST_BANDS = (24, 48)
-# Label names are broadcast (to the scoring tasks, or to the band join) only
-# up to this many distinct names; beyond it the band join shuffles both sides.
-BROADCAST_LABEL_NAMES = 500_000
+# The approximate prediction compares no names more than this many edits apart.
+APPROX_EDITS = 20
 
 
 def label_order(seed_labels: DataFrame, learned_labels: DataFrame) -> DataFrame:
@@ -72,158 +48,17 @@ def query_rows(ledger: DataFrame) -> DataFrame:
     return ledger.where((F.col("txn_cat") == "") & (F.col("txn_cat_flag") == F.lit(False)))
 
 
-def _band_candidates(pending: DataFrame, names: DataFrame, band: int, small_names: bool) -> DataFrame:
-    """Pairs of query and label names whose lengths differ by at most ``band``.
-
-    ``distance`` is null when it exceeds ``band``.  It is not filtered here:
-    a filter would be pushed into the join condition and evaluate the
-    distance twice; the caller ranks nulls last instead.
-    """
-    width = band + 1
-    q = pending.withColumn("bucket", F.explode(F.array(
-        *[(F.floor(F.col("qlen") / width) + off).cast("int") for off in (-1, 0, 1)])))
-    n = names.withColumn("bucket", F.floor(F.col("llen") / width).cast("int"))
-    if small_names:
-        n = F.broadcast(n)
-    joined = q.join(n, "bucket").where(F.abs(F.col("llen") - F.col("qlen")) <= band)
-    d = edit_distance("qname", "label_name", band)
-    return joined.select("qname", "label_name", "first_pos", "n_rows",
-                         F.when(d >= 0, d).alias("distance"))
-
-
-NEAREST_SCHEMA = "qname string, label_name string, first_pos bigint, distance int"
-
-
-def _label_names(labels: DataFrame) -> DataFrame:
-    return (labels.where(F.col("label_name").isNotNull()).groupBy("label_name")
-            .agg(F.min("label_pos").alias("first_pos"), F.count(F.lit(1)).alias("n_rows"))
-            .withColumn("llen", F.char_length("label_name"))).checkpoint()
-
+def nearest_labels(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST, within: int | None = None) -> DataFrame:
+    """The ``k`` nearest labels of each query name with rank and distance.
 
-def _partitions(spark) -> int:
-    return 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _spread(queries: DataFrame) -> DataFrame:
-    """Query names range-partitioned over every core.
-
-    A hash repartition on ``qname`` right after ``distinct`` is merged into
-    the aggregate's own shuffle, which adaptive execution may coalesce to a
-    single partition for small inputs.  A range repartition by count is
-    kept as asked, balances the partitions, and still clusters by ``qname``
-    so a later window on ``qname`` needs no shuffle.
-    """
-    return queries.repartitionByRange(_partitions(queries.sparkSession), "qname")
-
-
-def nearest_names(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
-    """Per query name, the ``k`` best label names by ``(distance, first_pos)``.
-
-    Any name contributing to a query's top ``k`` labels is among these.
-    When the label names fit a broadcast (checked by count), names of at
-    most 64 code points are scored in ``mapInPandas`` with the bit-parallel
-    kernel against every label name; longer names, and every name when the
-    labels are too many to broadcast, take the banded search on Spark's
-    built-in distance.  Both are exact.
+    ``within`` leaves out labels more than that many edits away.
     """
-    spark = query_names.sparkSession
-    names = (labels.where(F.col("label_name").isNotNull()).groupBy("label_name")
-             .agg(F.min("label_pos").alias("first_pos")))
-    # Size check: at most BROADCAST_LABEL_NAMES rows ever reach the driver.
-    rows = names.limit(BROADCAST_LABEL_NAMES + 1).collect()
-    if not rows:
-        return spark.createDataFrame([], NEAREST_SCHEMA)
-    queries = query_names.where(F.col("qname").isNotNull()).distinct() \
-        .withColumn("qlen", F.char_length("qname"))
-    if len(rows) > BROADCAST_LABEL_NAMES:
-        return banded_nearest_names(queries, _label_names(labels), k)
-    # Long names (over one machine word) are scored in the tasks against
-    # the short label names; pairs of two long names take the banded search.
-    long_queries = queries.where(F.col("qlen") > WORD)
-    from ledgerline.session import ship_package
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
-
-    def score(batches):
-        import numpy as np
-        import pandas as pd
-        from ledgerline.operators.nearest import LabelSet, top_names
-        label_set = LabelSet(shared.value[0], np.asarray(shared.value[1], dtype=np.int64))
-        for pdf in batches:
-            out = top_names(label_set, pdf["qname"].tolist(), k)
-            yield pd.DataFrame(out, columns=["qname", "label_name", "first_pos", "distance"])
-
-    fast = _spread(queries.select("qname")).mapInPandas(score, NEAREST_SCHEMA)
-    if not long_queries.limit(1).collect():
-        return fast
-    long_names = _label_names(labels.where(F.char_length("label_name") > WORD))
-    both_long = banded_nearest_names(long_queries, long_names, k, bands=())
-    best = Window.partitionBy("qname").orderBy("distance", "first_pos")
-    merged = fast.unionByName(both_long)
-    return (merged.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k)
-            .drop("__r"))
-
-
-def banded_nearest_names(queries: DataFrame, names: DataFrame, k: int = K_NEAREST,
-                         bands: tuple[int, ...] = FIRST_BANDS) -> DataFrame:
-    """Banded exact search with Spark's built-in distance (see the module notes).
-
-    ``queries`` holds ``qname, qlen``; ``names`` holds ``label_name,
-    first_pos, n_rows, llen``.  Each pass's results are checkpointed, so the
-    loop's plans stay short and survive lost executors.
-    """
-    spark = queries.sparkSession
-    # Hash-partition the query names: the broadcast band join keeps that
-    # partitioning, so ranking per name needs no shuffle of the pairs.
-    pending = _spread(queries).checkpoint()
-    stats = names.agg(F.max("llen").alias("m"), F.count(F.lit(1)).alias("c")).first()
-    q_max = pending.agg(F.max("qlen")).first()[0]
-    if not stats["c"] or q_max is None:
-        return spark.createDataFrame([], NEAREST_SCHEMA)
-    longest = max(stats["m"], q_max)
-    small = stats["c"] <= BROADCAST_LABEL_NAMES
-    best_names = Window.partitionBy("qname").orderBy(F.col("distance").asc_nulls_last(), "first_pos")
-    found = []
-    band_list = list(bands)
-    i = 0
-    while True:
-        if not band_list:
-            band = longest
-        else:
-            band = band_list[i] if i < len(band_list) else band_list[-1] * (2 ** (i - len(band_list) + 1))
-        last = band >= longest
-        band = min(band, longest) if last else band
-        cand = _band_candidates(pending, names, band, small)
-        # One pass over the candidates: the rank of each label name and the
-        # number of label rows found within the band for the query name.
-        ranked = (cand.withColumn("__r", F.row_number().over(best_names))
-                  .withColumn("__covered", F.sum(F.when(F.col("distance").isNotNull(), F.col("n_rows")))
-                              .over(Window.partitionBy("qname"))))
-        keep = (F.col("__r") <= k) & F.col("distance").isNotNull()
-        if not last:
-            keep = keep & (F.col("__covered") >= k)
-        top = ranked.where(keep).drop("__r", "__covered", "n_rows").checkpoint()
-        found.append(top)
-        if last:
-            break
-        pending = _spread(pending.join(top.select("qname").distinct(), "qname", "left_anti")).checkpoint()
-        if pending.isEmpty():
-            break
-        i += 1
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def nearest_labels(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
-    """The ``k`` nearest labels of each query name with rank and distance."""
-    top_names = nearest_names(query_names, labels, k)
-    first_rows = (labels.where(F.col("label_name").isNotNull())
-                  .withColumn("__r", F.row_number().over(
+    ranked_labels = labels.where(F.col("label_name").isNotNull())
+    first_rows = (ranked_labels.withColumn("__r", F.row_number().over(
                       Window.partitionBy("label_name").orderBy("label_pos")))
                   .where(F.col("__r") <= k).drop("__r"))
-    rows = top_names.join(first_rows, "label_name")
+    names = ranked_labels.groupBy("label_name").agg(F.min("label_pos").alias("first_pos"))
+    rows = nearest_names(query_names, names, k, within).join(first_rows, "label_name")
     ranked = rows.withColumn("rank", F.row_number().over(
         Window.partitionBy("qname").orderBy("distance", "label_pos")))
     return ranked.where(F.col("rank") <= k).select(
@@ -239,55 +74,43 @@ def vote(nearest: DataFrame) -> DataFrame:
     return best.select("txn_name", F.col("label_cat").alias("txn_cat"))
 
 
-def predict_categories(ledger: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
+def predict_categories(ledger: DataFrame, labels: DataFrame, k: int = K_NEAREST, within: int | None = None) -> DataFrame:
     """``txn_id, txn_cat`` for every row waiting for a prediction (null when none)."""
     queries = query_rows(ledger).select("txn_id", "txn_name")
     names = queries.select(F.col("txn_name").alias("qname"))
-    winners = vote(nearest_labels(names, labels, k))
+    winners = vote(nearest_labels(names, labels, k, within))
     return queries.join(winners, "txn_name", "left").select("txn_id", "txn_cat")
 
 
-# ---- approximate variant ---------------------------------------------------
-
-def _trigrams(text):
-    folded = F.lower(F.regexp_replace(F.trim(text), r"\s+", " "))
-    padded = F.concat(F.lit("  "), folded, F.lit(" "))
-    idx = F.sequence(F.lit(1), F.greatest(F.char_length(padded) - 2, F.lit(1)))
-    return F.array_distinct(F.transform(idx, lambda i: F.substring(padded, i, 3)))
+def predict_categories_blocked(ledger: DataFrame, labels: DataFrame, k: int = K_NEAREST) -> DataFrame:
+    """Approximate prediction: labels more than ``APPROX_EDITS`` edits away have no vote.
 
-
-# Length band (and distance threshold) of the approximate prediction.
-APPROX_BAND = 20
+    A name with ``k`` labels nearer than that gets exactly the exact
+    prediction, one with fewer the vote of those it has, one with none null.
+    """
+    return predict_categories(ledger, labels, k, APPROX_EDITS)
 
 
-def predict_categories_blocked(ledger: DataFrame, labels: DataFrame, k: int = K_NEAREST,
-                               band: int = APPROX_BAND) -> DataFrame:
-    """Approximate prediction in one banded pass on Spark's built-in distance.
+def prediction_quality(labels: DataFrame, first_learned: int, k: int = K_NEAREST) -> DataFrame:
+    """Confirmed against predicted categories, each row predicted without its own label.
 
-    A name is compared only with label names whose length is within
-    ``band`` of its own (an equi-join on length buckets), using the banded
-    distance that gives up past ``band``.  A name with at least ``k`` label
-    rows within distance ``band`` gets exactly the exact prediction; a name
-    with fewer votes with the labels it found, and one with none gets null.
-    The agreement with the exact prediction is checked in tests (at least
-    95% of rows).  Unlike the exact search there is no second, wider pass.
+    Labels from position ``first_learned`` on are the confirmed rows.  A
+    name's ``k + 1`` nearest labels hold the vote of each of its rows: without
+    the row's own label if that is among them, else without the last one.
+    So votes are counted per name and label left out, not per row.
     """
-    queries = query_rows(ledger).select("txn_id", "txn_name")
-    qnames = (queries.select(F.col("txn_name").alias("qname")).where(F.col("qname").isNotNull())
-              .distinct().withColumn("qlen", F.char_length("qname")))
-    names = _label_names(labels)
-    small = names.count() <= BROADCAST_LABEL_NAMES
-    cand = _band_candidates(_spread(qnames), names, band, small)
-    best = Window.partitionBy("qname").orderBy(F.col("distance").asc_nulls_last(), "first_pos")
-    top = (cand.withColumn("__r", F.row_number().over(best))
-           .where((F.col("__r") <= k) & F.col("distance").isNotNull()).drop("__r", "n_rows"))
-    first_rows = (labels.where(F.col("label_name").isNotNull())
-                  .withColumn("__r", F.row_number().over(
-                      Window.partitionBy("label_name").orderBy("label_pos")))
-                  .where(F.col("__r") <= k).drop("__r"))
-    rows = top.join(first_rows, "label_name")
-    ranked = (rows.withColumn("rank", F.row_number().over(
-        Window.partitionBy("qname").orderBy("distance", "label_pos")))
-        .where(F.col("rank") <= k).select(F.col("qname").alias("txn_name"), "label_cat"))
-    winners = vote(ranked)
-    return queries.join(winners, "txn_name", "left").select("txn_id", "txn_cat")
+    confirmed = labels.where(F.col("label_pos") >= first_learned).where("label_name is not null and label_cat is not null")
+    nearest = nearest_labels(confirmed.select(F.col("label_name").alias("qname")), labels, k + 1).checkpoint()
+    own = nearest.where("txn_name = label_name").select("txn_name", F.col("label_pos").alias("left_out"))
+    without = own.unionByName(nearest.select("txn_name").distinct().withColumn("left_out", F.lit(-1).cast("long")))
+    voters = (without.join(nearest, "txn_name").where("label_pos != left_out")
+              .withColumn("__r", F.row_number().over(Window.partitionBy("txn_name", "left_out").orderBy("rank")))
+              .where(F.col("__r") <= k))
+    counts = voters.where("label_cat is not null").groupBy("txn_name", "left_out", "label_cat").agg(F.count(F.lit(1)).alias("votes"))
+    winners = first_per_key(counts, ["txn_name", "left_out"], [F.col("votes").desc(), F.col("label_cat").asc()])
+    rows = (confirmed.select(F.col("label_name").alias("txn_name"), "label_pos", F.col("label_cat").alias("txn_cat"))
+            .join(own.select(F.col("left_out").alias("label_pos"), "left_out"), "label_pos", "left")
+            .groupBy("txn_name", "txn_cat", F.coalesce("left_out", F.lit(-1).cast("long")).alias("left_out"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+    return (rows.join(winners.select("txn_name", "left_out", F.col("label_cat").alias("predicted_cat")), ["txn_name", "left_out"], "left")
+            .groupBy("txn_cat", "predicted_cat").agg(F.sum("rows").alias("txn_count")))

@@ -103,6 +103,11 @@ def exclude_accounts(ledger: DataFrame, blocked_ids: DataFrame) -> DataFrame:
         .select(*ledger.columns)
 
 
+def without_accounts_like(rows: DataFrame, text: str) -> DataFrame:
+    """Drop rows whose account id contains ``text`` literally; rows with a null account id stay."""
+    return rows.where(~F.coalesce(F.contains("account_id", F.lit(text)), F.lit(False)))
+
+
 # ---- the same results in DuckDB SQL ---------------------------------------------
 # The input tables as the jobs read them: feed raw rows, hand-typed rows, accounts,
 # balances, the built ledger, typed review rows and the reviewed ledger.

@@ -47,19 +47,27 @@ def test_predictions_equal_brute_force_vote(spark, data_root):
         assert got.count() == queries.count()
 
 
-def test_banded_search_equals_kernel(spark, data_root):
-    ledger, labels = _inputs(spark, data_root)
-    names = C.query_rows(ledger).select(F.col("txn_name").alias("qname")).where("qname is not null")
-    queries = names.distinct().withColumn("qlen", F.char_length("qname"))
-    banded = C.banded_nearest_names(queries, C._label_names(labels), 10, bands=(4, 8))
-    kernel = C.nearest_names(names, labels, 10)
-    key = ["qname", "distance", "first_pos"]
-
-    def best(df):
-        w = Window.partitionBy("qname").orderBy("distance", "first_pos")
-        return sorted(tuple(r) for r in df.withColumn("r", F.row_number().over(w))
-                      .where("r <= 3").select(*key).collect())
-    assert best(banded) == best(kernel)
+def test_names_of_unlike_lengths_and_ties(spark):
+    """Empty, long and repeated names, names without a word in common, and fewer labels than wanted."""
+    names = ["", "a", "zz top", "ZZ TOP", "café 12", "x" * 300, "日本 store", "  zz  top ", "b" * 40]
+    queries = spark.createDataFrame([(n,) for n in [*names, None, "a"]], "qname string")
+    for count in (3, 40):
+        labels = spark.createDataFrame(
+            [(i, (names + ["zz tap", "q", "x" * 290, None])[i % 13] + str(i % 5) if i % 13 != 12 else None, f"c{i % 3}")
+             for i in range(count)], "label_pos long, label_name string, label_cat string")
+        got = sorted(tuple(r) for r in C.nearest_labels(queries, labels).collect())
+        expected = sorted(tuple(r) for r in brute_force_nearest(queries.where("qname is not null"), labels).collect())
+        assert got == expected
+
+
+def test_quality_leaves_out_the_row_itself(spark):
+    # Made-up labels: two seed rows, then confirmed rows of which two share a name.
+    labels = spark.createDataFrame(
+        [(0, "shop a", "food"), (1, "bank", "fees"), (2, "shop b", "toys"), (3, "shop b", "food"), (4, "bank", None), (5, None, "food")],
+        "label_pos long, label_name string, label_cat string")
+    got = sorted(map(tuple, C.prediction_quality(labels, 2, k=1).collect()))
+    # Each "shop b" row is predicted from the other one.
+    assert got == [("food", "toys", 1), ("toys", "food", 1)]
 
 
 def test_blocked_prediction_agrees_with_exact(spark, data_root):
