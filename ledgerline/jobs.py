@@ -495,6 +495,13 @@ def merge_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.merge_statements()
 
 
+def mark_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement history with reviewers' latest category edits laid over it."""
+    x = Inputs(spark, data_dir)
+    run = StatementRun(_store(spark, "marked"), _statement_inputs(x))
+    return run.store.write("statement_history", ST.mark_reviewed(run.merge_statements(), ST.latest_edits(x.review_edits)))
+
+
 def export_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement history per owner, newest key first, written per owner."""
     run = StatementRun(_store(spark, "owners"), _statement_inputs(Inputs(spark, data_dir)))

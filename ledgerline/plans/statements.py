@@ -144,6 +144,12 @@ def mark_reviewed(history: DataFrame, edits: DataFrame) -> DataFrame:
         for c in history.columns])
 
 
+def latest_edits(edits: DataFrame) -> DataFrame:
+    """The latest category that reviewers gave each statement key; edits without a key or a category don't count."""
+    given = edits.where((F.col("txn_key") != "") & (F.col("txn_cat") != ""))
+    return first_per_key(given, ["txn_key"], [F.col("pulled_at").desc(), F.col("edit_id").desc()]).select("txn_key", "txn_cat")
+
+
 def export_by_owner(history: DataFrame, accounts: DataFrame) -> DataFrame:
     """History rows per account owner, numbered by key descending, in the sheet's layout."""
     owners = accounts.select("account", F.col("account_type").alias("owner"))

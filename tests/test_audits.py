@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from ledgerline.plans import audits as A
 from ledgerline.plans import journal as J
 from ledgerline.plans import ledger as L
+from ledgerline.plans import statements as ST
 
 
 def day(text):
@@ -100,3 +101,12 @@ def test_journal_balances(spark):
 def test_purge_takes_text_literally(spark):
     raw = spark.createDataFrame([("1", "acct%1"), ("2", "acct-1"), ("3", None)], "txn_id string, account_id string")
     assert [r.txn_id for r in L.without_accounts_like(raw, "t%").orderBy("txn_id").collect()] == ["2", "3"]
+
+
+def test_latest_edit_of_a_key_counts(spark):
+    # Made-up edits: "a" is edited in two pulls and twice in the later one, "b" is cleared later.
+    edits = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 9), "a", "food"), (2, dt.datetime(2024, 1, 2), "a", "toys"), (3, dt.datetime(2024, 1, 9), "a", "fees"),
+         (4, dt.datetime(2024, 1, 2), "b", "toys"), (5, dt.datetime(2024, 1, 9), "b", None), (6, dt.datetime(2024, 1, 9), None, "toys")],
+        "edit_id long, pulled_at timestamp, txn_key string, txn_cat string")
+    assert rows(ST.latest_edits(edits)) == [("a", "fees"), ("b", "toys")]
