@@ -172,7 +172,7 @@ def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Inputs(spark, data_dir)
     run = SyncRun(_store(spark, "ledger"), refresh_inputs(x))
     run.ingest()
-    return run.store.write("ledger", run.built_ledger())
+    return run.extend_ledger()
 
 
 def import_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +185,7 @@ def apply_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with reviewers' corrections laid over it, rewritten."""
     run = SyncRun(_store(spark, "apply"), refresh_inputs(Inputs(spark, data_dir)))
     run.ingest()
-    built = run.store.write("ledger", run.built_ledger())
-    return run.store.write("ledger", L.apply_reviews(built, run.import_reviews()))
+    return run.store.write("ledger", L.apply_reviews(run.extend_ledger(), run.import_reviews()))
 
 
 def review_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,12 +337,7 @@ def _history(spark: SparkSession, data_dir: str, mode: str, sign_credit: bool =
 
 def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily opening balances per parent, anchored on the latest snapshot; written."""
-    store = _store(spark, "history")
-    stored = store.read("balance_history", S.BALANCE_HISTORY)
-    from ledgerline.operators.merge import merge_keep_stored
-    fresh = _history(spark, data_dir, "anchored")
-    return store.write("balance_history",
-                       merge_keep_stored(stored, fresh, ["account_name_parent", "bal_date"]))
+    return _store(spark, "history").append("balance_history", _history(spark, data_dir, "anchored"))
 
 
 def balance_history_literal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,14 +27,21 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows whose key is not stored, with the stored columns.
+
+    ``incoming`` must already hold one row per key.
+    """
+    return incoming.join(stored.select(*keys), list(keys), "left_anti").select(*stored.columns)
+
+
 def merge_keep_stored(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert-only merge: incoming rows whose key is not stored are appended.
 
     Stored rows are never changed, so re-running with the same input adds
     nothing.  ``incoming`` must already hold one row per key.
     """
-    fresh = incoming.join(stored.select(*keys), list(keys), "left_anti")
-    return stored.unionByName(fresh.select(*stored.columns))
+    return stored.unionByName(unseen_rows(stored, incoming, keys))
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,10 +51,3 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     """
     kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))
-
-
-def best_per_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
-                 order: Sequence[Column | str]) -> DataFrame:
-    """Merge where the row first by ``order`` wins, wherever it came from."""
-    both = stored.unionByName(incoming.select(*stored.columns))
-    return first_per_key(both, keys, order)

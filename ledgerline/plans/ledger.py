@@ -79,12 +79,6 @@ def confirmed_labels(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("txn_cat_flag")).select("txn_id", "txn_name", "txn_cat")
 
 
-def update_labels(stored_labels: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add confirmed rows with new ids; a stored label is never replaced."""
-    return merge_keep_stored(stored_labels.select("txn_id", "txn_name", "txn_cat"),
-                             confirmed_labels(ledger), ["txn_id"])
-
-
 def apply_predictions(ledger: DataFrame, predictions: DataFrame) -> DataFrame:
     """Set predicted categories on their rows; the flag stays false."""
     p = predictions.where(F.col("txn_cat").isNotNull()).select(

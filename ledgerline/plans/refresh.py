@@ -1,7 +1,7 @@
 """Whole sync runs over a table store: the daily refresh and the statement run.
 
-Every stage reads what it needs from the store, merges its new rows with
-the stored ones and writes the table's next run.  Reading written tables
+Every stage reads what it needs from the store and adds the rows that are
+new.  Only tables whose stored rows can change are written whole.  Reading written tables
 back cuts lineage, so each stage plans from Parquet rather than from the
 raw inputs, and a lost executor only recomputes the current stage.  Stored
 rows win every merge, so running a refresh again on the same input changes
@@ -11,13 +11,14 @@ nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas as S
-from ledgerline.operators.merge import merge_keep_stored
+from ledgerline.operators.merge import first_per_key, unseen_rows, upsert
 from ledgerline.operators.ordering import with_positions
 from ledgerline.plans import balances as B
 from ledgerline.plans import categorize as C
@@ -26,8 +27,7 @@ from ledgerline.plans import ledger as L
 from ledgerline.plans import reviews as R
 from ledgerline.plans import statements as ST
 from ledgerline.sources.store import TableStore
-
-RAW_STORED = S.RAW_TRANSACTIONS.fieldNames() + ["note", "entered_at"]
+from ledgerline.sources.tables import read_folder_lines, read_table_dir
 
 STORED_SCHEMAS = {
     "raw_transactions": S.StructType(S.RAW_TRANSACTIONS.fields + [
@@ -66,6 +66,11 @@ def seed_labels(budget: DataFrame) -> DataFrame:
                            F.col("txn_desc").alias("txn_name"), "txn_cat")
 
 
+def add_unseen(store: TableStore, name: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the rows whose key a stored table lacks; returns the whole table."""
+    return store.append(name, unseen_rows(store.read(name, STORED_SCHEMAS[name]), incoming, keys))
+
+
 class SyncRun:
     """The stages of one refresh against a store of tables."""
 
@@ -81,66 +86,68 @@ class SyncRun:
     def _read(self, name: str) -> DataFrame:
         return self.store.read(name, STORED_SCHEMAS.get(name))
 
+    def _add_unseen(self, name: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
+        """Add the rows whose key the table lacks; returns the whole table."""
+        return add_unseen(self.store, name, incoming, keys)
+
     # -- ingestion --------------------------------------------------------------
     def ingest_feed_transactions(self) -> DataFrame:
-        stored = self._read("raw_transactions")
         incoming = FD.feed_transactions(self.x.records, self.x.fetches).withColumns(
             {"note": F.lit(None).cast("string"), "entered_at": F.lit(None).cast("string")})
-        return self.store.write("raw_transactions",
-                                merge_keep_stored(stored, incoming, ["txn_id"]).select(*RAW_STORED))
+        return self._add_unseen("raw_transactions", incoming, ["txn_id"])
 
     def ingest_feed_accounts(self) -> DataFrame:
-        stored = self._read("accounts")
-        return self.store.write("accounts", merge_keep_stored(
-            stored, FD.feed_accounts(self.x.snapshots, self.x.fetches), ["account_id"]))
+        return self._add_unseen("accounts", FD.feed_accounts(self.x.snapshots, self.x.fetches), ["account_id"])
 
     def ingest_feed_balances(self) -> DataFrame:
-        stored = self._read("raw_balances")
-        return self.store.write("raw_balances", merge_keep_stored(
-            stored, FD.feed_balances(self.x.snapshots, self.x.fetches), ["account_id", "bal_date"]))
+        return self._add_unseen("raw_balances", FD.feed_balances(self.x.snapshots, self.x.fetches), ["account_id", "bal_date"])
 
-    def _manual_rows(self, known: DataFrame, columns) -> DataFrame:
-        manual = FD.manual_transactions(self.x.entries, known.select("txn_id"))
-        return manual.select(*[
-            F.col(c) if c in manual.columns else F.lit(None).cast(t).alias(c) for c, t in columns])
+    def add_accounts(self, accounts: DataFrame) -> DataFrame:
+        """Add hand-kept accounts that are not stored yet, so that their transactions can enter the ledger.
 
-    def _quarantine(self) -> None:
-        rejects = FD.manual_entry_rejects(self.x.entries)
-        stored_rejects = self.store.read("manual_quarantine", rejects.schema)
-        self.store.write("manual_quarantine", merge_keep_stored(stored_rejects, rejects, ["entry_id"]))
+        ``accounts`` has any of the columns of the accounts table; rows
+        without an id are left out, and of repeated ids the first by name stays.
+        """
+        known = [c for c in S.ACCOUNTS.fieldNames() if c in accounts.columns]
+        rows = first_per_key(accounts.where("account_id != ''").select(*known), ["account_id"], known)
+        return self._add_unseen("accounts", rows.select(*[F.col(c) if c in known else F.lit(None).cast("string").alias(c)
+                                                          for c in S.ACCOUNTS.fieldNames()]), ["account_id"])
 
     def ingest_manual_transactions(self) -> DataFrame:
         """Append readable, unseen hand-typed entries; quarantine unreadable ones."""
-        stored = self._read("raw_transactions")
-        self._quarantine()
-        columns = [(f.name, f.dataType) for f in stored.schema.fields]
-        return self.store.write("raw_transactions", merge_keep_stored(
-            stored, self._manual_rows(stored, columns), ["txn_id"]))
+        rejects = FD.manual_entry_rejects(self.x.entries)
+        stored = self.store.read("manual_quarantine", rejects.schema)
+        self.store.append("manual_quarantine", unseen_rows(stored, rejects, ["entry_id"]))
+        raw = self._read("raw_transactions")
+        manual = FD.manual_transactions(self.x.entries, raw.select("txn_id"))
+        return self._add_unseen("raw_transactions", manual.select(*[
+            F.col(f.name) if f.name in manual.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in raw.schema.fields]), ["txn_id"])
 
     def ingest(self) -> None:
-        """Feed transactions, then hand-typed ones, in one write of the raw table."""
-        stored = self._read("raw_transactions")
-        feed = FD.feed_transactions(self.x.records, self.x.fetches).withColumns(
-            {"note": F.lit(None).cast("string"), "entered_at": F.lit(None).cast("string")})
-        with_feed = merge_keep_stored(stored, feed, ["txn_id"]).select(*RAW_STORED).checkpoint()
-        columns = [(f.name, f.dataType) for f in with_feed.schema.fields]
-        self._quarantine()
-        self.store.write("raw_transactions", merge_keep_stored(
-            with_feed, self._manual_rows(with_feed, columns), ["txn_id"]))
+        """Feed transactions, then hand-typed ones, accounts and balances."""
+        self.ingest_feed_transactions()
+        self.ingest_manual_transactions()
         self.ingest_feed_accounts()
         self.ingest_feed_balances()
 
     # -- ledger -----------------------------------------------------------------
-    def built_ledger(self) -> DataFrame:
-        """The stored ledger with unseen raw rows of known accounts appended.
+    def _ledger_sources(self) -> tuple[DataFrame, DataFrame]:
+        """Raw transactions and accounts; raw rows of unknown accounts are written to ``held_back``.
 
-        Raw rows of unknown accounts are written to ``held_back``; they enter
-        on a later run once their account is known.
+        They enter the ledger on a later run once their account is known.
         """
-        raw = self._read("raw_transactions")
-        accounts = self._read("accounts")
+        raw, accounts = self._read("raw_transactions"), self._read("accounts")
         self.store.write("held_back", L.orphan_transactions(raw, accounts))
-        return L.build_ledger(self._read("ledger"), raw, accounts)
+        return raw, accounts
+
+    def built_ledger(self) -> DataFrame:
+        """The stored ledger with unseen raw rows of known accounts, not written yet."""
+        return L.build_ledger(self._read("ledger"), *self._ledger_sources())
+
+    def extend_ledger(self) -> DataFrame:
+        """Add unseen raw rows of known accounts to the stored ledger."""
+        return self._add_unseen("ledger", L.new_ledger_rows(*self._ledger_sources()), ["txn_id"])
 
     def import_reviews(self) -> DataFrame:
         return self.store.write("reviews", R.import_reviews(self._read("reviews"), self.x.cells))
@@ -163,7 +170,7 @@ class SyncRun:
         return self.store.write("seed_labels", seed_labels(self.x.budget))
 
     def update_labels(self, ledger: DataFrame) -> DataFrame:
-        return self.store.write("labels", L.update_labels(self._read("labels"), ledger))
+        return self._add_unseen("labels", L.confirmed_labels(ledger), ["txn_id"])
 
     def predicted_ledger(self, ledger: DataFrame) -> DataFrame:
         labels = C.label_order(self.seed_labels(), self._read("labels"))
@@ -174,13 +181,10 @@ class SyncRun:
         ledger = self._read("ledger")
         snaps = B.parent_balances(self._read("raw_balances"), self._read("accounts"))
         fresh = B.balance_history(ledger, snaps, self.start, self.as_of)
-        stored = self._read("balance_history")
         keys = ["account_name_parent", "bal_date"]
-        if self.restate:
-            merged = fresh.unionByName(stored.join(fresh.select(*keys), keys, "left_anti"))
-        else:
-            merged = merge_keep_stored(stored, fresh, keys)
-        return self.store.write("balance_history", merged)
+        if not self.restate:
+            return self._add_unseen("balance_history", fresh, keys)
+        return self.store.write("balance_history", upsert(self._read("balance_history"), fresh, keys))
 
     def export_reviews(self) -> DataFrame:
         """One output per review tab, rows in position order."""
@@ -210,10 +214,21 @@ def refresh_inputs(inputs) -> RefreshInputs:
                          inputs.account_ref)
 
 
-def month_view(x: RefreshInputs, month_end: _dt.date) -> RefreshInputs:
-    """The inputs as they stood at the end of ``month_end`` (UTC)."""
-    limit = _dt.datetime.combine(month_end + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
+def day_after(day: _dt.date) -> _dt.datetime:
+    """The end of a day (UTC)."""
+    return _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
+
+
+def month_view(x: RefreshInputs, month_end: _dt.date, previous: _dt.date | None = None) -> RefreshInputs:
+    """The inputs as they stood at the end of ``month_end`` (UTC).
+
+    Fetches up to the end of ``previous`` are left out: what they delivered is
+    stored, and stored rows win.
+    """
+    limit = day_after(month_end)
     fetches = x.fetches.where(F.col("fetched_at") < F.lit(limit))
+    if previous:
+        fetches = fetches.where(F.col("fetched_at") >= F.lit(day_after(previous)))
     ids = fetches.select("fetch_id")
     entry_day = F.try_to_date(F.col("txn_date"), "yyyy-MM-dd")
     return RefreshInputs(
@@ -242,9 +257,10 @@ def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
 def monthly_replay(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date,
                    **kwargs) -> DataFrame:
     """Run the whole refresh once per month end, carrying the stored tables forward."""
-    ledger = None
+    ledger, previous = None, None
     for end in month_ends(first, last):
-        ledger = SyncRun(store, month_view(x, end), **kwargs).run()
+        ledger = SyncRun(store, month_view(x, end, previous), **kwargs).run()
+        previous = end
     return ledger
 
 
@@ -267,9 +283,26 @@ class StatementRun:
         self.start = start
 
     def merge_statements(self) -> DataFrame:
-        normalized = ST.normalize_statements(self.x.lines, self.x.accounts)
-        stored = self.store.read("statement_history", S.STATEMENT_HISTORY)
-        return self.store.write("statement_history", ST.merge_statements(stored, normalized))
+        return self._add_statements(ST.normalize_statements(self.x.lines, self.x.accounts))
+
+    def _add_statements(self, normalized: DataFrame) -> DataFrame:
+        return add_unseen(self.store, "statement_history", ST.first_statements(normalized), ["txn_key"])
+
+    def import_statement_folders(self, path: str) -> DataFrame:
+        """Add the statement files in the account folders below ``path`` to the history.
+
+        Processed files hold only the columns that their account's layout has.
+        They are read together to be added.
+        """
+        lines = read_folder_lines(self.store.spark, path).checkpoint()
+        processed = f"{self.store.root}/processed/{uuid.uuid4().hex[:12]}"
+        for layout, extras in ST.LAYOUT_EXTRAS.items():
+            accounts = self.x.accounts.where(F.col("layout") == layout)
+            rows = ST.normalize_statements(lines.join(accounts.select("account"), "account", "left_semi"), accounts)
+            absent = [c for c in ("addl_desc", "addl_cat", "addl_post_date") if c not in extras]
+            (rows.drop(*absent).withColumn("folder", F.col("account")).hint("rebalance", "folder")
+             .write.partitionBy("folder").parquet(f"{processed}/{layout}"))
+        return self._add_statements(read_table_dir(self.store.spark, processed, S.PROCESSED_STATEMENTS))
 
     def _write_ordered(self, name: str, df: DataFrame, group: list[str]) -> DataFrame:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -287,8 +320,7 @@ class StatementRun:
 
     def daily_balances(self) -> DataFrame:
         readings = ST.signed_readings(self.x.balance_files, self.x.accounts)
-        stored = self.store.read("balance_readings", S.BALANCE_READINGS)
-        observed = self.store.write("balance_readings", ST.merge_readings(stored, readings))
+        observed = add_unseen(self.store, "balance_readings", readings, ["account", "bal_date"])
         return self.store.write("daily_balances", ST.daily_balances(observed, self.x.accounts, self.start))
 
     def balance_report(self) -> DataFrame:

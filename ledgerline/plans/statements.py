@@ -1,8 +1,8 @@
 """Downloaded bank statements, legacy balance files and their reports.
 
 Statement lines arrive as raw CSV text per file; line 0 is the header.  Each
-account has one of five layouts, which fixes the field positions, the
-description column and the sign of the amount.  A statement key
+account has one of five layouts, which fixes the columns, the one that holds
+the description and the sign of the amount.  A statement key
 ``<yyyy-MM-dd><amount with two decimals><description><account>_<n>`` makes
 overlapping downloads collapse while identical same-day purchases in one
 file stay apart (``n`` numbers equal lines within a file).
@@ -21,78 +21,93 @@ from ledgerline.operators.merge import first_per_key, merge_keep_stored
 from ledgerline.operators.ordering import with_positions
 from ledgerline.schemas import MONEY
 
-# Field positions (0-based) of each statement layout, as in the header lines:
-#   debit_credit    Date,Description,Debit,Credit
-#   original_desc   Date,Description,Original Description,Category,Amount
-#   extended        Date,Description,Extended Details,Category,Amount
-#   extended_nocat  Date,Description,Extended Details,Amount
-#   post_date       Transaction Date,Post Date,Description,Category,Amount
+# The columns of each statement layout, in the order of its usual header line.
 LAYOUTS = {
-    "debit_credit": {"date": 0, "desc": 1, "debit": 2, "credit": 3},
-    "original_desc": {"date": 0, "desc": 2, "addl_desc": 1, "addl_cat": 3, "amount": 4, "negate": True},
-    "extended": {"date": 0, "desc": 1, "addl_desc": 2, "addl_cat": 3, "amount": 4},
-    "extended_nocat": {"date": 0, "desc": 1, "addl_desc": 2, "amount": 3},
-    "post_date": {"date": 0, "desc": 2, "addl_post_date": 1, "addl_cat": 3, "amount": 4, "negate": True},
+    "debit_credit": ["Date", "Description", "Debit", "Credit"],
+    "original_desc": ["Date", "Description", "Original Description", "Category", "Amount"],
+    "extended": ["Date", "Description", "Extended Details", "Category", "Amount"],
+    "extended_nocat": ["Date", "Description", "Extended Details", "Amount"],
+    "post_date": ["Transaction Date", "Post Date", "Description", "Category", "Amount"],
 }
-MAX_FIELDS = 5
+# Layouts whose files show money out as negative.
+NEGATIVE_OUT = ["original_desc", "post_date"]
+# The history columns that only some layouts have.
+LAYOUT_EXTRAS = {
+    "debit_credit": [],
+    "original_desc": ["addl_desc", "addl_cat"],
+    "extended": ["addl_desc", "addl_cat"],
+    "extended_nocat": ["addl_desc"],
+    "post_date": ["addl_cat", "addl_post_date"],
+}
+# Columns read from a line, more than any layout has: files may hold others too.
+MAX_FIELDS = 16
 STATEMENT_DATE = "MM/dd/yyyy"
 
 HISTORY_COLUMNS = ["txn_key", "account", "txn_date", "txn_desc", "txn_amount", "txn_cat",
                    "txn_cond_fmt", "new_flag", "addl_desc", "addl_cat", "addl_post_date"]
 
 
-def _field(i: int):
-    return F.col("__f").getField(f"c{i}")
+def _fields(line):
+    """The fields of a CSV line as an array; those that the line lacks are null."""
+    names = [f"c{i}" for i in range(MAX_FIELDS)]
+    parsed = F.from_csv(line, ", ".join(f"{n} STRING" for n in names), {"mode": "PERMISSIVE", "escape": '"'})
+    return F.array(*[parsed[n] for n in names])
+
+
+def _named(name: str):
+    """The field under a column name of the file; null if the file has no such column."""
+    return F.get("__fields", F.coalesce(F.array_position("__names", F.lit(name)), F.lit(0)).cast("int") - 1)
 
 
-def _by_layout(key: str, make):
-    """CASE over layouts of the expression ``make(position)`` for ``key``."""
-    expr = None
-    for name, spec in LAYOUTS.items():
-        if key not in spec:
-            continue
-        branch_cond = F.col("layout") == name
-        value = make(spec[key])
-        expr = F.when(branch_cond, value) if expr is None else expr.when(branch_cond, value)
-    return expr if expr is not None else F.lit(None)
+def _amount(name: str):
+    """Money under a column name: 0 if missing, null if it can't be read; thousands may be set off by commas."""
+    text = F.regexp_replace(_named(name), ",", "")
+    return F.when(F.trim(F.coalesce(text, F.lit(""))) == "", F.lit(0).cast(MONEY)).otherwise(text.try_cast(MONEY))
 
 
-def _amount_text(i: int):
-    return F.coalesce(_field(i).try_cast(MONEY), F.lit(0).cast(MONEY))
+def _headers(lines: DataFrame) -> DataFrame:
+    """The column names of every file, from its line 0."""
+    return (lines.where(F.col("line_no") == 0).groupBy("account", "file_name")
+            .agg(F.min("line").alias("__header"))
+            .withColumn("__header", F.transform(_fields(F.regexp_replace("__header", r"^\uFEFF|[ \r]+$", "")), F.trim)))
 
 
 def parsed_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Data lines split into fields with their layout (header lines excluded).
+    """Data lines with their layout and fields (header lines excluded).
 
-    Adds ``clean`` (the line without trailing blanks and carriage return),
-    the parsed fields and ``txn_date`` (null when the first field is not a
-    ``MM/dd/yyyy`` date).
+    Fields are found by the names in the file's header, in any order.  A file
+    without a header, or with one that lacks the layout's date column, is read
+    in the layout's usual order.  Adds ``clean`` (the line without trailing
+    blanks and carriage return), ``txn_date`` (null when the date field is not
+    a ``MM/dd/yyyy`` date) and ``txn_amount`` (null when it can't be read).
     """
     layouts = accounts.select("account", "layout")
-    body = lines.where(F.col("line_no") > 0).join(layouts, "account", "left")
-    clean = F.regexp_replace(F.col("line"), r"[ \r]+$", "")
-    schema = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-    return (body.withColumn("clean", clean)
-            .withColumn("__f", F.from_csv(F.col("clean"), schema, {"mode": "PERMISSIVE", "escape": '"'}))
-            .withColumn("txn_date", strict_date(_field(0), STATEMENT_DATE)))
+    body = (lines.where(F.col("line_no") > 0).join(layouts, "account", "left")
+            .join(_headers(lines), ["account", "file_name"], "left"))
+    usual = F.create_map(*[x for name, columns in LAYOUTS.items()
+                           for x in (F.lit(name), F.array(*map(F.lit, columns)))])[F.col("layout")]
+    date_name = F.when(F.col("layout") == "post_date", "Transaction Date").otherwise("Date")
+    rows = (body.withColumn("clean", F.regexp_replace("line", r"[ \r]+$", ""))
+            .withColumn("__fields", _fields(F.col("clean")))
+            .withColumn("__names", F.when(F.array_contains("__header", date_name), F.col("__header")).otherwise(usual)))
+    amount = (F.when(F.col("layout") == "debit_credit", _amount("Debit") + _amount("Credit"))
+              .when(F.col("layout").isin(*NEGATIVE_OUT), -_amount("Amount")).otherwise(_amount("Amount")))
+    day = F.when(F.col("layout") == "post_date", _named("Transaction Date")).otherwise(_named("Date"))
+    return rows.withColumns({"txn_date": strict_date(day, STATEMENT_DATE), "txn_amount": amount.cast(MONEY)})
 
 
 def normalize_statements(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One normalised row per statement data line, with its statement key."""
-    p = parsed_lines(lines, accounts).where(F.col("layout").isNotNull() & F.col("txn_date").isNotNull())
-    amount = (F.when(F.col("layout") == "debit_credit",
-                     _amount_text(LAYOUTS["debit_credit"]["debit"])
-                     + _amount_text(LAYOUTS["debit_credit"]["credit"]))
-              .when(F.col("layout").isin("original_desc", "post_date"),
-                    -_by_layout("amount", _amount_text))
-              .otherwise(_by_layout("amount", _amount_text)))
+    """One normalised row per readable statement data line, with its statement key."""
+    p = parsed_lines(lines, accounts).where("layout is not null and txn_date is not null and txn_amount is not null")
+    layout = F.col("layout")
     rows = p.select(
         "account", "file_name", "line_no", "txn_date",
-        _by_layout("desc", _field).alias("txn_desc"),
-        amount.cast(MONEY).alias("txn_amount"),
-        _by_layout("addl_desc", _field).alias("addl_desc"),
-        _by_layout("addl_cat", _field).alias("addl_cat"),
-        _by_layout("addl_post_date", _field).alias("addl_post_date"))
+        F.when(layout == "original_desc", _named("Original Description")).otherwise(_named("Description")).alias("txn_desc"),
+        "txn_amount",
+        F.when(layout == "original_desc", _named("Description"))
+        .when(layout.isin("extended", "extended_nocat"), _named("Extended Details")).alias("addl_desc"),
+        F.when(layout.isin("original_desc", "extended", "post_date"), _named("Category")).alias("addl_cat"),
+        F.when(layout == "post_date", _named("Post Date")).alias("addl_post_date"))
     same_line = Window.partitionBy("account", "file_name", "txn_date", "txn_amount", "txn_desc") \
         .orderBy("line_no")
     rows = rows.withColumn("n", F.row_number().over(same_line))
@@ -110,21 +125,23 @@ def statement_line_rejects(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     p = parsed_lines(lines, accounts)
     reason = (F.when(F.col("layout").isNull(), F.lit("no_layout"))
               .when(F.col("clean") == "", F.lit("blank"))
-              .when(F.col("txn_date").isNull(), F.lit("no_date")))
+              .when(F.col("txn_date").isNull(), F.lit("no_date"))
+              .when(F.col("txn_amount").isNull(), F.lit("no_amount")))
     return (p.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("line_id", "account", "file_name", "line_no", "reason"))
 
 
+def first_statements(normalized: DataFrame) -> DataFrame:
+    """One history row per key: files in ascending name order, lines in order, the first wins."""
+    return first_per_key(normalized, ["txn_key"], [F.col("file_name"), F.col("line_no")]).select(*HISTORY_COLUMNS)
+
+
 def merge_statements(stored: DataFrame, normalized: DataFrame) -> DataFrame:
-    """Fold normalised files into the history: the first row of each key wins.
+    """Fold normalised files into the history.
 
-    Files of an account are taken in ascending name order and lines in
-    order, and stored rows always win, so a re-run or an overlapping
-    download adds nothing.
+    Stored rows always win, so a re-run or an overlapping download adds nothing.
     """
-    incoming = first_per_key(normalized, ["txn_key"], [F.col("file_name"), F.col("line_no")])
-    return merge_keep_stored(stored.select(*HISTORY_COLUMNS), incoming.select(*HISTORY_COLUMNS),
-                             ["txn_key"])
+    return merge_keep_stored(stored.select(*HISTORY_COLUMNS), first_statements(normalized), ["txn_key"])
 
 
 def mark_reviewed(history: DataFrame, edits: DataFrame) -> DataFrame:
@@ -204,12 +221,6 @@ def balance_reading_rejects(files: DataFrame, accounts: DataFrame) -> DataFrame:
             .select("row_id", "account", "date", "reason"))
 
 
-def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Store observed readings; a stored reading of an account and day is kept."""
-    return merge_keep_stored(stored.select("account", "bal_date", "balance"), incoming,
-                             ["account", "bal_date"])
-
-
 def daily_balances(readings: DataFrame, accounts: DataFrame, start: _dt.date) -> DataFrame:
     """Every statement account's balance on each day from ``start`` to the last reading.
 
@@ -231,6 +242,20 @@ def daily_balances(readings: DataFrame, accounts: DataFrame, start: _dt.date) ->
     return days.select("account", "bal_date", filled.cast(MONEY).alias("balance"))
 
 
+def balance_readings(lines: DataFrame) -> DataFrame:
+    """The data rows of balance files, from lines under a header with ``date`` and ``balance``.
+
+    ``position`` numbers a file's rows from 1.  Texts of dates stay as they
+    are; empty ones, and balances that are no number, are null.
+    """
+    rows = lines.withColumn("line", F.regexp_replace("line", r"\r$", ""))
+    rows = (rows.where("line_no > 0 and line != ''").join(_headers(rows), ["account", "file_name"])
+            .withColumns({"__names": F.col("__header"), "__fields": _fields(F.col("line"))}))
+    place = Window.partitionBy("account", "file_name").orderBy("line_no")
+    return rows.select("account", F.row_number().over(place).alias("position"), F.nullif(_named("date"), F.lit("")).alias("date"),
+                       _named("balance").try_cast(MONEY).alias("balance"))
+
+
 def balance_report(daily: DataFrame, accounts: DataFrame) -> DataFrame:
     """Balance detail: account, day, balance and balance type."""
     types = accounts.select("account", "balance_type")

@@ -152,6 +152,9 @@ STATEMENT_HISTORY = _schema(
     ("addl_cat", StringType()), ("addl_post_date", StringType()),
 )
 
+# Normalised rows of statement files, with their place in the file.
+PROCESSED_STATEMENTS = StructType([StructField("file_name", StringType()), StructField("line_no", IntegerType()), *STATEMENT_HISTORY.fields])
+
 BALANCE_READINGS = _schema(
     ("account", StringType()), ("bal_date", DateType()), ("balance", MONEY),
 )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.schemas import INPUT_SCHEMAS
 
@@ -32,14 +34,30 @@ class Inputs:
         return read_input(self.spark, self.data_dir, name)
 
 
-def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
-    """Stack the Parquet files of a folder whose files may differ in columns.
+def read_table_dir(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Stack the Parquet files below a folder whose files may differ in columns.
 
-    Columns are aligned by name (missing ones are null) and only
-    ``*.parquet`` files are read, so stray system files are skipped.
+    Columns are aligned by name and missing ones are null.  They are those of
+    ``schema`` or, without one, all that any file has.  Only ``*.parquet``
+    files are read, so stray system files are skipped.
     """
-    return (spark.read.option("mergeSchema", "true").option("pathGlobFilter", "*.parquet")
-            .parquet(path))
+    reader = spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+    reader = reader.option("mergeSchema", "true") if schema is None else reader.schema(schema)
+    return reader.parquet(path)
+
+
+def read_folder_lines(spark: SparkSession, path: str, files: str = "*.csv") -> DataFrame:
+    """Lines of the text files in the account folders below ``path``.
+
+    Returns ``account`` (the folder's name), ``file_name``, ``line_no`` from 0
+    and ``line``.  ``files`` is a pattern of file names; other files are
+    ignored.  A file is read by one task, so that its lines keep their numbers.
+    """
+    texts = spark.read.text(path, wholetext=True, pathGlobFilter=files, recursiveFileLookup=True)
+    # Paths are encoded as in a URL, where a plus sign stands for itself.
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    name = lambda back: F.url_decode(F.replace(F.element_at(parts, -back), F.lit("+"), F.lit("%2B")))
+    return (texts.select(name(2).alias("account"), name(1).alias("file_name"), F.posexplode(F.split("value", "\n")).alias("line_no", "line")))
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -50,9 +68,7 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = No
     text, extra ones pass through when ``columns`` is None) and typed later
     with the ``try_*`` parsers.
     """
-    from pyspark.sql import functions as F
-
-    df = (spark.read.option("header", "true").option("inferSchema", "false")
+    df = (spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
           .option("pathGlobFilter", "*.csv").csv(path))
     if columns is None:
         return df
@@ -66,8 +82,6 @@ def manual_entries_from_csv(spark: SparkSession, path: str) -> DataFrame:
     ``entry_id`` numbers the rows in file order (the files are read in name
     order, rows in file order), so the lowest entry of an id is its first.
     """
-    from pyspark.sql import functions as F
-
     from ledgerline.operators.ordering import with_positions
     from ledgerline.schemas import MANUAL_ENTRIES
 

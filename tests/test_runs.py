@@ -130,5 +130,25 @@ def test_ingest_twice_changes_nothing(spark, data_root, scratch):
     run = SyncRun(store, refresh_inputs(x))
     run.ingest()
     before = store.read("raw_transactions").collect()
+    first = store.writes("raw_transactions")
     run.ingest()
     assert_same_rows(store.read("raw_transactions").collect(), before, "raw")
+    # the second run writes new rows only, and there are none
+    for write in store.writes("raw_transactions")[len(first):]:
+        assert spark.read.parquet(store.path("raw_transactions", *write)).count() == 0
+
+
+def test_hand_kept_accounts_release_transactions(spark, data_root, scratch):
+    """The account names are made up for the test."""
+    x = Inputs(spark, os.path.join(data_root, "sf0.01"))
+    run = SyncRun(TableStore(spark, scratch), refresh_inputs(x))
+    run.ingest()
+    before = run.extend_ledger().collect()
+    held = [r for r in run.store.read("held_back").collect() if r.account_id]
+    assert held
+    kept = spark.createDataFrame([(r.account_id, "By hand") for r in held] + [(before[0].account_id, "By hand"), (None, "x")], "account_id string, account_name string")
+    for _ in range(2):
+        run.add_accounts(kept)
+        after = run.extend_ledger().collect()
+        assert_same_rows([r for r in after if r.account_name != "By hand"], before)
+        assert sorted(r.txn_id for r in after if r.account_name == "By hand") == sorted(r.txn_id for r in held)
