@@ -32,6 +32,7 @@ from ledgerline.plans.refresh import (
 from ledgerline.session import scratch_folder
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import Inputs
+from ledgerline.streaming.feed_sync import FeedStreamSync
 
 # Balance-history window of the reports.
 HISTORY_START = _dt.date(2024, 1, 1)
@@ -547,11 +548,9 @@ def legacy_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed records and payloads into the raw tables; returns raw transactions."""
-    from ledgerline.session import scratch_folder as _scratch
-    from ledgerline.streaming.feed_sync import FeedStreamSync
     x = Inputs(spark, data_dir)
-    root = _scratch(spark, "stream")
-    sync = FeedStreamSync(spark, TableStore(spark, f"{root}/tables"), x.fetch_log, f"{root}/progress")
+    root = scratch_folder(spark, "stream")
+    sync = FeedStreamSync(spark, TableStore(spark, f"{root}/tables"), lambda: x.fetch_log, f"{root}/progress")
     tables = sync.run_until_caught_up(data_dir, records_glob="txn_records.parquet",
                                       snapshots_glob="account_snapshots.parquet")
     return tables["raw_transactions"]

@@ -1,7 +1,9 @@
 """Continuous feed sync with Structured Streaming.
 
-Landed transaction records and account payloads are read as file streams;
-``fetch_log`` is a static lookup.  A delivery can arrive late, after a
+Landed transaction records and account payloads are read as file streams and
+meet the log of fetches, which is read anew for every micro-batch.  A delivery
+whose fetch is not logged yet waits in a log of its own, and each compaction
+looks for its fetch again.  A delivery can arrive late, after a
 delivery of a later fetch, so a stored row is not final: the winner of an
 id is the best by delivery order (earliest fetch, then the latest record of
 that fetch) over everything landed so far.  Watermark de-duplication would
@@ -20,6 +22,9 @@ is the state plus the new batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,13 +40,49 @@ RECORDS_GLOB = "txn_records*.parquet"
 SNAPSHOTS_GLOB = "account_snapshots*.parquet"
 
 
+def _with_order(schema: S.StructType, last: str) -> S.StructType:
+    """A table's schema with the columns that order deliveries."""
+    return S.StructType(schema.fields + [S.StructField("fetched_at", S.TimestampType()), S.StructField("fetch_id", S.LongType()),
+                                         S.StructField(last, S.LongType())])
+
+
+@dataclass(frozen=True)
+class FedTable:
+    """A raw table: what it is made of, how, and which delivery of a key wins."""
+
+    source: str
+    rows: Callable[[DataFrame, DataFrame], DataFrame]
+    keys: list[str]
+    order: Callable[[], list]
+    columns: list[str]
+    schema: S.StructType
+
+
+def _transactions(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    return FD.record_to_raw(FD.posted_records(records).join(fetches.select("fetch_id", "fetched_at"), "fetch_id"))
+
+
+TABLES = {
+    "raw_transactions": FedTable("records", _transactions, ["txn_id"], FD.record_order, FD.RAW_COLUMNS,
+                                 _with_order(S.RAW_TRANSACTIONS, "rec_id")),
+    "accounts": FedTable("snapshots", lambda s, f: FD.snapshot_to_account(FD.snapshots_with_fetch(s, f)), ["account_id"],
+                         FD.snapshot_order, FD.ACCOUNT_COLUMNS, _with_order(S.ACCOUNTS, "snap_id")),
+    "raw_balances": FedTable("snapshots", lambda s, f: FD.snapshot_to_balance(FD.snapshots_with_fetch(s, f)), ["account_id", "bal_date"],
+                             FD.snapshot_order, FD.BALANCE_COLUMNS, _with_order(S.RAW_BALANCES, "snap_id")),
+}
+SOURCES = {"records": S.TXN_RECORD, "snapshots": S.ACCOUNT_SNAPSHOT}
+
+
 class FeedStreamSync:
-    """Folds landed feed files into the raw transaction, account and balance tables."""
+    """Folds landed feed files into the raw transaction, account and balance tables.
+
+    ``read_fetches`` returns the log of fetches as it is now.
+    """
 
-    def __init__(self, spark: SparkSession, store: TableStore, fetches: DataFrame, checkpoint: str):
+    def __init__(self, spark: SparkSession, store: TableStore, read_fetches: Callable[[], DataFrame], checkpoint: str):
         self.spark = spark
         self.store = store
-        self.fetches = fetches
+        self.read_fetches = read_fetches
         self.checkpoint = checkpoint.rstrip("/")
 
     def _log_path(self, table: str, batch_id: int | None = None) -> str:
@@ -49,19 +90,16 @@ class FeedStreamSync:
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
     # -- per-batch work ---------------------------------------------------------
-    def _fold_records(self, batch: DataFrame, batch_id: int) -> None:
-        fetches = self.fetches.select("fetch_id", "fetched_at")
-        rows = FD.record_to_raw(FD.posted_records(batch).join(fetches, "fetch_id"))
-        best = first_per_key(rows, ["txn_id"], FD.record_order())
-        best.write.mode("overwrite").parquet(self._log_path("raw_transactions", batch_id))
-
-    def _fold_snapshots(self, batch: DataFrame, batch_id: int) -> None:
-        joined = FD.snapshots_with_fetch(batch, self.fetches)
-        accounts = first_per_key(FD.snapshot_to_account(joined), ["account_id"], FD.snapshot_order())
-        accounts.write.mode("overwrite").parquet(self._log_path("accounts", batch_id))
-        balances = first_per_key(FD.snapshot_to_balance(joined), ["account_id", "bal_date"],
-                                 FD.snapshot_order())
-        balances.write.mode("overwrite").parquet(self._log_path("raw_balances", batch_id))
+    def _fold(self, source: str) -> Callable[[DataFrame, int], None]:
+        def fold(batch: DataFrame, batch_id: int) -> None:
+            fetches = self.read_fetches()
+            for name, table in TABLES.items():
+                if table.source == source:
+                    best = first_per_key(table.rows(batch, fetches), table.keys, table.order())
+                    best.write.mode("overwrite").parquet(self._log_path(name, batch_id))
+            waiting = batch.join(fetches.select("fetch_id"), "fetch_id", "left_anti").select(*batch.columns)
+            waiting.write.mode("overwrite").parquet(self._log_path(f"waiting_{source}", batch_id))
+        return fold
 
     # -- streams ----------------------------------------------------------------
     def start(self, landing: str, records_glob: str = RECORDS_GLOB,
@@ -73,15 +111,15 @@ class FeedStreamSync:
         are told apart by name patterns.  A name may be a file or a folder of
         part files; new ones are picked up as they land.
         """
+        # Spark takes a path without wildcards for a folder; braces make a pattern of any name.
         opts = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
         records = (self.spark.readStream.schema(S.TXN_RECORD).options(**opts)
-                   .parquet(f"{landing.rstrip('/')}/{records_glob}"))
+                   .parquet(f"{landing.rstrip('/')}/{{{records_glob}}}"))
         snaps = (self.spark.readStream.schema(S.ACCOUNT_SNAPSHOT).options(**opts)
-                 .parquet(f"{landing.rstrip('/')}/{snapshots_glob}"))
+                 .parquet(f"{landing.rstrip('/')}/{{{snapshots_glob}}}"))
         out = []
-        for name, stream, fold in (("records", records, self._fold_records),
-                                   ("snapshots", snaps, self._fold_snapshots)):
-            writer = (stream.writeStream.foreachBatch(fold)
+        for name, stream in (("records", records), ("snapshots", snaps)):
+            writer = (stream.writeStream.foreachBatch(self._fold(name))
                       .option("checkpointLocation", f"{self.checkpoint}/{name}"))
             writer = writer.trigger(availableNow=True) if available_now else \
                 writer.trigger(processingTime="1 minute")
@@ -90,18 +128,18 @@ class FeedStreamSync:
 
     def record_rejects(self) -> DataFrame:
         """Write failed fetches (they deliver nothing) to the reject table."""
-        failed = self.fetches.where(F.col("status") == "error").select(
+        failed = self.read_fetches().where(F.col("status") == "error").select(
             "fetch_id", "parent_name", "fetched_at", "error_code")
         return self.store.write("fetch_rejects", failed)
 
-    def _log(self, table: str, schema, after: int) -> DataFrame | None:
+    def _log(self, table: str, schema: S.StructType, after: int = -1) -> DataFrame:
         """Change-log rows of batches after ``after`` (partition pruning on ``batch_id``)."""
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self._log_path(table))
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
         with_batch = S.StructType(schema.fields + [S.StructField("batch_id", S.LongType())])
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], with_batch)
         log = (self.spark.read.schema(with_batch).option("basePath", self._log_path(table))
                .parquet(self._log_path(table)))
         return log.where(F.col("batch_id") > F.lit(after))
@@ -112,47 +150,27 @@ class FeedStreamSync:
         Each table keeps a state table with the delivery-order columns; the
         new batches are merged into it by the same best-per-key rule and the
         public table is written from it, so a compaction costs the state plus
-        the new batches, not the whole history of the log.
+        the new batches, not the whole history of the log.  Deliveries that
+        came before the log row of their fetch are merged once it is there;
+        merging them again changes nothing.
         """
         out = {}
-        spec = {
-            "raw_transactions": (["txn_id"], FD.record_order(), FD.RAW_COLUMNS,
-                                 S.StructType(S.RAW_TRANSACTIONS.fields + [
-                                     S.StructField("fetched_at", S.TimestampType()),
-                                     S.StructField("fetch_id", S.LongType()),
-                                     S.StructField("rec_id", S.LongType())])),
-            "accounts": (["account_id"], FD.snapshot_order(), FD.ACCOUNT_COLUMNS,
-                         S.StructType(S.ACCOUNTS.fields + [
-                             S.StructField("fetched_at", S.TimestampType()),
-                             S.StructField("fetch_id", S.LongType()),
-                             S.StructField("snap_id", S.LongType())])),
-            "raw_balances": (["account_id", "bal_date"], FD.snapshot_order(), FD.BALANCE_COLUMNS,
-                             S.StructType(S.RAW_BALANCES.fields + [
-                                 S.StructField("fetched_at", S.TimestampType()),
-                                 S.StructField("fetch_id", S.LongType()),
-                                 S.StructField("snap_id", S.LongType())])),
-        }
-        marker_schema = "through_batch bigint"
-        for table, (keys, order, cols, schema) in spec.items():
-            marker = self.store.read(f"{table}_compacted", S.StructType.fromDDL(marker_schema)).collect()
-            through = marker[0][0] if marker else -1
-            state = self.store.read(f"{table}_state", schema)
-            fresh = self._log(table, schema, through)
-            if fresh is None:
-                out[table] = self.store.read(table, S.StructType([schema[c] for c in cols])) \
-                    if self.store.exists(table) else self.spark.createDataFrame(
-                        [], S.StructType([schema[c] for c in cols]))
-                continue
+        fetches = self.read_fetches()
+        marker_schema = S.StructType([S.StructField("through_batch", S.LongType())])
+        for name, table in TABLES.items():
+            through = self.store.read(f"{name}_compacted", marker_schema).agg(F.max("through_batch")).first()[0]
+            fresh = self._log(name, table.schema, -1 if through is None else through)
             newest = fresh.agg(F.max("batch_id")).first()[0]
-            if newest is None:
-                out[table] = self.store.read(table) if self.store.exists(table) else \
-                    self.spark.createDataFrame([], S.StructType([schema[c] for c in cols]))
+            late = table.rows(self._log(f"waiting_{table.source}", SOURCES[table.source]).drop("batch_id"), fetches)
+            if newest is None and late.isEmpty():
+                out[name] = self.store.read(name, S.StructType([table.schema[c] for c in table.columns]))
                 continue
-            merged = first_per_key(state.unionByName(fresh.drop("batch_id")), keys, order)
-            state = self.store.write(f"{table}_state", merged)
-            out[table] = self.store.write(table, state.select(*cols))
-            self.store.write(f"{table}_compacted",
-                             self.spark.createDataFrame([(int(newest),)], marker_schema))
+            state = self.store.read(f"{name}_state", table.schema)
+            merged = first_per_key(state.unionByName(fresh.drop("batch_id")).unionByName(late), table.keys, table.order())
+            state = self.store.write(f"{name}_state", merged)
+            out[name] = self.store.write(name, state.select(*table.columns))
+            if newest is not None:
+                self.store.write(f"{name}_compacted", self.spark.createDataFrame([(int(newest),)], marker_schema))
         return out
 
     def run_until_caught_up(self, landing: str, max_files_per_trigger: int | None = None,

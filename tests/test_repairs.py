@@ -35,11 +35,26 @@ def test_stream_reads_tables_that_are_folders(spark, data_root, scratch):
     x = Inputs(spark, os.path.join(data_root, "sf0.001"))
     x.txn_records.repartition(3).write.parquet(f"{scratch}/in/txn_records.parquet")
     x.account_snapshots.repartition(2).write.parquet(f"{scratch}/in/account_snapshots.parquet")
-    sync = FeedStreamSync(spark, TableStore(spark, f"{scratch}/tables"), x.fetch_log, f"{scratch}/progress")
+    sync = FeedStreamSync(spark, TableStore(spark, f"{scratch}/tables"), lambda: x.fetch_log, f"{scratch}/progress")
     got = sync.run_until_caught_up(f"{scratch}/in", records_glob="txn_records.parquet", snapshots_glob="account_snapshots.parquet")
     assert_same_rows(got["raw_transactions"].collect(), FD.feed_transactions(x.txn_records, x.fetch_log).collect(), "raw transactions")
 
 
+def test_stream_keeps_deliveries_whose_fetch_is_logged_later(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    x = Inputs(spark, data_dir)
+    logged = x.fetch_log.where("fetch_id % 2 = 0")
+    sync = FeedStreamSync(spark, TableStore(spark, f"{scratch}/tables"), lambda: logged, f"{scratch}/progress")
+    globs = {"records_glob": "txn_records.parquet", "snapshots_glob": "account_snapshots.parquet"}
+    first = sync.run_until_caught_up(data_dir, **globs)
+    assert_same_rows(first["raw_transactions"].collect(), FD.feed_transactions(x.txn_records, logged).collect(), "half of the log")
+    logged = x.fetch_log
+    tables = sync.run_until_caught_up(data_dir, **globs)
+    assert_same_rows(tables["raw_transactions"].collect(), FD.feed_transactions(x.txn_records, x.fetch_log).collect(), "raw transactions")
+    assert_same_rows(tables["accounts"].collect(), FD.feed_accounts(x.account_snapshots, x.fetch_log).collect(), "accounts")
+    assert_same_rows(tables["raw_balances"].collect(), FD.feed_balances(x.account_snapshots, x.fetch_log).collect(), "balances")
+
+
 def test_an_old_review_is_applied_once(spark, data_root, scratch):
     x = Inputs(spark, os.path.join(data_root, "sf0.001"))
     first = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)

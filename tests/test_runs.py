@@ -92,11 +92,11 @@ def test_stream_equals_batch_after_restart(spark, data_root, scratch):
     store = TableStore(spark, os.path.join(scratch, "tables"))
     progress = os.path.join(scratch, "progress")
     land(0)
-    FeedStreamSync(spark, store, x.fetch_log, progress).run_until_caught_up(landing)
+    FeedStreamSync(spark, store, lambda: x.fetch_log, progress).run_until_caught_up(landing)
     land(1)
     land(2)
     # a restart resumes from the saved progress and takes the new files in two batches
-    sync = FeedStreamSync(spark, store, x.fetch_log, progress)
+    sync = FeedStreamSync(spark, store, lambda: x.fetch_log, progress)
     tables = sync.run_until_caught_up(landing, max_files_per_trigger=1)
     assert_same_rows(tables["raw_transactions"].collect(),
                      FD.feed_transactions(x.txn_records, x.fetch_log).collect(), "raw transactions")
@@ -105,7 +105,7 @@ def test_stream_equals_batch_after_restart(spark, data_root, scratch):
     assert_same_rows(tables["raw_balances"].collect(),
                      FD.feed_balances(x.account_snapshots, x.fetch_log).collect(), "balances")
     # replaying after the end adds nothing
-    again = FeedStreamSync(spark, store, x.fetch_log, progress).run_until_caught_up(landing)
+    again = FeedStreamSync(spark, store, lambda: x.fetch_log, progress).run_until_caught_up(landing)
     assert again["raw_transactions"].count() == tables["raw_transactions"].count()
     rejects = store.read("fetch_rejects").count()
     assert rejects == x.fetch_log.where("status = 'error'").count()
