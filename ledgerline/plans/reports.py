@@ -56,8 +56,13 @@ def find_by_name(raw: DataFrame, name: str) -> DataFrame:
         "txn_id", "account_id", "txn_date", "txn_name", "txn_amount")
 
 
-def transactions_in_window(raw: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Raw transactions dated in ``[start, end]``; a reversed window is an error."""
+def transactions_in_window(raw: DataFrame, start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+    """Raw transactions dated in ``[start, end]``; a reversed window is an error.
+
+    The window ends today (UTC) and begins 30 days before its end unless told otherwise.
+    """
+    end = end or _dt.datetime.now(_dt.timezone.utc).date()
+    start = start or end - _dt.timedelta(days=30)
     if end < start:
         raise ValueError(f"window end {end} is before its start {start}")
     return raw.where(F.col("txn_date").between(F.lit(start), F.lit(end))).drop("raw_data")

@@ -5,6 +5,7 @@ import os
 
 from ledgerline.operators.ordering import with_positions
 from ledgerline.plans import feed as FD
+from ledgerline.plans import reports as RP
 from ledgerline.plans import statements as ST
 from ledgerline.plans.refresh import RefreshInputs, SyncRun
 from ledgerline.schemas import LEDGER
@@ -31,6 +32,12 @@ def test_positions_keep_rows_without_a_group(spark):
     assert got == [("", 4, 1), ("", 5, 2), ("a", 1, 1), ("a", 2, 2)]
 
 
+def test_a_window_covers_thirty_days_unless_told_otherwise(spark):
+    end = dt.date(2024, 3, 31)
+    raw = spark.createDataFrame([(n, end - dt.timedelta(days=n), "") for n in (-1, 0, 30, 31)], "txn_id int, txn_date date, raw_data string")
+    assert sorted(r.txn_id for r in RP.transactions_in_window(raw, end=end).collect()) == [0, 30]
+
+
 def test_stream_reads_tables_that_are_folders(spark, data_root, scratch):
     x = Inputs(spark, os.path.join(data_root, "sf0.001"))
     x.txn_records.repartition(3).write.parquet(f"{scratch}/in/txn_records.parquet")
