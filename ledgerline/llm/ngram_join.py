@@ -215,13 +215,17 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
               .repartition(F.when(F.col("hot"), F.col("class")).otherwise(F.col("gram"))).sortWithinPartitions("gram", "class")
               .mapInArrow(_candidates, "a long, b long, gram long, demand long")
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"), F.min("demand").alias("demand"), F.collect_set("gram").alias("crowding")).checkpoint())
-    crowded = shared.where("b is null").select("a", "demand", "crowding", F.size("crowding").alias("perhaps"))
+    # A smaller document may have demanded less; similar ones have at least ``percent`` of the size.
+    smallest = F.ceil(F.col("size") * percent / 100)
+    lowest = F.least(F.ceil(F.lit(float(DEMANDS[0])) * smallest), F.ceil(smallest * percent / 100))
+    crowded = (shared.where("b is null").join(classes.select(F.col("class").alias("a"), lowest.alias("lowest")), "a")
+               .select("a", F.least("demand", "lowest").alias("lowest"), "crowding", F.size("crowding").alias("perhaps")))
     perhaps = [crowded.select(F.col("a").alias(x), F.col("perhaps").alias(f"perhaps_{x}")) for x in "ab"]
     pairs = (shared.where("b is not null").join(perhaps[0], "a", "left").join(perhaps[1], "b", "left")
              .where(F.col("common") >= F.col("demand") - F.least(F.coalesce("perhaps_a", F.lit(0)), F.coalesce("perhaps_b", F.lit(0)))).select("a", "b"))
     # Two classes that may share nothing but crowding n-grams share one of the first of them.
-    through = (crowded.where("perhaps >= demand")
-               .select("a", F.explode(F.slice(F.array_sort("crowding"), F.lit(1), (F.col("perhaps") - F.col("demand") + 1).cast("int"))).alias("gram"))
+    through = (crowded.where("perhaps >= lowest")
+               .select("a", F.explode(F.slice(F.array_sort("crowding"), F.lit(1), (F.col("perhaps") - F.col("lowest") + 1).cast("int"))).alias("gram"))
                .select("a", F.xxhash64("gram").alias("b")))
 
     groups = connected_components(pairs.unionByName(through)).join(classes.withColumnRenamed("class", "node"), "node")

@@ -78,6 +78,16 @@ def test_components_equal_brute_force(docs, empty):
     assert ngram_join.jaccard_components(empty).count() == 0
 
 
+def test_longer_versions_of_a_text_are_one_component(spark):
+    base = prose(70, 84)
+    texts = [base, *(f"{base} {prose(k, 20)}" for k in range(100, 140))]
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in map(str.split, texts)]
+    similar = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
+    assert similar == [40] + [1] * 40
+    got = ngram_join.jaccard_components(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.component_id, r.n_links) for r in got] == [(0, n) for n in similar]
+
+
 def test_passages_are_found_with_their_places(spark, empty):
     shared = prose(50, 70).split()
     changed = [*shared[:30], "other", *shared[31:]]
