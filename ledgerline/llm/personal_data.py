@@ -32,6 +32,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters in the account numbers of each country, without blanks.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 #: Base score and the words within CONTEXT characters before a span that add to it or take from it.
 CONTEXT = 40
@@ -97,15 +103,28 @@ def _numbers(text: str, begin: int, end: int) -> Iterator[tuple[str, int, int]]:
             yield kind, *match.span()
 
 
+def _account_end(text: str, start: int) -> int | None:
+    """Where the bank account number that begins at ``start`` ends; capitals and numbers may follow it."""
+    match = _IBAN.match(text, start)
+    if not match:
+        return None
+    length = ACCOUNT_LENGTHS.get(match[0][:2])
+    blanks = [k for k, c in enumerate(match[0]) if c == " "]
+    sizes = {end: end - k for k, end in enumerate([*blanks, len(match[0])])}
+    # The country's length goes first; where it is unknown, any end at a blank may be right.
+    ends = [end for end, size in sizes.items() if size == length] + [len(match[0])] + ([] if length else blanks[::-1])
+    return next((start + end for end in ends if mod97(match[0][:end])), None)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", *span) for span in _emails(text))
     account_end = 0
     for stretch in _STRETCH.finditer(text):
         begin, end = stretch.span()
-        if begin >= max(2, account_end) and (match := _IBAN.match(text, begin - 2)) and mod97(match[0]):
-            account_end = match.end()
-            yield "iban", *match.span()
+        if begin >= max(2, account_end) and (found := _account_end(text, begin - 2)):
+            account_end = found
+            yield "iban", begin - 2, found
         if end - begin >= 7:  # the shortest address
             yield from _numbers(text, begin - (begin > 0 and text[begin - 1] in "+("), end)
 

@@ -148,6 +148,14 @@ def test_personal_data_with_validators_and_context():
     assert personal_data.find_spans("1" * 200_000) == []
 
 
+def test_account_numbers_end_before_capitals_and_numbers():
+    # Public test numbers; the last one has an invented country.
+    for account in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "ZZ33 1234 5678 9012 345"):
+        for after in ("", " BIC COBADEFFXXX", " 250 EUR", " A", ", BIC", " und"):
+            assert personal_data.mask_text(f"IBAN {account}{after}") == f"IBAN <IBAN>{after}"
+    assert personal_data.find_spans("IBAN DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX") == []
+
+
 def test_languages_are_told_apart(spark, empty):
     rows = [(k, " ".join(random.Random(k).choices(words, k=60)), name) for k in range(60) for name, words in (("x", ["das", "und", "nicht"]), ("y", ["the", "and", "not"]))]
     table = spark.createDataFrame([*rows, (99, "123 !", None), (98, None, None)], "doc_id long, text string, lang string")
