@@ -30,3 +30,9 @@ def may_hold(bits: np.ndarray, key: int) -> bool:
     """Whether the filter's rows may have this key."""
     bit = key % FILTER_BITS
     return bool(bits[bit >> 3] >> (bit & 7) & 1)
+
+
+def may_hold_each(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``may_hold`` for an array of unsigned keys."""
+    bit = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (bits[bit >> 3] >> (bit & 7) & 1).astype(bool)

@@ -99,6 +99,21 @@ def test_passages_are_found_with_their_places(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_of_common_parts_are_found(spark):
+    first, second = prose(80, 25), prose(81, 25)
+    middles = {50: f"{first} {second}", 51: f"{first} {second}", 1: first, 90: first, 2: second, 91: second}
+    rows = spark.createDataFrame([(k, f"{prose(k + 200, 30)} {m} {prose(k + 400, 30)}") for k, m in middles.items()], "doc_id long, text string")
+    got = passages.repeated_passages(rows).collect()
+    assert [tuple(r) for r in got] == [(51, 30, 80, 50, 30, 80, 1.0)]
+
+
+def test_every_place_of_a_passage_is_found(spark):
+    shared = prose(82, 60)
+    texts = [f"{prose(83, 40)} {shared} {prose(84, 70)} {shared} {prose(85, 40)}", f"{prose(86, 30)} {shared} {prose(87, 30)}"]
+    got = passages.repeated_passages(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 30, 90, 0, 40, 100, 1.0), (1, 30, 90, 0, 170, 230, 1.0)]
+
+
 def test_top_k_equals_brute_force(spark):
     pick = np.random.default_rng(1)
     vectors = [pick.normal(size=6).tolist() for _ in range(300)] + [[0.0] * 6] * 5 + [[1.0] * 6] * 20
