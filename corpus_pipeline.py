@@ -31,7 +31,10 @@ def _columns(docs: DataFrame) -> list[str]:
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters: their language cannot be told."""
-    found = predicted(docs, train(docs))
+    model = train(docs)
+    if model is None:  # without labels no language can be told, which says nothing against a text
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = predicted(docs, model)
     return docs.where(found["lang"] != "und")
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import fingerprint, language, mixing, ngram_join, packing, passages, personal_data, token_counts, topk_search, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -180,6 +181,11 @@ def test_languages_are_told_apart(spark, empty):
     assert language.train(empty) is None
 
 
+def test_texts_with_letters_stay_without_language_labels(spark):
+    table = spark.createDataFrame([(1, "some words", None), (2, "123 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.language(spark, table, "").orderBy("doc_id").collect()] == [1, 4]
+
+
 def test_toxic_words_are_learned_and_folded(spark):
     # "vilewort" is an invented insult; "vilewort tea" is a harmless phrase.
     texts = [(k, prose(k, 50) + (" vilewort you" if k % 2 else " vilewort tea" if k % 4 else "")) for k in range(200)]
