@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.fingerprint import compare_with_next
+from ledgerline.llm.infilling import infilled_digests, infilled_pieces
 from ledgerline.llm.language import predicted, train
+from ledgerline.llm.manifest import build_manifest, climb, row_digest
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.packing import pack_pieces, token_pieces
@@ -18,6 +20,8 @@ from ledgerline.llm.personal_data import KINDS, personal_spans
 from ledgerline.llm.token_counts import count_tokens
 from ledgerline.llm.topk_search import top_k
 from ledgerline.llm.toxicity import learn_lexicon, toxicity
+from ledgerline.llm.warc import read_pages, write_pages
+from ledgerline.session import scratch_folder
 from ledgerline.sources.tables import read_input
 
 #: Tokens that a training sequence holds, and the id that ends a document.
@@ -101,3 +105,31 @@ def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their five-word shingles."""
     return jaccard_components(read_input(spark, data_dir, "documents")).withColumnRenamed("n_grams", "n_shingles")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, cuts, and digests of the output and of the restored text."""
+    docs = read_input(spark, data_dir, "documents")
+    return infilled_digests(infilled_pieces(docs)).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document, checked after the length of every seventh document was changed."""
+    docs = read_input(spark, data_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.when(_remainder("doc_id", 7) == 0, leaf(F.try_add("n_chars", F.lit(1))))
+    manifest = build_manifest(docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("digest"), changed.alias("shown")), "lang", "doc_id")
+    digest = {c: F.lower(F.hex(c)) for c in ("digest", "subroot", "proof", "folded")}
+    root = F.lit(manifest.root and manifest.root.hex())
+    return climb(manifest).select("doc_id", digest["digest"].alias("leaf"), digest["subroot"].alias("subroot"), root.alias("root"),
+                                  F.sha2(digest["proof"].cast("binary"), 256).alias("proof_sha256"), digest["folded"].alias("folded_root"), (digest["folded"] == root).alias("verified"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives and read back: each page's record and the digest of its payload."""
+    folder = scratch_folder(spark, "archives")
+    write_pages(read_input(spark, data_dir, "pages"), folder)
+    return read_pages(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive")
