@@ -23,7 +23,7 @@ from ledgerline.operators.ordering import with_positions
 from ledgerline.session import checkpoint_root, scratch_folder
 
 #: Tree levels that one link spans; the parent has up to 2**SPAN nodes below it.
-SPAN = 6
+SPAN = 10
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
 
@@ -64,13 +64,19 @@ def _linked(nodes: DataFrame, level: int) -> DataFrame:
                          lambda known, _: F.concat(known, F.array(up(F.element_at(known, -1)))))
     halvings = F.when(F.size("members") == 1, 0).otherwise(F.length(F.bin(F.size("members") - 1)))
     height = F.when(F.col("top"), halvings).otherwise(SPAN)
-    siblings = F.slice(F.transform(F.sequence(F.lit(0), F.lit(SPAN - 1)),
-                                   lambda k: F.get(F.get("levels", k), F.call_function("shiftright", F.col("slot"), k).bitwiseXOR(F.lit(1)))), F.lit(1), F.col("height"))
-    first = F.col("slot") == 0
-    return (blocks.withColumn("levels", levels).withColumn("height", height)
-            .select("tree", "block", "top", "levels", "height", F.posexplode("members").alias("slot", "member"))
-            .select("tree", "slot", "member.*", siblings.alias("siblings"), F.concat_ws("/", F.lit(level + 1), "block", "tree").alias("parent"),
-                    F.when(first, F.col("top")).alias("top"), F.when(first, F.get(F.element_at("levels", -1), F.lit(0))).alias("parent_digest")))
+
+    def linked(known: Column) -> Column:
+        def link(member: Column, slot: Column) -> Column:
+            others = F.transform(F.sequence(F.lit(0), F.lit(SPAN - 1)), lambda k: F.get(F.get(known, k), F.call_function("shiftright", slot, k).bitwiseXOR(F.lit(1))))
+            return F.struct(slot.alias("slot"), *[member[c].alias(c) for c in ("place", *own)], F.slice(others, F.lit(1), height).alias("siblings"),
+                            F.when(slot == 0, F.get(F.element_at(known, -1), F.lit(0))).alias("parent_digest"))
+
+        return F.transform("members", link)
+
+    # As the value of a lambda, the levels are computed once for a block and not once for each member.
+    return (blocks.select("tree", "block", "top", F.inline(F.get(F.transform(F.array(levels), linked), F.lit(0))))
+            .select("tree", "slot", "place", *own, "siblings", F.concat_ws("/", F.lit(level + 1), "block", "tree").alias("parent"),
+                    F.when(F.col("slot") == 0, F.col("top")).alias("top"), "parent_digest"))
 
 
 def _grown(leaves: DataFrame, folder: str) -> tuple[DataFrame, list[str]]:
@@ -132,7 +138,7 @@ WITH RECURSIVE climb AS (
   FROM {{leaves}} l
   UNION ALL
   SELECT c.row, c.digest, n.parent, {_FOLD.format("c.folded", "n")}, {_SIBLINGS.format("n", "c.proof")}, coalesce(c.subroot, n.subroot)
-  FROM climb c JOIN {{nodes}} n ON c.at = n.node)
+  FROM climb c JOIN {{nodes}} n ON c.at = n.node WHERE c.at != :top)
 SELECT row.*, digest, subroot, proof, folded FROM climb WHERE at = :top
 """
 

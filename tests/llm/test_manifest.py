@@ -52,7 +52,7 @@ def expected(rows: list[tuple], changed: dict) -> Counter:
     return out
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 64, None: 65}, {"a": 63, "b": 1, "é": 128, "": 2, None: 3}, {"a": 4097, "b": 66}, {str(k): 1 for k in range(70)}])
+@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 1024, None: 1025}, {"a": 1022, "b": 1, "é": 2050, "": 2, None: 3}, {"a": 4097, "b": 66}, {str(k): 1 for k in range(70)}])
 def test_proofs_equal_plain_trees(spark, sizes):
     rows, key = [], 0
     for group, n in sizes.items():
