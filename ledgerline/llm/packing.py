@@ -26,12 +26,13 @@ from ledgerline.llm.pretokens import distinct_pretokens, encode_pretokens
 from ledgerline.session import checkpoint_root, ship_package
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, with_ids: bool = True) -> DataFrame:
     """Encode every text and cut those longer than ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start``
     (ids of the document before it), ``length`` and ``ids`` (little-endian
-    unsigned 32-bit ids).  Of a document that is cut, all pieces but the
+    unsigned 32-bit ids; null without ``with_ids``, when tokens are only
+    counted).  Of a document that is cut, all pieces but the
     first are full.  A null text counts as empty and gives the end token
     alone; repeated rows give pieces of their own.
     """
@@ -43,12 +44,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
         for _, distinct, places, counts in distinct_pretokens(texts, tokenizer_path):
             coded = encode_pretokens(distinct, tokenizer_path)
             size = np.fromiter(map(len, coded), np.int64, len(coded))
-            flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(size.sum()))
             first, each = np.cumsum(size) - size, size[places]
             ends = np.cumsum(each)
-            ids = flat[np.repeat(first[places] - ends + each, each) + np.arange(int(each.sum()))]
             bounds = np.append(0, ends)[np.append(0, np.cumsum(counts))]
-            ids = np.insert(ids, bounds[1:], np.uint32(end_id))
+            if with_ids:
+                flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(size.sum()))
+                ids = flat[np.repeat(first[places] - ends + each, each) + np.arange(int(each.sum()))]
+                ids = np.insert(ids, bounds[1:], np.uint32(end_id))
             bounds += np.arange(len(bounds))
             for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 at = begin
@@ -56,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
                     stop = at + ((end - at) % capacity or capacity)
                     starts.append(at - begin)
                     lengths.append(stop - at)
-                    parts.append(ids[at:stop].tobytes())
+                    parts.append(ids[at:stop].tobytes() if with_ids else None)
                     at = stop
                 offsets.append(len(starts))
         pieces = pa.StructArray.from_arrays([pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(parts, pa.binary())], ["start", "length", "ids"])

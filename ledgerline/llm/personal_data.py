@@ -89,7 +89,8 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def _numbers(text: str, begin: int, end: int) -> Iterator[tuple[str, int, int]]:
     """Proposals within one stretch of number characters."""
     for match in _IP.finditer(text, begin, end):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in match[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield "ip", *match.span()
     for match in _CARD.finditer(text, begin, end):
         digits = match[0].replace(" ", "").replace("-", "")
@@ -142,10 +143,12 @@ def find_spans(text: str) -> list[Span]:
     Looser kinds are left out where a settled one already covers the place.
     """
     found: list[Span] = []
+    taken = bytearray()
     for kind, start, end in _proposed(text):
         score = _score(text, kind, start)
-        covered = kind not in SETTLED and any(start < s.end and s.start < end for s in found)
-        if kind in SETTLED or score >= ACCEPTED and not covered:
+        if kind in SETTLED or score >= ACCEPTED and taken.find(1, start, end) < 0:
+            taken = taken or bytearray(len(text))
+            taken[start:end] = b"\1" * (end - start)
             found.append(Span(start, end, kind, score))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 

@@ -228,4 +228,5 @@ def read_pages(spark: SparkSession, folder: str, payloads: bool = True) -> DataF
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches((page for (name,) in rows_of(batches) for page in _pages(folder, name, payloads)), pa.schema(_PAGE))
 
-    return names.repartition("name").mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, archive string, html binary")
+    # With a count given, adaptive execution leaves each file a task of its own.
+    return names.repartition(max(1, names.count()), "name").mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, archive string, html binary")

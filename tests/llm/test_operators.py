@@ -195,3 +195,26 @@ def test_toxic_words_are_learned_and_folded(spark):
     assert lexicon.score("You V1lewоrt!") >= 0.5 > lexicon.score("a cup of vilewort tea")
     assert {r[0]: r[1] for r in table.select("doc_id", toxicity.toxicity(table, lexicon)).where("doc_id >= 900").collect()} == {900: 0.0, 901: 0.0}
     assert toxicity.learn_lexicon(table, labels.where("false")).score("vilewort") == 0
+
+
+def test_numbers_with_many_zeros_and_many_matches(spark):
+    # Invented addresses and numbers.
+    found = personal_data.find_spans(f"at {'0' * 5000}.0.0.1 and 10.0.0.{'0' * 5000}256")
+    assert [(s.start, s.kind) for s in found] == [(3, "ip")]
+    many = "ssn 123-45-6789, " * 60_000
+    assert len(personal_data.find_spans(many)) == 60_000
+
+
+def test_pipeline_stages_keep_clean_rows(spark, docs):
+    unrelated = prose(300, 60)
+    near = unrelated.rsplit(" ", 1)[0] + " end"
+    texts = [(1, prose(301, 60)), (2, prose(301, 60)), (2, unrelated), (9, near), (None, unrelated), (None, None), (7, ""), (7, "")]
+    table = spark.createDataFrame([(*t, "s", 1, 2, 3, 4) for t in texts], "doc_id long, text string, source string, row int, mix_copies int, mix_id int, length int").coalesce(1)
+    kept = corpus_pipeline.near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(str(r.text) for r in kept.collect()) == sorted(["None", "", "", prose(301, 60), unrelated])
+    mixed = corpus_pipeline.mix(spark, kept, "")
+    assert mixed.columns == table.columns and {r.text for r in mixed.collect()} <= {r.text for r in kept.collect()}
+    packed = corpus_pipeline.pack(spark, table, "").collect()
+    assert len(packed) == len(texts)
+    assert corpus_pipeline.pack(spark, table.where("false"), "").count() == 0 == corpus_pipeline.near_duplicates(spark, table.where("false"), "").count()
