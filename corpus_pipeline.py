@@ -29,6 +29,14 @@ def _columns(docs: DataFrame) -> list[str]:
     return [f"`{c.replace('`', '``')}`" for c in docs.columns]
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer if ``docs`` has such a column already."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters: their language cannot be told."""
     model = train(docs)
@@ -39,10 +47,15 @@ def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies; rows without an id stay."""
-    groups = jaccard_components(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    kept = docs.join(groups, docs["doc_id"] == groups["copy_id"], "left_anti")
-    return kept.select(*_columns(docs))
+    """Keep the first row of every group of near copies.
+
+    Rows are told apart by their place in the table, not by ``doc_id``, so
+    copies without an id go too, and of rows that share an id only copies do.
+    """
+    row = _unused(docs, "row")
+    placed = docs.withColumn(row, F.monotonically_increasing_id())
+    copies = jaccard_components(placed.select(F.col(row).alias("doc_id"), "text")).where("doc_id != component_id").select(F.col("doc_id").alias(row))
+    return placed.join(copies, row, "left_anti").select(*_columns(docs))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,15 +66,17 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as the mix of sources says."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS, MOST_REPEATS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies")).withColumnRenamed("doc_id", "mix_id")
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["mix_id"]))
-            .withColumn("mix_copies", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies")))
+    mixed = mix_sources(docs, SOURCE_WEIGHTS, MOST_REPEATS).where("copies > 0")
+    copies, key = _unused(docs, "mix_copies"), _unused(docs, "mix_id")
+    taken = mixed.groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken[key]))
+            .withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), copies)))
             .select(*_columns(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document, or its pieces, in training sequences."""
-    pieces = token_pieces(docs, tokenizer_file(), END_ID, SEQUENCE_TOKENS).drop("ids")
+    pieces = token_pieces(docs, tokenizer_file(), END_ID, SEQUENCE_TOKENS, with_ids=False).drop("ids")
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
