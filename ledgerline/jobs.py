@@ -26,7 +26,7 @@ from ledgerline.plans import reports as RP
 from ledgerline.plans import reviews as R
 from ledgerline.plans import statements as ST
 from ledgerline.plans.refresh import (
-    RefreshInputs, StatementInputs, StatementRun, SyncRun, monthly_replay, refresh_inputs,
+    RefreshInputs, StatementInputs, StatementRun, SyncRun, balance_replay, monthly_replay, refresh_inputs,
     seed_labels as _seed_labels,
 )
 from ledgerline.session import scratch_folder
@@ -42,6 +42,8 @@ LEGACY_START = _dt.date(2023, 1, 1)
 # Month ends replayed by the monthly refresh.
 REPLAY_FIRST = _dt.date(2023, 1, 31)
 REPLAY_LAST = _dt.date(2024, 12, 31)
+# First day of the balances that those runs store.
+REPLAY_START = _dt.date(2023, 1, 1)
 # Names dropped by the transaction clean-up, and the name looked up by find_by_name.
 CLEAN_DROP_NAMES = ["Interest payment"]
 LOOKUP_NAME = "Interest payment"
@@ -293,7 +295,20 @@ def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_refresh_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sync replayed month by month; returns the ledger after the last month."""
     return monthly_replay(_store(spark, "replay"), refresh_inputs(Inputs(spark, data_dir)),
-                          REPLAY_FIRST, REPLAY_LAST, start=HISTORY_START, as_of=HISTORY_AS_OF)
+                          REPLAY_FIRST, REPLAY_LAST, start=REPLAY_START)
+
+
+def balance_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance history that monthly runs build up, with the run that stored each day."""
+    history = balance_replay(_store(spark, "balances"), refresh_inputs(Inputs(spark, data_dir)), REPLAY_FIRST, REPLAY_LAST, start=REPLAY_START)
+    return history.select("account_name_parent", "bal_date", "run_date", "bal_processed")
+
+
+def reset_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after a refresh and a fresh start of its last year."""
+    run = SyncRun(_store(spark, "reset"), refresh_inputs(Inputs(spark, data_dir)), start=HISTORY_START, as_of=HISTORY_AS_OF)
+    run.run()
+    return run.reset_year(HISTORY_AS_OF.year)
 
 
 def export_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,12 +380,12 @@ def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest purchase date and count per store name."""
-    return RP.last_purchase(final_ledger(Inputs(spark, data_dir)))
+    return RP.last_purchase(reviewed_ledger(Inputs(spark, data_dir)))
 
 
 def account_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: count, money out and in, first and last dates."""
-    return RP.account_activity_summary(final_ledger(Inputs(spark, data_dir)))
+    return RP.account_activity_summary(reviewed_ledger(Inputs(spark, data_dir)))
 
 
 def category_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +436,26 @@ def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.reconcile_balances(FD.feed_balances(x.account_snapshots, x.fetch_log), accounts(x), reviewed_ledger(x))
 
 
+def name_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger transaction with its store."""
+    x = Inputs(spark, data_dir)
+    manual = FD.manual_transactions(x.manual_entries, FD.posted_records(x.txn_records).select(F.col("transaction_id").alias("txn_id")))
+    return RP.name_stores(built_ledger(x), FD.merchant_names(x.txn_records, x.fetch_log), manual)
+
+
+def archive_removed(records: DataFrame, fetches: DataFrame, complete: DataFrame) -> DataFrame:
+    """The raw transactions with those archived that the bank no longer delivers; written, with counts per login.
+
+    ``records`` are the deliveries, ``complete`` the ids of fetches that are known to hold all of their window.
+    """
+    store = _store(records.sparkSession, "archive")
+    removed = FD.removed_transactions(records, fetches, complete)
+    raw = FD.feed_transactions(records, fetches).drop("archive_dt", "current").join(removed.select("txn_id", "archive_dt"), "txn_id", "left")
+    written = store.write("raw_transactions", raw.withColumn("current", F.col("archive_dt").isNull()))
+    store.write("archived_by_login", removed.groupBy("parent_name").agg(F.count(F.lit(1)).alias("archived")))
+    return written
+
+
 # ---- raw transactions ---------------------------------------------------------
 
 def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -524,17 +559,27 @@ def balance_reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.balance_reading_rejects(x.balance_files, x.statement_accounts)
 
 
-def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily balance detail with each account's balance type."""
-    x = Inputs(spark, data_dir)
+def _balance_detail(x: Inputs) -> DataFrame:
     readings = ST.signed_readings(x.balance_files, x.statement_accounts)
     return ST.balance_report(ST.daily_balances(readings, x.statement_accounts, LEGACY_START),
                              x.statement_accounts)
 
 
+def balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily balance detail with each account's balance type, under the report's column names."""
+    return ST.balance_sheet(_balance_detail(Inputs(spark, data_dir)))
+
+
 def balance_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the four overlapping balance-type groups."""
-    return ST.balance_group_totals(balance_report(spark, data_dir))
+    return ST.balance_group_totals(_balance_detail(Inputs(spark, data_dir)))
+
+
+def statement_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement history after reviewers' edits, with predicted categories for the rows they left open."""
+    x = Inputs(spark, data_dir)
+    history = StatementRun(_store(spark, "review"), _statement_inputs(x)).review(x.review_edits)
+    return history.select("txn_key", "account", "txn_date", "txn_desc", "txn_amount", "txn_cat", "txn_cond_fmt")
 
 
 def legacy_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,44 @@
-"""The nearest strings by edit distance, as one join on Spark's own functions.
-
-Every name gets an upper limit first: the distance of its ``k``-th best
-among a few likely labels, those that share a word and a similar length.
-No label beyond that limit can be among its ``k`` nearest, so the search
-itself drops most pairs before it measures them:
-
-* Names meet labels in an equi-join on length; lengths further apart than
-  the limit never meet.
+"""The nearest strings by edit distance, from an index of labels around centres.
+
+A few label names are centres, and every label belongs to the nearest one.
+Each name also gets an upper limit: the distance of its ``k``-th best among a
+few likely labels, those that share a word and a similar length.  No label
+beyond that limit can be among its ``k`` nearest.  The labels
+of the nearest centre tighten that limit, then the other groups are searched.
+The triangle inequality spares most of the measuring:
+
+* A name meets a group only if the group can reach within its limit: from the
+  name's distance to the centre and the least and greatest distance of the
+  group's labels to it, and because those labels have no nearer centre.
+* Within a group, two names are at least as far apart as their distances to
+  any other string differ.  The first ``PIVOTS`` centres serve for that, and
+  the empty string, which compares lengths.
 * A signature of 256 bits per name marks its characters, repeats included.
   An edit adds or removes at most one character, so two names are at least
   as far apart as the bits that only one of them has.
 * The rest is measured with ``levenshtein``, which gives up at the limit.
 
-Name lengths are much alike, so each length is split in ``SALTS`` parts by
-name, and labels go to every part.
+Groups differ in size, so each is split in ``SALTS`` parts by name, and
+labels go to every part.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lengths are joined in steps of this many code points.
+# Labels that others are grouped around, how many of them are also measured against within a group, and how long they are at most if possible.
+CENTRES, PIVOTS, CENTRE_CHARS = 64, 64, 64
+# Distances are compared five at a time: a long holds five fields of FIELD_BITS bits, the highest of which stays free.
+FIELD_BITS, FIELDS = 12, 5
+FARTHEST = (1 << FIELD_BITS - 1) - 1
+FREE_BITS = sum(1 << FIELD_BITS * n + FIELD_BITS - 1 for n in range(FIELDS))
+# Likely labels are looked up by length in steps of this many code points.
 LENGTH_STEP = 4
-# Parts that the names of one length are split in.
+# Parts that the names that meet one group are split in.
 SALTS = 16
 # Likely labels tried for each word of a name.
 LIKELY_PER_WORD = 30
@@ -65,9 +80,10 @@ def _step(length: Column) -> Column:
 
 
 def _word_keys(text: str, length: str) -> Column:
-    """Keys under which likely labels are found: each word with the length, and one key for all."""
-    words = F.array_distinct(F.split(F.lower(F.trim(F.col(text))), r"[^\p{L}]+"))
-    keyed = F.transform(words, lambda w: F.struct(w.alias("word"), _step(F.col(length)).alias("step")))
+    """Keys under which likely labels are found: each word and each two neighbouring words with the length, and one key for all."""
+    words = F.split(F.lower(F.trim(F.col(text))), r"[^\p{L}]+")
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+    keyed = F.transform(F.array_distinct(F.concat(words, pairs)), lambda w: F.struct(w.alias("word"), _step(F.col(length)).alias("step")))
     return F.concat(keyed, F.array(F.struct(F.lit("").alias("word"), F.lit(-1).alias("step"))))
 
 
@@ -101,6 +117,22 @@ def _limits(queries: DataFrame, labels: DataFrame, k: int, tasks: int) -> DataFr
     return tried.select("qname", F.get(distances, F.lit(k - 1)).alias("limit"))
 
 
+def _packed(values: list[Column]) -> list[Column]:
+    """Distances as fields of longs; what lies outside the range of a field takes its nearest value."""
+    fields = [F.greatest(F.lit(0), F.least(v, F.lit(FARTHEST))).cast("long") for v in values]
+    return [reduce(add, [F.shiftleft(f, FIELD_BITS * n) for n, f in enumerate(fields[at:at + FIELDS])]) for at in range(0, len(fields), FIELDS)]
+
+
+def _none_less(a: Column, b: Column) -> Column:
+    """Free bits that stay set where a field of ``a`` is not less than that of ``b``."""
+    return a.bitwiseOR(F.lit(FREE_BITS)) - b
+
+
+def _with_distances(names: DataFrame, text: str, side: str, centres: list[str]) -> DataFrame:
+    """Add the distances of ``text`` to all centres as an array."""
+    return names.withColumn(f"{side}far", F.array(*[F.levenshtein(F.col(text), F.lit(c)) for c in centres])).checkpoint()
+
+
 def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within: int | None = None) -> DataFrame:
     """Per distinct ``qname``, the ``k`` labels first by ``(distance, first_pos)``.
 
@@ -113,25 +145,57 @@ def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within
     # A count given by hand keeps adaptive execution from merging these small
     # but costly partitions.
     tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    queries = _signed(query_names.where("qname is not null").select("qname").distinct().repartition(tasks), "qname", "q").checkpoint()
-    labels = _signed(label_names.where("label_name is not null").select("label_name", "first_pos"), "label_name", "l").checkpoint()
+    labels = _signed(label_names.where("label_name is not null").select("label_name", "first_pos").repartition(tasks), "label_name", "l").checkpoint()
+    some = labels.orderBy(F.col("llen") > CENTRE_CHARS, F.xxhash64("label_name"), "label_name").limit(CENTRES).select("label_name").collect()
+    centres = [r.label_name for r in some] or [""]
+    labels = _with_distances(labels, "label_name", "l", centres)
+    queries = _with_distances(_signed(query_names.where("qname is not null").select("qname").distinct().repartition(tasks), "qname", "q"), "qname", "q", centres)
     longest = labels.agg(F.max("llen")).first()[0] or 0
 
     limit = F.coalesce("limit", F.greatest("qlen", F.lit(longest)))
     limited = queries.join(_limits(queries, labels, k, tasks), "qname", "left").withColumn(
         "limit", limit if within is None else F.least(limit, F.lit(within)))
-    lengths = F.sequence(_step(F.greatest(F.col("qlen") - F.col("limit"), F.lit(0))),
-                         _step(F.greatest(F.least(F.col("qlen") + F.col("limit"), F.lit(longest)), F.col("qlen") - F.col("limit"), F.lit(0))))
-    asked = (limited.withColumn("step", F.explode(lengths))
-             .withColumn("salt", F.pmod(F.hash("qname"), F.lit(SALTS))).repartition(tasks, "step", "salt"))
-    offered = (labels.withColumn("step", _step(F.col("llen")))
-               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).repartition(tasks, "step", "salt"))
+    limited = limited.withColumn("home", _closest("qfar"))
+    measured = {side: [F.col(f"{side}len"), *[F.col(f"{side}far")[n] for n in range(min(PIVOTS, len(centres)))]] for side in "ql"}
+    packed = _packed(measured["l"])
+    labels = labels.withColumns({f"at{n}": x for n, x in enumerate(packed)}).withColumn("centre", _closest("lfar")).checkpoint()
+    to_centre = F.array_min("lfar")
+    groups = labels.groupBy("centre").agg(F.min(to_centre).alias("inner"), F.max(to_centre).alias("outer"))  # one row a centre
+    offered = labels.drop("lfar", "llen").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).repartition(tasks, "centre", "salt")
 
     q, label = ([F.col(f"{side}{n}") for n in range(SIGNATURE_LONGS)] for side in "ql")
+    free = F.lit(FREE_BITS)
+    inside = [_none_less(F.col(f"most{n}"), F.col(f"at{n}")).bitwiseAND(_none_less(F.col(f"at{n}"), F.col(f"least{n}"))).bitwiseAND(free) == free for n in range(len(packed))]
     distance = F.call_function("levenshtein", F.col("qname"), F.col("label_name"), F.col("limit"))
-    near = (asked.join(offered, ["step", "salt"])
-            .where((_only(q, label) <= F.col("limit")) & (_only(label, q) <= F.col("limit")))
-            .where(distance >= 0)
-            .select("qname", "label_name", "first_pos", distance.alias("distance")))
-    best = Window.partitionBy("qname").orderBy("distance", "first_pos")
-    return near.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k).drop("__r")
+
+    def best(names: DataFrame, meets: Column) -> DataFrame:
+        """The ``k`` nearest labels within each name's limit in the groups that it ``meets``."""
+        # Distances to the pivots and to the empty string, as a range around those of the name.
+        ranges = ({f"least{n}": x for n, x in enumerate(_packed([x - F.col("limit") for x in measured["q"]]))}
+                  | {f"most{n}": x for n, x in enumerate(_packed([x + F.col("limit") for x in measured["q"]]))})
+        own = ["qname", "limit", *[f"q{n}" for n in range(SIGNATURE_LONGS)], *ranges]
+        reached = ((F.col("far") - F.col("limit") <= F.col("outer")) & (F.col("far") + F.col("limit") >= F.col("inner"))
+                   & (F.col("far") - F.col("closest") <= 2 * F.col("limit")))
+        asked = (names.withColumns(ranges).select(*own, "home", F.array_min("qfar").alias("closest"), F.posexplode("qfar").alias("centre", "far"))
+                 .where(meets).join(F.broadcast(groups), "centre").where(reached)
+                 .select("centre", *own).withColumn("salt", F.pmod(F.hash("qname"), F.lit(SALTS))).repartition(tasks, "centre", "salt"))
+        near = (asked.join(offered, ["centre", "salt"])
+                .where(reduce(and_, [*inside, _only(q, label) <= F.col("limit"), _only(label, q) <= F.col("limit")]))
+                .where(distance >= 0).select("qname", "label_name", "first_pos", distance.alias("distance")))
+        return _first(near, k)
+
+    # The nearest group tightens the limit before the others are searched.
+    home = best(limited, F.col("centre") == F.col("home")).checkpoint()
+    tighter = home.groupBy("qname").agg(F.when(F.count(F.lit(1)) == k, F.max("distance")).alias("kth"))
+    limited = limited.join(tighter, "qname", "left").withColumn("limit", F.least("limit", "kth")).drop("kth")
+    return _first(home.unionByName(best(limited, F.col("centre") != F.col("home"))), k)
+
+
+def _closest(far: str) -> Column:
+    """The number of the nearest centre."""
+    return F.array_position(far, F.array_min(far)).cast("int") - 1
+
+
+def _first(near: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("qname").orderBy("distance", "first_pos")
+    return near.withColumn("__r", F.row_number().over(order)).where(F.col("__r") <= k).drop("__r")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import parse_iso_utc, payload_field, plain_decimal, strict_date, utc_date
@@ -172,6 +172,36 @@ def manual_entry_times(entries: DataFrame) -> DataFrame:
     return entries.select("entry_id", parse_iso_utc("entered_at").alias("entered_ts"))
 
 
+def merchant_names(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The latest merchant name that is more than white space, per posted transaction."""
+    named = posted_records(records).where(F.col("merchant_name").rlike(r"(?U)\S")).join(_fetch_times(fetches), "fetch_id")
+    return (named.groupBy(F.col("transaction_id").alias("txn_id"))
+            .agg(F.max_by("merchant_name", F.struct("fetched_at", "fetch_id", "rec_id")).alias("merchant_name")))
+
+
+def removed_transactions(records: DataFrame, fetches: DataFrame, complete: DataFrame) -> DataFrame:
+    """Transactions that a complete fetch no longer delivered, though it covers their date.
+
+    Only fetches of the same login after the last delivery count; that one may
+    be pending.  Returns ``txn_id``, ``parent_name`` and ``archive_dt``, the
+    UTC date of the first fetch without it.  For each login and day, last
+    deliveries and fetches are put in one order, and each delivery looks at
+    the next complete fetch, so none is compared with all fetches.
+    """
+    times = ["fetched_at", "fetch_id"]
+    delivered = records.join(_fetch_times(fetches), "fetch_id").select(
+        F.col("transaction_id").alias("txn_id"), "parent_name", F.col("date").alias("day"), *times, "rec_id")
+    last = first_per_key(delivered, ["txn_id"], [F.col(c).desc() for c in (*times, "rec_id")]).drop("rec_id").checkpoint()
+    covered = (fetches.join(complete.select("fetch_id"), "fetch_id", "left_semi").where("window_start <= window_end")
+               .select("parent_name", F.explode(F.sequence("window_start", "window_end")).alias("day"), *times, F.col("fetched_at").alias("missed_at")))
+    states = last.select("parent_name", "day", *times).distinct()
+    # A delivery stands after the fetch that made it.
+    later = Window.partitionBy("parent_name", "day").orderBy(*times, F.col("missed_at").isNull()).rowsBetween(1, Window.unboundedFollowing)
+    missed = (states.unionByName(covered, allowMissingColumns=True).withColumn("next", F.min("missed_at").over(later))
+              .where("missed_at is null and next is not null").select("parent_name", "day", *times, utc_date("next").alias("archive_dt")))
+    return last.join(missed, ["parent_name", "day", *times]).select("txn_id", "parent_name", "archive_dt")
+
+
 # ---- operational reports ---------------------------------------------------
 
 def fetch_completeness(records: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -180,7 +180,7 @@ class SyncRun:
     def balance_history(self) -> DataFrame:
         ledger = self._read("ledger")
         snaps = B.parent_balances(self._read("raw_balances"), self._read("accounts"))
-        fresh = B.balance_history(ledger, snaps, self.start, self.as_of)
+        fresh = B.balance_history(ledger, snaps, self.start, self.as_of).withColumn("run_date", F.lit(self.as_of))
         keys = ["account_name_parent", "bal_date"]
         if not self.restate:
             return self._add_unseen("balance_history", fresh, keys)
@@ -193,19 +193,49 @@ class SyncRun:
         ordered = exported.repartitionByRange(n, "tab", "position").sortWithinPartitions("tab", "position")
         return self.store.write("review_export", ordered, partition_by=["tab"])
 
-    def run(self) -> DataFrame:
-        """The whole refresh; returns the final ledger as written."""
+    def reviewed(self) -> DataFrame:
+        """Ingest everything and return the ledger with new rows and new reviews, not written yet."""
         self.ingest()
         built = self.built_ledger()
-        reviews = self.import_reviews()
-        applied = L.apply_reviews(built, self.reviews_to_apply(reviews)).checkpoint()
-        self.update_labels(applied)
-        ledger = self.store.write("ledger", self.predicted_ledger(applied))
+        return L.apply_reviews(built, self.reviews_to_apply(self.import_reviews())).checkpoint()
+
+    def store_ledger(self, ledger: DataFrame) -> DataFrame:
+        """Write the whole ledger and remember which reviews it has."""
+        stored = self.store.write("ledger", ledger)
         self.store.write("reviews_through", self.x.cells.agg(F.max("pulled_at").alias("pulled_at")))
+        return stored
+
+    def run(self) -> DataFrame:
+        """The whole refresh; returns the final ledger as written."""
+        applied = self.reviewed()
+        self.update_labels(applied)
+        ledger = self.store_ledger(self.predicted_ledger(applied))
         self.balance_history()
         self.export_reviews()
         return ledger
 
+    def reset_year(self, year: int) -> DataFrame:
+        """Start a year over; returns the ledger as written.
+
+        Ledger rows dated in the year go, as do their reviews and labels.
+        Their transactions enter anew from the raw table and are predicted
+        from the labels that are left.  The year's balances are replaced.
+        """
+        ledger = self._read("ledger")
+        gone = ledger.where(F.year("txn_date") == year).select("txn_id").checkpoint()
+        for name in ("reviews", "labels"):
+            self.store.write(name, self._read(name).join(gone, "txn_id", "left_anti").select(*STORED_SCHEMAS[name].fieldNames()))
+        again = L.new_ledger_rows(self._read("raw_transactions").join(gone, "txn_id", "left_semi"), self._read("accounts")).checkpoint()
+        kept = ledger.join(gone, "txn_id", "left_anti").select(*ledger.columns)
+        ledger = self.store.write("ledger", kept.unionByName(self.predicted_ledger(again)))
+        first, last = max(self.start, _dt.date(year, 1, 1)), min(self.as_of, _dt.date(year, 12, 31))
+        if first <= last:
+            snaps = B.parent_balances(self._read("raw_balances"), self._read("accounts"))
+            fresh = B.balance_history(ledger, snaps, first, last).withColumn("run_date", F.lit(self.as_of))
+            other = self._read("balance_history").where(F.year("bal_date") != year)
+            self.store.write("balance_history", other.unionByName(fresh))
+        return ledger
+
 
 def refresh_inputs(inputs) -> RefreshInputs:
     """Refresh inputs from an ``Inputs`` accessor of a data folder."""
@@ -254,16 +284,34 @@ def month_ends(first: _dt.date, last: _dt.date) -> list[_dt.date]:
     return out
 
 
-def monthly_replay(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date,
-                   **kwargs) -> DataFrame:
-    """Run the whole refresh once per month end, carrying the stored tables forward."""
-    ledger, previous = None, None
+def _monthly_runs(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date, **kwargs):
+    """One run for each month end, on what had arrived by then; its balances end with the month."""
+    previous = None
     for end in month_ends(first, last):
-        ledger = SyncRun(store, month_view(x, end, previous), **kwargs).run()
+        yield SyncRun(store, month_view(x, end, previous), as_of=end, **kwargs)
         previous = end
+
+
+def monthly_replay(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date, **kwargs) -> DataFrame:
+    """Run the whole refresh once per month end, carrying the stored tables forward."""
+    ledger = None
+    for run in _monthly_runs(store, x, first, last, **kwargs):
+        ledger = run.run()
     return ledger
 
 
+def balance_replay(store: TableStore, x: RefreshInputs, first: _dt.date, last: _dt.date, **kwargs) -> DataFrame:
+    """The balance history that monthly runs leave: each adds the days up to its month end, stored days stay.
+
+    Categories have no part in balances, so nothing is predicted.
+    """
+    history = None
+    for run in _monthly_runs(store, x, first, last, **kwargs):
+        run.store_ledger(run.reviewed())
+        history = run.balance_history()
+    return history
+
+
 # ---- the statement run ------------------------------------------------------
 
 @dataclass
@@ -309,6 +357,12 @@ class StatementRun:
         ordered = df.repartitionByRange(n, *group, "position").sortWithinPartitions(*group, "position")
         return self.store.write(name, ordered, partition_by=group or None)
 
+    def review(self, edits: DataFrame) -> DataFrame:
+        """Merge the statements, take over reviewers' edits, predict the rest, and export it all by owner."""
+        history = self.store.write("statement_history", ST.reviewed_statements(self.merge_statements(), edits))
+        self.export_by_owner()
+        return history
+
     def export_by_owner(self) -> DataFrame:
         exported = ST.export_by_owner(self.store.read("statement_history", S.STATEMENT_HISTORY),
                                       self.x.accounts)
@@ -325,9 +379,9 @@ class StatementRun:
 
     def balance_report(self) -> DataFrame:
         daily = self.store.read("daily_balances")
-        report = self.store.write("balance_report", ST.balance_report(daily, self.x.accounts))
+        report = ST.balance_report(daily, self.x.accounts)
         self.store.write("balance_group_totals", ST.balance_group_totals(report))
-        return report
+        return self.store.write("balance_report", ST.balance_sheet(report))
 
     def run(self) -> DataFrame:
         history = self.merge_statements()

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.merge import first_per_key
 from ledgerline.schemas import MONEY
 from ledgerline.plans.ledger import INPUT_CTES_SQL
 
@@ -68,6 +69,21 @@ def transactions_in_window(raw: DataFrame, start: _dt.date | None = None, end: _
     return raw.where(F.col("txn_date").between(F.lit(start), F.lit(end))).drop("raw_data")
 
 
+def name_stores(ledger: DataFrame, delivered: DataFrame, manual: DataFrame) -> DataFrame:
+    """Ledger rows with their store.
+
+    That is the merchant name of the transaction itself, else the one that
+    most rows of the same description have (a tie goes to the smallest), else
+    the description.  ``delivered`` and ``manual`` hold ``txn_id`` and ``merchant_name``.
+    """
+    typed = manual.where(F.col("merchant_name").rlike(r"(?U)\S"))
+    own = delivered.select("txn_id", "merchant_name").unionByName(typed.select("txn_id", "merchant_name"))
+    rows = ledger.select("txn_id", "txn_name", "txn_date", "txn_amount").join(own, "txn_id", "left").checkpoint()
+    counts = rows.where("txn_name is not null and merchant_name is not null").groupBy("txn_name", "merchant_name").agg(F.count(F.lit(1)).alias("rows"))
+    usual = first_per_key(counts, ["txn_name"], [F.col("rows").desc(), F.col("merchant_name")]).select("txn_name", F.col("merchant_name").alias("usual"))
+    return rows.join(usual, "txn_name", "left").select("txn_id", "txn_name", "txn_date", "txn_amount", F.coalesce("merchant_name", "usual", "txn_name").alias("store"))
+
+
 # ---- the same results in DuckDB SQL ---------------------------------------------
 # Naive statements of the rules above, over the input tables registered as
 # views under their own names; the tests compare the jobs with them.

@@ -19,6 +19,7 @@ from ledgerline.functions import strict_date
 from ledgerline.operators.calendar import day_range
 from ledgerline.operators.merge import first_per_key, merge_keep_stored
 from ledgerline.operators.ordering import with_positions
+from ledgerline.plans.categorize import predict_categories
 from ledgerline.schemas import MONEY
 
 # The columns of each statement layout, in the order of its usual header line.
@@ -39,8 +40,8 @@ LAYOUT_EXTRAS = {
     "extended_nocat": ["addl_desc"],
     "post_date": ["addl_cat", "addl_post_date"],
 }
-# Columns read from a line, more than any layout has: files may hold others too.
-MAX_FIELDS = 16
+# A field of a CSV line that has a comma put before it: quoted, with doubled quotes inside, or up to the next comma.
+CSV_FIELD = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 STATEMENT_DATE = "MM/dd/yyyy"
 
 HISTORY_COLUMNS = ["txn_key", "account", "txn_date", "txn_desc", "txn_amount", "txn_cat",
@@ -48,10 +49,13 @@ HISTORY_COLUMNS = ["txn_key", "account", "txn_date", "txn_desc", "txn_amount", "
 
 
 def _fields(line):
-    """The fields of a CSV line as an array; those that the line lacks are null."""
-    names = [f"c{i}" for i in range(MAX_FIELDS)]
-    parsed = F.from_csv(line, ", ".join(f"{n} STRING" for n in names), {"mode": "PERMISSIVE", "escape": '"'})
-    return F.array(*[parsed[n] for n in names])
+    """The fields of a CSV line as an array, however many it has; empty ones are null."""
+    def plain(field):
+        quoted = field.startswith('"') & field.endswith('"') & (F.char_length(field) > 1)
+        return (F.when(quoted, F.replace(F.substring(field, F.lit(2), F.char_length(field) - 2), F.lit('""'), F.lit('"')))
+                .when(field != "", field))
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1)), plain)
 
 
 def _named(name: str):
@@ -65,6 +69,11 @@ def _amount(name: str):
     return F.when(F.trim(F.coalesce(text, F.lit(""))) == "", F.lit(0).cast(MONEY)).otherwise(text.try_cast(MONEY))
 
 
+def _has(*names: str):
+    """Whether the file has any of these columns."""
+    return F.arrays_overlap("__names", F.array(*map(F.lit, names)))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """The column names of every file, from its line 0."""
     return (lines.where(F.col("line_no") == 0).groupBy("account", "file_name")
@@ -79,7 +88,8 @@ def parsed_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     without a header, or with one that lacks the layout's date column, is read
     in the layout's usual order.  Adds ``clean`` (the line without trailing
     blanks and carriage return), ``txn_date`` (null when the date field is not
-    a ``MM/dd/yyyy`` date) and ``txn_amount`` (null when it can't be read).
+    a ``MM/dd/yyyy`` date) and ``txn_amount`` (null when it can't be read or
+    the file has no column for it).
     """
     layouts = accounts.select("account", "layout")
     body = (lines.where(F.col("line_no") > 0).join(layouts, "account", "left")
@@ -90,8 +100,8 @@ def parsed_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     rows = (body.withColumn("clean", F.regexp_replace("line", r"[ \r]+$", ""))
             .withColumn("__fields", _fields(F.col("clean")))
             .withColumn("__names", F.when(F.array_contains("__header", date_name), F.col("__header")).otherwise(usual)))
-    amount = (F.when(F.col("layout") == "debit_credit", _amount("Debit") + _amount("Credit"))
-              .when(F.col("layout").isin(*NEGATIVE_OUT), -_amount("Amount")).otherwise(_amount("Amount")))
+    amount = (F.when(F.col("layout") == "debit_credit", F.when(_has("Debit", "Credit"), _amount("Debit") + _amount("Credit")))
+              .when(_has("Amount"), F.when(F.col("layout").isin(*NEGATIVE_OUT), -_amount("Amount")).otherwise(_amount("Amount"))))
     day = F.when(F.col("layout") == "post_date", _named("Transaction Date")).otherwise(_named("Date"))
     return rows.withColumns({"txn_date": strict_date(day, STATEMENT_DATE), "txn_amount": amount.cast(MONEY)})
 
@@ -262,6 +272,30 @@ def balance_report(daily: DataFrame, accounts: DataFrame) -> DataFrame:
     return daily.join(types, "account").select("account", "bal_date", "balance", "balance_type")
 
 
+def balance_sheet(report: DataFrame) -> DataFrame:
+    """The balance detail under the column names of the report that is handed out."""
+    return report.select(F.col("account").alias("Account"), F.col("bal_date").alias("Date"), F.col("balance").alias("Balance"), F.col("balance_type").alias("Account Type"))
+
+
+def reviewed_statements(history: DataFrame, edits: DataFrame) -> DataFrame:
+    """The history after its reviewers: their categories, and predictions for all rows they left open.
+
+    Per key the last edit with a category counts, an empty one included.  A
+    row that got one other than 'No Category' is complete and a label for
+    the rest, which take the vote of the labels with the nearest descriptions.
+    """
+    last = first_per_key(edits.where("txn_key is not null and txn_cat is not null"), ["txn_key"], [F.col("pulled_at").desc(), F.col("edit_id").desc()])
+    given = last.where(F.col("txn_cat") != "No Category").select("txn_key", F.col("txn_cat").alias("__given"))
+    rows = history.join(given, "txn_key", "left").checkpoint()
+    known = rows.where("__given is not null")
+    labels = with_positions(known.select("txn_key", F.col("txn_desc").alias("label_name"), F.col("__given").alias("label_cat")), [F.col("txn_key")], name="label_pos", start=0)
+    waiting = rows.where("__given is null").select(F.col("txn_key").alias("txn_id"), F.col("txn_desc").alias("txn_name"), F.lit("").alias("txn_cat"), F.lit(False).alias("txn_cat_flag"))
+    voted = predict_categories(waiting, labels).select(F.col("txn_id").alias("txn_key"), F.col("txn_cat").alias("__voted"))
+    changed = {"txn_cat": F.coalesce("__given", "__voted", "txn_cat"),
+               "txn_cond_fmt": F.when(F.col("__given").isNotNull(), F.lit("Complete")).otherwise(F.col("txn_cond_fmt"))}
+    return rows.join(voted, "txn_key", "left").select(*[changed[c].alias(c) if c in changed else c for c in history.columns])
+
+
 # Balance-type groups of the summary report; a type can count in several.
 BALANCE_GROUPS = [
     ("Savings+Checking+CC", "Savings"), ("Savings+Checking+CC", "Checking"),

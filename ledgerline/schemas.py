@@ -142,7 +142,7 @@ REVIEWS = _schema(
 LABELS = _schema(("txn_id", StringType()), ("txn_name", StringType()), ("txn_cat", StringType()))
 
 BALANCE_HISTORY = _schema(
-    ("account_name_parent", StringType()), ("bal_date", DateType()), ("bal_processed", MONEY),
+    ("account_name_parent", StringType()), ("bal_date", DateType()), ("bal_processed", MONEY), ("run_date", DateType()),
 )
 
 STATEMENT_HISTORY = _schema(
