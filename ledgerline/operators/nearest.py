@@ -1,16 +1,18 @@
 """The nearest strings by edit distance, as one join on Spark's own functions.
 
-Every name gets an upper limit first: the distance of its ``k``-th best
-among a few likely labels, those that share a word and a similar length.
-No label beyond that limit can be among its ``k`` nearest, so the search
-itself drops most pairs before it measures them:
-
-* Names meet labels in an equi-join on length; lengths further apart than
-  the limit never meet.
-* A signature of 256 bits per name marks its characters, repeats included.
-  An edit adds or removes at most one character, so two names are at least
-  as far apart as the bits that only one of them has.
-* The rest is measured with ``levenshtein``, which gives up at the limit.
+A signature of 512 bits marks a name's characters, repeats included.  An edit
+adds or removes at most one character, so two names are at least as far
+apart as the bits that only one of them has.  This lower bound is cheap, a
+distance is not, so the search goes in three steps:
+
+* Among labels of similar length, those with the lowest bounds are likely to
+  be near.  Counts per bound tell how low it must be for a few dozen of them.
+* These are measured.  The ``k``-th smallest distance is the name's limit: no
+  label beyond it can be among its ``k`` nearest.
+* All labels whose length and bound stay within the limit are measured with
+  ``levenshtein``, which gives up at the limit.
+
+Names meet labels in equi-joins on length, so lengths too far apart never meet.
 
 Name lengths are much alike, so each length is split in ``SALTS`` parts by
 name, and labels go to every part.
@@ -25,13 +27,13 @@ from pyspark.sql import functions as F
 LENGTH_STEP = 4
 # Parts that the names of one length are split in.
 SALTS = 16
-# Likely labels tried for each word of a name.
-LIKELY_PER_WORD = 30
-# Likely labels measured, as a multiple of the labels wanted.
-MEASURED = 3
+# Likely labels measured for a limit, as a multiple of the labels wanted.
+MEASURED = 6
 # A signature: this many longs of 64 bits, counting up to this many repeats of a character.
-SIGNATURE_LONGS = 4
-MOST_REPEATS = 6
+SIGNATURE_LONGS = 8
+MOST_REPEATS = 8
+# A beginning of this many characters costs no edits where two names share it, so it is not measured.
+HEAD = 10
 
 
 def _signature(text: str) -> list[Column]:
@@ -41,7 +43,7 @@ def _signature(text: str) -> list[Column]:
     def bit(char: Column, i: Column) -> Column:
         repeats = sum((F.coalesce(F.get(F.col("__chars"), i - back) == char, F.lit(False)).cast("int")
                        for back in range(1, MOST_REPEATS)), F.lit(0))
-        return F.pmod(F.hash(char, repeats), F.lit(64 * SIGNATURE_LONGS))
+        return (F.ascii(char) * MOST_REPEATS + repeats) % (64 * SIGNATURE_LONGS)
 
     def long(n: int) -> Column:
         own = F.filter("__bits", lambda b: F.floor(b / 64) == n)
@@ -52,9 +54,10 @@ def _signature(text: str) -> list[Column]:
 
 
 def _signed(names: DataFrame, text: str, side: str) -> DataFrame:
-    """Add the length and signature columns of ``text``, named after ``side``."""
+    """Add the length, beginning, rest and signature of ``text`` as columns named after ``side``."""
     chars, bits, *longs = _signature(text)
-    return (names.withColumn(f"{side}len", F.char_length(text))
+    return (names.withColumns({f"{side}len": F.char_length(text), f"{side}head": F.substring(text, 1, HEAD),
+                               f"{side}rest": F.substring(text, HEAD + 1, 2 ** 31 - 1)})
             .withColumn("__chars", chars).withColumn("__bits", bits)
             .withColumns({f"{side}{n}": value for n, value in enumerate(longs)})
             .drop("__chars", "__bits"))
@@ -64,41 +67,49 @@ def _step(length: Column) -> Column:
     return F.floor(length / LENGTH_STEP).cast("int")
 
 
-def _word_keys(text: str, length: str) -> Column:
-    """Keys under which likely labels are found: each word with the length, and one key for all."""
-    words = F.array_distinct(F.split(F.lower(F.trim(F.col(text))), r"[^\p{L}]+"))
-    keyed = F.transform(words, lambda w: F.struct(w.alias("word"), _step(F.col(length)).alias("step")))
-    return F.concat(keyed, F.array(F.struct(F.lit("").alias("word"), F.lit(-1).alias("step"))))
-
-
 def _only(a: list[Column], b: list[Column]) -> Column:
     """How many bits signature ``a`` has that ``b`` lacks."""
     return sum((F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(a, b)), F.lit(0))
 
 
-def _limits(queries: DataFrame, labels: DataFrame, k: int, tasks: int) -> DataFrame:
-    """Per query name, the distance of the ``k``-th best of its likely labels, if it has as many.
+def _distance(*limit: str) -> Column:
+    """The edit distance of a pair; -1 beyond the column ``limit``, if one is given."""
+    same = F.col("qhead") == F.col("lhead")
+    return F.call_function("levenshtein", F.when(same, F.col("qrest")).otherwise(F.col("qname")),
+                           F.when(same, F.col("lrest")).otherwise(F.col("label_name")), *map(F.col, limit))
 
-    Of the labels found by word, only those with the most similar
-    signatures are measured.
-    """
-    longs = range(SIGNATURE_LONGS)
-    by_word = Window.partitionBy("key").orderBy("first_pos")
-    label = F.struct("label_name", *[f"l{n}" for n in longs])
-    likely = (labels.select("first_pos", label.alias("label"), F.explode(_word_keys("label_name", "llen")).alias("key"))
-              .withColumn("__r", F.row_number().over(by_word))
-              .where(F.col("__r") <= max(k, LIKELY_PER_WORD)).select("key", "label"))
-    tried = (queries.select("qname", *[f"q{n}" for n in longs], F.explode(_word_keys("qname", "qlen")).alias("key"))
-             .join(likely, "key").repartition(tasks, "qname").groupBy("qname", *[f"q{n}" for n in longs]).agg(F.collect_set("label").alias("likely")))
-    own = [F.col(f"q{n}") for n in longs]
 
-    def unlike(x: Column) -> Column:
-        bits = [x[f"l{n}"] for n in longs]
-        return F.struct((_only(own, bits) + _only(bits, own)).alias("bits"), x["label_name"].alias("label_name"))
+def _meet(asked: DataFrame, labels: DataFrame, first: Column, last: Column, tasks: int) -> DataFrame:
+    """Pair names with all labels in the length steps ``first`` to ``last``; ``bound`` is the least distance possible."""
+    asked = (asked.withColumn("step", F.explode(F.sequence(first, last)))
+             .withColumn("salt", F.pmod(F.hash("qname"), F.lit(SALTS))).repartition(tasks, "step", "salt"))
+    offered = (labels.withColumn("step", _step(F.col("llen")))
+               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).repartition(tasks, "step", "salt"))
+    q, label = ([F.col(f"{side}{n}") for n in range(SIGNATURE_LONGS)] for side in "ql")
+    bound = F.greatest(_only(q, label), _only(label, q), F.abs(F.col("qlen") - F.col("llen")))
+    return asked.join(offered, ["step", "salt"]).withColumn("bound", bound)
+
 
-    alike = F.slice(F.sort_array(F.transform("likely", unlike)), 1, MEASURED * k)
-    distances = F.sort_array(F.transform(alike, lambda x: F.levenshtein(F.col("qname"), x["label_name"])))
-    return tried.select("qname", F.get(distances, F.lit(k - 1)).alias("limit"))
+def _reached(pairs: DataFrame, value: str, count: int, name: str) -> DataFrame:
+    """Per name, the smallest ``value`` that ``count`` of its pairs stay within; names with fewer pairs are left out."""
+    so_far = F.sum("pairs").over(Window.partitionBy("qname").orderBy(value))
+    return (pairs.groupBy("qname", value).agg(F.count(F.lit(1)).alias("pairs")).withColumn("so_far", so_far)
+            .where(F.col("so_far") >= count).groupBy("qname").agg(F.min(value).alias(name)))
+
+
+def _limits(queries: DataFrame, labels: DataFrame, longest: int, k: int, tasks: int) -> DataFrame:
+    """Per query name, the distance of the ``k``-th best of its likely labels, if it has as many."""
+    # A name longer than nearly all labels is compared with all of the longest ones.
+    long = labels.select("llen").orderBy(F.desc("llen")).limit(MEASURED * k).agg(F.min("llen")).first()[0] or 0
+    own = _step(F.least(F.col("qlen"), F.lit(long)))
+    last = F.when(F.col("qlen") > long, _step(F.lit(longest))).otherwise(own + 1)
+
+    def similar(asked: DataFrame) -> DataFrame:
+        return _meet(asked, labels, own - 1, last, tasks)
+
+    low = _reached(similar(queries), "bound", MEASURED * k, "low")
+    likely = similar(queries.join(low, "qname", "left")).where(F.col("low").isNull() | (F.col("bound") <= F.col("low")))
+    return _reached(likely.select("qname", _distance().alias("distance")), "distance", k, "limit")
 
 
 def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within: int | None = None) -> DataFrame:
@@ -114,24 +125,15 @@ def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within
     # but costly partitions.
     tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     queries = _signed(query_names.where("qname is not null").select("qname").distinct().repartition(tasks), "qname", "q").checkpoint()
-    labels = _signed(label_names.where("label_name is not null").select("label_name", "first_pos"), "label_name", "l").checkpoint()
+    labels = _signed(label_names.where("label_name is not null").select("label_name", "first_pos").repartition(tasks), "label_name", "l").checkpoint()
     longest = labels.agg(F.max("llen")).first()[0] or 0
 
     limit = F.coalesce("limit", F.greatest("qlen", F.lit(longest)))
-    limited = queries.join(_limits(queries, labels, k, tasks), "qname", "left").withColumn(
-        "limit", limit if within is None else F.least(limit, F.lit(within)))
-    lengths = F.sequence(_step(F.greatest(F.col("qlen") - F.col("limit"), F.lit(0))),
-                         _step(F.greatest(F.least(F.col("qlen") + F.col("limit"), F.lit(longest)), F.col("qlen") - F.col("limit"), F.lit(0))))
-    asked = (limited.withColumn("step", F.explode(lengths))
-             .withColumn("salt", F.pmod(F.hash("qname"), F.lit(SALTS))).repartition(tasks, "step", "salt"))
-    offered = (labels.withColumn("step", _step(F.col("llen")))
-               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).repartition(tasks, "step", "salt"))
-
-    q, label = ([F.col(f"{side}{n}") for n in range(SIGNATURE_LONGS)] for side in "ql")
-    distance = F.call_function("levenshtein", F.col("qname"), F.col("label_name"), F.col("limit"))
-    near = (asked.join(offered, ["step", "salt"])
-            .where((_only(q, label) <= F.col("limit")) & (_only(label, q) <= F.col("limit")))
-            .where(distance >= 0)
-            .select("qname", "label_name", "first_pos", distance.alias("distance")))
+    limited = (queries.join(_limits(queries, labels, longest, k, tasks), "qname", "left")
+               .withColumn("limit", limit if within is None else F.least(limit, F.lit(within))).checkpoint())
+    shortest = F.greatest(F.col("qlen") - F.col("limit"), F.lit(0))
+    near = (_meet(limited, labels, _step(shortest), _step(F.greatest(F.least(F.col("qlen") + F.col("limit"), F.lit(longest)), shortest)), tasks)
+            .where(F.col("bound") <= F.col("limit"))
+            .select("qname", "label_name", "first_pos", _distance("limit").alias("distance")).where("distance >= 0"))
     best = Window.partitionBy("qname").orderBy("distance", "first_pos")
     return near.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k).drop("__r")
