@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_root, ship_package
 
 CANDIDATES, QUERIES, SEEDS = 4096, 1024, 2048
-#: Groups of lengths per doubling, and the longest vector (as whole numbers) whose scores are sure to fit a long.
-STEPS, LONGEST = 8, 2.0 ** 31
+#: Groups of lengths per doubling, and the bound of components as whole numbers.
+STEPS, LARGEST = 8, 2.0 ** 62
+#: The highest score a long can hold.
+HIGHEST = 2 ** 63 - 1
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -47,14 +49,14 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id`` and ``v``: floor(scale * x) of every component, and its length.
 
-    Vectors that are null, hold null or non-finite components, or are too
-    long for exact scores are left out.
+    Vectors that are null or hold null or non-finite components are left
+    out, as are those with a component of 2 ** 62 or more after scaling.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LONGEST / scale))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST / scale))
     v = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     return (vectors.where("vec_id is not null and embedding is not null").where(finite).select("vec_id", v.alias("v"))
-            .withColumn("length", length).where(F.col("length") < LONGEST))
+            .withColumn("length", length))
 
 
 def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
@@ -77,6 +79,15 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
+def _scores(vectors: np.ndarray, query: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Exact inner products; ``reach`` is the product of the lengths, which tells where a long may not do."""
+    scores = vectors @ query
+    for k in np.flatnonzero(reach >= 2.0 ** 62).tolist():
+        exact = sum(a * b for a, b in zip(vectors[k].tolist(), query.tolist(), strict=True))
+        scores[k] = max(-HIGHEST, min(exact, HIGHEST))
+    return scores
+
+
 def _search_block(queries: np.ndarray, query_ids: np.ndarray, limits: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                   rotation: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
     """(query, vector, score) of each query's k best in a block that reach its limit."""
@@ -99,7 +110,7 @@ def _search_block(queries: np.ndarray, query_ids: np.ndarray, limits: np.ndarray
             near = np.flatnonzero(row) + at
             near = near[ids[near] != query_ids[q]]
             if len(near):
-                scores = np.append(found[q][0], vectors[near] @ queries[q])
+                scores = np.append(found[q][0], _scores(vectors[near], queries[q], lengths[near] * query_lengths[q]))
                 own = np.append(found[q][1], ids[near])
                 best = _best(scores, own, k)
                 found[q] = scores[best], own[best]
@@ -116,8 +127,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     queries.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     ties go to smaller ids.  A vector is never matched with rows of its own
     id.  Shorter vectors count as filled up with zeros, repeated rows count
-    once, and rows with one id but different vectors stay apart.  See
-    ``whole_vectors`` for the rows that take no part.
+    once, and rows with one id but different vectors stay apart.  Scores
+    beyond the range of a long are given as its highest or lowest value.
+    See ``whole_vectors`` for the rows that take no part.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -130,15 +142,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     rotation = _rotation(own, width)
 
     seeds = own.select("vec_id", "v", "length").distinct().orderBy(F.desc("length"), "vec_id").limit(SEEDS).select("vec_id", "v").toArrow()
-    seed_ids, seed_rows = seeds["vec_id"].to_numpy(), _matrix(seeds["v"].combine_chunks(), width)
+    seed_ids, seed_rows = seeds["vec_id"].to_numpy(), _matrix(seeds["v"].combine_chunks(), width).astype(float)
 
     @F.arrow_udf("double")
     def first_limit(ids: pa.Array, v: pa.Array) -> pa.Array:
         """The k-th best score among the seeds, which no worse vector can enter the result with."""
         if len(seed_ids) <= k or not len(ids):
             return pa.array(np.full(len(ids), -np.inf))
-        scores = np.where(ids.to_numpy()[:, None] == seed_ids, np.iinfo(np.int64).min, _matrix(v, width) @ seed_rows.T)
-        return pa.array(np.partition(scores, -k, axis=1)[:, -k].astype(float) * (1 - 1e-12) - 1)
+        rows = _matrix(v, width).astype(float)
+        scores = np.where(ids.to_numpy()[:, None] == seed_ids, -np.inf, rows @ seed_rows.T)
+        rounding = 1e-12 * np.linalg.norm(rows, axis=1) * np.linalg.norm(seed_rows, axis=1).max() + 1
+        return pa.array(np.minimum(np.partition(scores, -k, axis=1)[:, -k], float(HIGHEST) * (1 - 1e-12)) - rounding)
 
     # A few hundred levels at most, however many vectors there are.
     levels = own.groupBy("level").agg(F.max("length").alias("longest"), F.ceil(F.count(F.lit(1)) / CANDIDATES).alias("blocks")).checkpoint()

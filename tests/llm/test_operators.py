@@ -132,6 +132,21 @@ def test_top_k_equals_brute_force(spark):
     assert topk_search.top_k(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_top_k_keeps_very_long_vectors(spark):
+    pick = np.random.default_rng(2)
+    sizes = [1.0, 1e7, 3e7, 1e12]
+    vectors = [(sizes[i % 4] * pick.normal(size=4)).tolist() for i in range(40)]
+    whole = [[int(np.floor(256 * x)) for x in v] for v in vectors]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    got = {}
+    for r in topk_search.top_k(table, F.col("vec_id") < 8).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    highest = 2 ** 63 - 1
+    for q in range(8):
+        scores = [max(-highest, min(sum(a * b for a, b in zip(whole[q], v, strict=True)), highest)) for v in whole]
+        assert got[q] == [(i, scores[i]) for i in sorted(set(range(40)) - {q}, key=lambda i, s=scores: (-s[i], i))[:5]]
+
+
 def test_fingerprints_survive_shifts_and_wrap_around(docs, empty):
     text = prose(5, 900)
     assert fingerprint.likeness(fingerprint.fingerprint(text), fingerprint.fingerprint("some new words " + text)) > 0.9
