@@ -1,115 +1,97 @@
-"""The nearest strings by edit distance, as one join on Spark's own functions.
+"""The nearest strings by edit distance, in blocks of names of similar length.
 
-A signature of 512 bits marks a name's characters, repeats included.  An edit
-adds or removes at most one character, so two names are at least as far
-apart as the bits that only one of them has.  This lower bound is cheap, a
-distance is not, so the search goes in three steps:
+A pair is measured only where it may matter:
 
-* Among labels of similar length, those with the lowest bounds are likely to
-  be near.  Counts per bound tell how low it must be for a few dozen of them.
-* These are measured.  The ``k``-th smallest distance is the name's limit: no
-  label beyond it can be among its ``k`` nearest.
-* All labels whose length and bound stay within the limit are measured with
-  ``levenshtein``, which gives up at the limit.
+* Each block of names first meets the two blocks of labels closest to it in
+  length.  The labels that share most characters with a name are measured;
+  the ``k``-th smallest distance is the name's limit, as no label beyond it
+  can be among its ``k`` nearest.
+* Then it meets all blocks of labels whose lengths are within its limits.
+  Labels are measured if length and characters do not put them beyond the limit.
 
-Names meet labels in equi-joins on length, so lengths too far apart never meet.
-
-Name lengths are much alike, so each length is split in ``SALTS`` parts by
-name, and labels go to every part.
+Only a block of names and a block of labels ever meet in one task, and both
+are of bounded size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lengths are joined in steps of this many code points.
-LENGTH_STEP = 4
-# Parts that the names of one length are split in.
-SALTS = 16
+from ledgerline.operators.edit_distance import Names, distances, least_distances
+from ledgerline.session import checkpoint_root, ship_package
+
+# Names and labels in a block, about.
+NAMES, LABELS = 1024, 4096
 # Likely labels measured for a limit, as a multiple of the labels wanted.
 MEASURED = 6
-# A signature: this many longs of 64 bits, counting up to this many repeats of a character.
-SIGNATURE_LONGS = 8
-MOST_REPEATS = 8
-# A beginning of this many characters costs no edits where two names share it, so it is not measured.
-HEAD = 10
-
-
-def _signature(text: str) -> list[Column]:
-    """One bit for each character of ``text`` and its how-manieth occurrence, as longs."""
-    chars = F.sort_array(F.split(F.col(text), ""))
-
-    def bit(char: Column, i: Column) -> Column:
-        repeats = sum((F.coalesce(F.get(F.col("__chars"), i - back) == char, F.lit(False)).cast("int")
-                       for back in range(1, MOST_REPEATS)), F.lit(0))
-        return (F.ascii(char) * MOST_REPEATS + repeats) % (64 * SIGNATURE_LONGS)
-
-    def long(n: int) -> Column:
-        own = F.filter("__bits", lambda b: F.floor(b / 64) == n)
-        return F.aggregate(own, F.lit(0).cast("long"),
-                           lambda all_, b: all_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b % 64)))
-
-    return [chars, F.transform("__chars", bit), *[long(n) for n in range(SIGNATURE_LONGS)]]
-
-
-def _signed(names: DataFrame, text: str, side: str) -> DataFrame:
-    """Add the length, beginning, rest and signature of ``text`` as columns named after ``side``."""
-    chars, bits, *longs = _signature(text)
-    return (names.withColumns({f"{side}len": F.char_length(text), f"{side}head": F.substring(text, 1, HEAD),
-                               f"{side}rest": F.substring(text, HEAD + 1, 2 ** 31 - 1)})
-            .withColumn("__chars", chars).withColumn("__bits", bits)
-            .withColumns({f"{side}{n}": value for n, value in enumerate(longs)})
-            .drop("__chars", "__bits"))
-
-
-def _step(length: Column) -> Column:
-    return F.floor(length / LENGTH_STEP).cast("int")
-
+# Names whose pairs are measured together.
+AT_ONCE = 64
+# Tasks that pairs of blocks are dealt to, at most.
+MOST_TASKS = 2000
+NO_LIMIT = 2 ** 31 - 1
 
-def _only(a: list[Column], b: list[Column]) -> Column:
-    """How many bits signature ``a`` has that ``b`` lacks."""
-    return sum((F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(a, b)), F.lit(0))
 
+def _blocks(names: DataFrame, name: str, size: int, block: str) -> tuple[DataFrame, int]:
+    """Number blocks of about ``size`` names of similar length; returns the rows and how many blocks there may be."""
+    count = -(-names.count() // size) or 1
+    ranged = names.repartitionByRange(count, F.char_length(name), name)
+    return ranged.withColumn(block, F.spark_partition_id()).checkpoint(), count
 
-def _distance(*limit: str) -> Column:
-    """The edit distance of a pair; -1 beyond the column ``limit``, if one is given."""
-    same = F.col("qhead") == F.col("lhead")
-    return F.call_function("levenshtein", F.when(same, F.col("qrest")).otherwise(F.col("qname")),
-                           F.when(same, F.col("lrest")).otherwise(F.col("label_name")), *map(F.col, limit))
 
+def _search(names: pa.Table, labels: pa.Table, k: int, likely_only: bool) -> pa.Table:
+    """The ``k`` nearest labels of each name within its limit, as far as this block of labels has them.
 
-def _meet(asked: DataFrame, labels: DataFrame, first: Column, last: Column, tasks: int) -> DataFrame:
-    """Pair names with all labels in the length steps ``first`` to ``last``; ``bound`` is the least distance possible."""
-    asked = (asked.withColumn("step", F.explode(F.sequence(first, last)))
-             .withColumn("salt", F.pmod(F.hash("qname"), F.lit(SALTS))).repartition(tasks, "step", "salt"))
-    offered = (labels.withColumn("step", _step(F.col("llen")))
-               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).repartition(tasks, "step", "salt"))
-    q, label = ([F.col(f"{side}{n}") for n in range(SIGNATURE_LONGS)] for side in "ql")
-    bound = F.greatest(_only(q, label), _only(label, q), F.abs(F.col("qlen") - F.col("llen")))
-    return asked.join(offered, ["step", "salt"]).withColumn("bound", bound)
-
-
-def _reached(pairs: DataFrame, value: str, count: int, name: str) -> DataFrame:
-    """Per name, the smallest ``value`` that ``count`` of its pairs stay within; names with fewer pairs are left out."""
-    so_far = F.sum("pairs").over(Window.partitionBy("qname").orderBy(value))
-    return (pairs.groupBy("qname", value).agg(F.count(F.lit(1)).alias("pairs")).withColumn("so_far", so_far)
-            .where(F.col("so_far") >= count).groupBy("qname").agg(F.min(value).alias(name)))
-
-
-def _limits(queries: DataFrame, labels: DataFrame, longest: int, k: int, tasks: int) -> DataFrame:
-    """Per query name, the distance of the ``k``-th best of its likely labels, if it has as many."""
-    # A name longer than nearly all labels is compared with all of the longest ones.
-    long = labels.select("llen").orderBy(F.desc("llen")).limit(MEASURED * k).agg(F.min("llen")).first()[0] or 0
-    own = _step(F.least(F.col("qlen"), F.lit(long)))
-    last = F.when(F.col("qlen") > long, _step(F.lit(longest))).otherwise(own + 1)
-
-    def similar(asked: DataFrame) -> DataFrame:
-        return _meet(asked, labels, own - 1, last, tasks)
-
-    low = _reached(similar(queries), "bound", MEASURED * k, "low")
-    likely = similar(queries.join(low, "qname", "left")).where(F.col("low").isNull() | (F.col("bound") <= F.col("low")))
-    return _reached(likely.select("qname", _distance().alias("distance")), "distance", k, "limit")
+    With ``likely_only``, the nearest of those labels that share most characters with the name.
+    """
+    names = names.take(pc.sort_indices(pc.utf8_length(names["qname"])))
+    asked, offered = Names.of(names["qname"].to_pylist()), Names.of(labels["label_name"].to_pylist())
+    limits, positions = names["limit"].to_numpy(), labels["first_pos"].to_numpy()
+    own, signatures = asked.signatures(), offered.signatures()
+    sizes = np.bitwise_count(signatures).sum(axis=0).astype(np.int16)
+    measured = min(MEASURED * k, len(positions))
+    found = []
+    for start in range(0, len(limits), AT_ONCE):
+        batch = np.arange(start, min(start + AT_ONCE, len(limits)))
+        near = []
+        for q in batch:
+            least = least_distances(own[:, q], asked.lengths[q], signatures, sizes, offered)
+            near.append(np.argpartition(least, measured - 1)[:measured] if likely_only else np.flatnonzero(least <= limits[q]))
+        left, right = np.repeat(batch, [len(n) for n in near]), np.concatenate(near)
+        distance = distances(asked, offered, left, right)
+        within = distance <= limits[left]
+        left, right, distance = left[within], right[within], distance[within]
+        order = np.lexsort((positions[right], distance, left))
+        left = left[order]
+        best = np.arange(len(left)) - np.searchsorted(left, left) < k
+        found.append((left[best], right[order][best], distance[order][best]))
+    left, right, distance = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"qname": names["qname"].take(left), "label_name": labels["label_name"].take(right),
+                     "first_pos": labels["first_pos"].take(right), "distance": pa.array(distance, pa.int32())})
+
+
+def _meet(asked: DataFrame, labels: DataFrame, pairs: DataFrame, most: int, k: int, likely_only: bool) -> DataFrame:
+    """Search each pair of blocks in ``pairs``, of which there are at most ``most``."""
+    def search(names: pa.Table, offered: pa.Table) -> pa.Table:
+        if names.num_rows and offered.num_rows:
+            return _search(names, offered, k, likely_only)
+        return pa.table({"qname": pa.array([], pa.string()), "label_name": pa.array([], pa.string()),
+                         "first_pos": pa.array([], pa.int64()), "distance": pa.array([], pa.int32())})
+
+    both = ["names_block", "labels_block"]
+    # A count given by hand keeps adaptive execution from merging these small
+    # but costly partitions.
+    tasks = min(most, MOST_TASKS)
+    names = asked.join(F.broadcast(pairs), "names_block").select(*both, "qname", "limit").repartition(tasks, *both)
+    # Both sides have these columns from the same pairs, so one side gets its own.
+    own = [F.col(c).alias(f"of_{c}") for c in both]
+    offered = labels.join(F.broadcast(pairs), "labels_block").select(*own, "label_name", "first_pos")
+    offered = offered.repartition(tasks, *[f"of_{c}" for c in both])
+    return (names.groupBy(*both).cogroup(offered.groupBy(*[f"of_{c}" for c in both]))
+            .applyInArrow(search, "qname string, label_name string, first_pos long, distance int"))
 
 
 def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within: int | None = None) -> DataFrame:
@@ -121,19 +103,28 @@ def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within
     Returns ``qname, label_name, first_pos, distance``.
     """
     spark = query_names.sparkSession
-    # A count given by hand keeps adaptive execution from merging these small
-    # but costly partitions.
-    tasks = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    queries = _signed(query_names.where("qname is not null").select("qname").distinct().repartition(tasks), "qname", "q").checkpoint()
-    labels = _signed(label_names.where("label_name is not null").select("label_name", "first_pos").repartition(tasks), "label_name", "l").checkpoint()
-    longest = labels.agg(F.max("llen")).first()[0] or 0
-
-    limit = F.coalesce("limit", F.greatest("qlen", F.lit(longest)))
-    limited = (queries.join(_limits(queries, labels, longest, k, tasks), "qname", "left")
-               .withColumn("limit", limit if within is None else F.least(limit, F.lit(within))).checkpoint())
-    shortest = F.greatest(F.col("qlen") - F.col("limit"), F.lit(0))
-    near = (_meet(limited, labels, _step(shortest), _step(F.greatest(F.least(F.col("qlen") + F.col("limit"), F.lit(longest)), shortest)), tasks)
-            .where(F.col("bound") <= F.col("limit"))
-            .select("qname", "label_name", "first_pos", _distance("limit").alias("distance")).where("distance >= 0"))
+    ship_package(spark)
+    checkpoint_root(spark)
+    most = NO_LIMIT if within is None else within
+    queries, n = _blocks(query_names.where("qname is not null").select("qname").distinct(), "qname", NAMES, "names_block")
+    labels, m = _blocks(label_names.where("label_name is not null").select("label_name", F.col("first_pos").cast("long")),
+                        "label_name", LABELS, "labels_block")
+    length = F.char_length("label_name")
+    label_blocks = labels.groupBy("labels_block").agg(F.min(length).alias("shortest"), F.max(length).alias("longest"), F.avg(length).alias("usual"))
+
+    usual = queries.groupBy("names_block").agg(F.avg(F.char_length("qname")).alias("own"))
+    closest = Window.partitionBy("names_block").orderBy(F.abs(F.col("own") - F.col("usual")), "labels_block")
+    first = (usual.crossJoin(label_blocks).withColumn("__r", F.row_number().over(closest)).where(F.col("__r") <= 2)
+             .select("names_block", "labels_block"))
+    likely = _meet(queries.withColumn("limit", F.lit(NO_LIMIT)), labels, first, 2 * n, k, likely_only=True)
+    limits = likely.groupBy("qname").agg(F.get(F.sort_array(F.collect_list("distance")), F.lit(k - 1)).alias("limit"))
+    limited = (queries.join(limits, "qname", "left")
+               .withColumn("limit", F.least(F.coalesce("limit", F.lit(NO_LIMIT)), F.lit(most))).checkpoint())
+
+    # In bigint, as a length and no limit exceed an int.
+    reach = limited.groupBy("names_block").agg(F.min(F.char_length("qname") - F.col("limit").cast("long")).alias("low"),
+                                               F.max(F.char_length("qname") + F.col("limit").cast("long")).alias("high"))
+    pairs = reach.join(label_blocks, (F.col("longest") >= F.col("low")) & (F.col("shortest") <= F.col("high"))).select("names_block", "labels_block")
+    near = _meet(limited, labels, pairs, n * m, k, likely_only=False)
     best = Window.partitionBy("qname").orderBy("distance", "first_pos")
     return near.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k).drop("__r")

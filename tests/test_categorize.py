@@ -1,11 +1,15 @@
 """Category prediction against a brute-force version that scores every pair."""
 
 import os
+import random
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators import nearest
+from ledgerline.operators.edit_distance import Names, distances, least_distances
 from ledgerline.plans import categorize as C
 from ledgerline.sources.tables import Inputs
 
@@ -60,6 +64,34 @@ def test_names_of_unlike_lengths_and_ties(spark):
         assert got == expected
 
 
+def test_distances_of_many_pairs_equal_spark(spark):
+    """Names around the 64 characters that one number holds, and much longer ones."""
+    rng = random.Random(3)
+    names = ["".join(rng.choice("ab é日#") for _ in range(n)) for n in (0, 1, 7, 40, 63, 64, 65, 127, 128, 129, 300) for _ in range(3)]
+    pairs = [(i, j) for i in range(len(names)) for j in range(len(names))]
+    rows = spark.createDataFrame([(i, j, names[i], names[j]) for i, j in pairs], "i int, j int, a string, b string")
+    expected = [r.d for r in rows.select("i", "j", F.levenshtein("a", "b").alias("d")).orderBy("i", "j").collect()]
+    coded = Names.of(names)
+    left, right = np.array(pairs).T
+    assert distances(coded, coded, left, right).tolist() == expected
+    signatures = coded.signatures()
+    sizes = np.bitwise_count(signatures).sum(axis=0).astype(np.int16)
+    least = np.concatenate([least_distances(signatures[:, i], coded.lengths[i], signatures, sizes, coded) for i in range(len(names))])
+    assert (least <= expected).all()
+
+
+def test_nearest_labels_over_many_blocks(spark, monkeypatch):
+    """Blocks of a few names find the same labels as one block does, ties included."""
+    monkeypatch.setattr(nearest, "NAMES", 20)
+    monkeypatch.setattr(nearest, "LABELS", 30)
+    rng = random.Random(5)
+    names = ["".join(rng.choice("abc ") for _ in range(rng.choice([2, 5, 9, 14, 30, 90]))) for _ in range(300)]
+    queries = spark.createDataFrame([(n,) for n in names[:120]], "qname string")
+    labels = spark.createDataFrame([(i, n, "c") for i, n in enumerate(names[80:])], "label_pos long, label_name string, label_cat string")
+    got = sorted(tuple(r) for r in C.nearest_labels(queries, labels).collect())
+    assert got == sorted(tuple(r) for r in brute_force_nearest(queries, labels).collect())
+
+
 def test_quality_leaves_out_the_row_itself(spark):
     # Made-up labels: two seed rows, then confirmed rows of which two share a name.
     labels = spark.createDataFrame(
