@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def _with_order(schema: S.StructType, last: str) -> S.StructType:
 
 @dataclass(frozen=True)
 class FedTable:
-    """A raw table: what it is made of, how, and which delivery of a key wins."""
+    """A raw table: what it is made of, its best row per key from some deliveries, and which delivery of a key wins."""
 
     source: str
     rows: Callable[[DataFrame, DataFrame], DataFrame]
@@ -58,16 +59,12 @@ class FedTable:
     schema: S.StructType
 
 
-def _transactions(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    return FD.record_to_raw(FD.posted_records(records).join(fetches.select("fetch_id", "fetched_at"), "fetch_id"))
-
-
 TABLES = {
-    "raw_transactions": FedTable("records", _transactions, ["txn_id"], FD.record_order, FD.RAW_COLUMNS,
+    "raw_transactions": FedTable("records", partial(FD.feed_transactions, keep_order=True), ["txn_id"], FD.record_order, FD.RAW_COLUMNS,
                                  _with_order(S.RAW_TRANSACTIONS, "rec_id")),
-    "accounts": FedTable("snapshots", lambda s, f: FD.snapshot_to_account(FD.snapshots_with_fetch(s, f)), ["account_id"],
+    "accounts": FedTable("snapshots", partial(FD.feed_accounts, keep_order=True), ["account_id"],
                          FD.snapshot_order, FD.ACCOUNT_COLUMNS, _with_order(S.ACCOUNTS, "snap_id")),
-    "raw_balances": FedTable("snapshots", lambda s, f: FD.snapshot_to_balance(FD.snapshots_with_fetch(s, f)), ["account_id", "bal_date"],
+    "raw_balances": FedTable("snapshots", partial(FD.feed_balances, keep_order=True), ["account_id", "bal_date"],
                              FD.snapshot_order, FD.BALANCE_COLUMNS, _with_order(S.RAW_BALANCES, "snap_id")),
 }
 SOURCES = {"records": S.TXN_RECORD, "snapshots": S.ACCOUNT_SNAPSHOT}
@@ -95,9 +92,10 @@ class FeedStreamSync:
             fetches = self.read_fetches()
             for name, table in TABLES.items():
                 if table.source == source:
-                    best = first_per_key(table.rows(batch, fetches), table.keys, table.order())
-                    best.write.mode("overwrite").parquet(self._log_path(name, batch_id))
-            waiting = batch.join(fetches.select("fetch_id"), "fetch_id", "left_anti").select(*batch.columns)
+                    table.rows(batch, fetches).write.mode("overwrite").parquet(self._log_path(name, batch_id))
+            # Few fetches are not logged yet, so looking for these first saves a shuffle of all deliveries.
+            unknown = batch.select("fetch_id").distinct().join(fetches.select("fetch_id"), "fetch_id", "left_anti")
+            waiting = batch.join(F.broadcast(unknown), "fetch_id", "left_semi").select(*batch.columns)
             waiting.write.mode("overwrite").parquet(self._log_path(f"waiting_{source}", batch_id))
         return fold
 
@@ -160,13 +158,17 @@ class FeedStreamSync:
         for name, table in TABLES.items():
             through = self.store.read(f"{name}_compacted", marker_schema).agg(F.max("through_batch")).first()[0]
             fresh = self._log(name, table.schema, -1 if through is None else through)
-            newest = fresh.agg(F.max("batch_id")).first()[0]
+            oldest, newest = fresh.agg(F.min("batch_id"), F.max("batch_id")).first()
             late = table.rows(self._log(f"waiting_{table.source}", SOURCES[table.source]).drop("batch_id"), fetches)
-            if newest is None and late.isEmpty():
+            none_late = late.isEmpty()
+            if newest is None and none_late:
                 out[name] = self.store.read(name, S.StructType([table.schema[c] for c in table.columns]))
                 continue
-            state = self.store.read(f"{name}_state", table.schema)
-            merged = first_per_key(state.unionByName(fresh.drop("batch_id")).unionByName(late), table.keys, table.order())
+            merged = fresh.drop("batch_id")
+            # One batch alone has one row per key already.
+            if self.store.exists(f"{name}_state") or oldest != newest or not none_late:
+                state = self.store.read(f"{name}_state", table.schema)
+                merged = first_per_key(state.unionByName(merged).unionByName(late), table.keys, table.order())
             state = self.store.write(f"{name}_state", merged)
             out[name] = self.store.write(name, state.select(*table.columns))
             if newest is not None:

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators.merge import first_per_key
 from ledgerline.plans import balances as B
 from ledgerline.plans import feed as FD
 from ledgerline.plans import ledger as L
@@ -13,6 +14,7 @@ from ledgerline.plans import reviews as R
 from ledgerline.plans.refresh import StatementRun, SyncRun, refresh_inputs
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import Inputs
+from ledgerline.streaming import feed_sync
 from ledgerline.streaming.feed_sync import FeedStreamSync
 from tests.util import assert_same_rows
 
@@ -111,6 +113,20 @@ def test_stream_equals_batch_after_restart(spark, data_root, scratch):
     assert rejects == x.fetch_log.where("status = 'error'").count()
 
 
+def test_stream_sorts_one_batch_once(spark, data_root, scratch, monkeypatch):
+    """A first batch alone has one row per key, so compacting it merges nothing; what is not logged yet waits."""
+    x = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    merged = []
+    monkeypatch.setattr(feed_sync, "first_per_key", lambda *a: merged.append(a) or first_per_key(*a))
+    known = x.fetch_log.where("fetch_id % 5 != 0")
+    sync = FeedStreamSync(spark, TableStore(spark, f"{scratch}/tables"), lambda: known, f"{scratch}/progress")
+    tables = sync.run_until_caught_up(x.data_dir, records_glob="txn_records.parquet", snapshots_glob="account_snapshots.parquet")
+    assert_same_rows(tables["raw_transactions"].collect(), FD.feed_transactions(x.txn_records, known).collect())
+    assert not merged
+    waiting = sync._log("waiting_records", feed_sync.SOURCES["records"]).count()
+    assert waiting == x.txn_records.join(known, "fetch_id", "left_anti").count() > 0
+
+
 def test_statement_run_rerun_changes_nothing(spark, data_root, scratch):
     x = Inputs(spark, os.path.join(data_root, "sf0.01"))
     from ledgerline.plans.refresh import StatementInputs
