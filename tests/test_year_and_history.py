@@ -32,6 +32,23 @@ def test_each_month_adds_what_a_fresh_computation_gives(spark, data_root, scratc
         assert stored and {k: values.get(k) for k in stored} == stored
 
 
+def test_a_month_takes_only_its_own_reviews(spark, data_root, scratch):
+    """Earlier pulls are stored already, and a month without a pull does not forget them."""
+    x = refresh_inputs(Inputs(spark, f"{data_root}/sf0.001"))
+    first, second = datetime.date(2023, 6, 30), datetime.date(2023, 7, 31)
+    store = TableStore(spark, scratch)
+    views = [month_view(x, first), month_view(x, second, first)]
+    assert views[1].cells.where("pulled_at < '2023-07-01'").count() == 0
+    stored = [SyncRun(store, view).import_reviews().collect() for view in views][-1]
+    whole = SyncRun(TableStore(spark, f"{scratch}/whole"), month_view(x, second)).import_reviews().collect()
+    assert stored and sorted(map(str, stored)) == sorted(map(str, whole))
+    run = SyncRun(store, views[0])
+    for cells in (x.cells, x.cells.limit(0)):
+        run.x.cells = cells
+        run.store_ledger(run._read("ledger"))
+    assert store.read("reviews_through").first()[0] == x.cells.agg(F.max("pulled_at")).first()[0]
+
+
 def test_a_year_started_over(spark, data_root, scratch):
     x = refresh_inputs(Inputs(spark, f"{data_root}/sf0.001"))
     run = SyncRun(TableStore(spark, f"{scratch}/reset"), x)
