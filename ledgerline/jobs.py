@@ -90,8 +90,9 @@ def all_labels(x: Inputs, ledger: DataFrame) -> DataFrame:
 
 
 def final_ledger(x: Inputs) -> DataFrame:
+    """The reviewed ledger with predicted categories, worked out once however often it is read."""
     ledger = reviewed_ledger(x).checkpoint()
-    return L.apply_predictions(ledger, C.predict_categories(ledger, all_labels(x, ledger)))
+    return L.apply_predictions(ledger, C.predict_categories(ledger, all_labels(x, ledger))).checkpoint()
 
 
 def parent_snapshots(x: Inputs, sign_credit: bool = False) -> DataFrame:
@@ -395,7 +396,7 @@ def category_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final ledger as double-entry postings; also written as text, with the rows left out."""
-    ledger = final_ledger(Inputs(spark, data_dir)).checkpoint()
+    ledger = final_ledger(Inputs(spark, data_dir))
     store = _store(spark, "journal")
     store.write("unposted", J.unposted_rows(ledger))
     postings = store.write("postings", J.journal_postings(ledger))

@@ -33,6 +33,12 @@ def test_refresh_rerun_changes_nothing(spark, data_root, scratch):
     assert_same_rows(first, jobs.final_ledger(x).collect(), "final ledger")
 
 
+def test_exports_predict_once(spark, data_root):
+    """Writing the export and reading the result do not search the nearest labels again."""
+    ledger = jobs.final_ledger(Inputs(spark, os.path.join(data_root, "sf0.001")))
+    assert "FlatMapCoGroups" not in ledger._jdf.queryExecution().toString()
+
+
 def test_confirmed_rows_are_never_predicted(spark, data_root):
     x = Inputs(spark, os.path.join(data_root, "sf0.001"))
     reviewed = jobs.reviewed_ledger(x)
