@@ -71,11 +71,18 @@ def record_to_raw(records_with_fetch: DataFrame) -> DataFrame:
 def feed_transactions(records: DataFrame, fetches: DataFrame, keep_order: bool = False) -> DataFrame:
     """One raw-transaction row per posted id, from its first delivery.
 
-    The winner is picked on the delivered records, and only winners are
-    shaped (their payload serialised), once per transaction.
+    Picking sorts what it is given, and records are wide.  So winners are
+    picked by id and delivery order alone, and whole records only pass by
+    them.  Only winners are shaped (their payload serialised), once per
+    transaction.
     """
     joined = posted_records(records).join(_fetch_times(fetches).drop("parent_name"), "fetch_id")
-    winners = first_per_key(joined, ["transaction_id"], record_order())
+    delivery = ["transaction_id", "fetched_at", "fetch_id", "rec_id"]
+    first = first_per_key(joined.select(*delivery), ["transaction_id"], record_order()).select(*[F.col(c).alias(f"__{c}") for c in delivery])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in delivery]
+    delivered = joined.join(first.hint("shuffle_hash"), same, "left_semi")
+    # A record that was stored twice is still there twice.
+    winners = first_per_key(delivered, ["transaction_id"], record_order())
     best = record_to_raw(winners)
     return best if keep_order else best.select(*RAW_COLUMNS)
 

@@ -2,7 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline import jobs
+from ledgerline.plans import feed as FD
+from ledgerline.sources.tables import Inputs
+
+from tests.util import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -29,3 +35,21 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.feed_raw(__import__("ledgerline.sources.tables", fromlist=["Inputs"]).Inputs(
         spark, os.path.join(data_root, "sf0.001"))))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_first_deliveries_are_picked_without_their_payload(spark, data_root):
+    x = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    plan = FD.feed_transactions(x.txn_records, x.fetch_log)._jdf.queryExecution().optimizedPlan().toString()
+    # The columns that a scan of the records hands to the first window over them.
+    first = plan[plan.rindex("Window [row_number()"):]
+    assert "transaction_id" in first and "extra" not in first.split("Relation")[0]
+
+
+def test_a_delivery_stored_twice_or_without_id_gives_one_row(spark, data_root):
+    x = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    records = x.txn_records.where("not pending").limit(20).cache()
+    nameless = records.withColumn("transaction_id", F.lit(None).cast("string"))
+    once = FD.feed_transactions(records.unionByName(nameless), x.fetch_log)
+    twice = FD.feed_transactions(records.unionByName(records).unionByName(nameless).unionByName(nameless), x.fetch_log)
+    assert once.where("txn_id is null").count() == 1
+    assert_same_rows(twice.collect(), once.collect())
