@@ -71,9 +71,9 @@ def accounts(x: Inputs) -> DataFrame:
 
 
 def raw_all(x: Inputs) -> DataFrame:
-    feed = feed_raw(x)
-    manual = FD.manual_transactions(x.manual_entries, feed.select("txn_id"))
-    return L.raw_union(feed, manual)
+    # Ids are enough to know what the feed has; its first deliveries are picked only once.
+    manual = FD.manual_transactions(x.manual_entries, FD.feed_ids(x.txn_records, x.fetch_log))
+    return L.raw_union(feed_raw(x), manual)
 
 
 def built_ledger(x: Inputs) -> DataFrame:

@@ -87,6 +87,12 @@ def feed_transactions(records: DataFrame, fetches: DataFrame, keep_order: bool =
     return best if keep_order else best.select(*RAW_COLUMNS)
 
 
+def feed_ids(records: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The ids (``txn_id``) that ``feed_transactions`` has a row for; an id may repeat."""
+    return (posted_records(records).join(fetches.select("fetch_id"), "fetch_id", "left_semi")
+            .select(F.col("transaction_id").alias("txn_id")))
+
+
 def snapshots_with_fetch(snapshots: DataFrame, fetches: DataFrame) -> DataFrame:
     return snapshots.join(_fetch_times(fetches), "fetch_id")
 

@@ -53,3 +53,11 @@ def test_a_delivery_stored_twice_or_without_id_gives_one_row(spark, data_root):
     twice = FD.feed_transactions(records.unionByName(records).unionByName(nameless).unionByName(nameless), x.fetch_log)
     assert once.where("txn_id is null").count() == 1
     assert_same_rows(twice.collect(), once.collect())
+
+
+def test_first_deliveries_are_picked_once_for_feed_and_manual_rows(spark, data_root):
+    x = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    picks = [df._jdf.queryExecution().optimizedPlan().toString().count("Window [row_number()") for df in (jobs.feed_raw(x), jobs.raw_all(x))]
+    assert picks[1] == picks[0] + 1  # the one more is for hand-typed entries
+    feed = {r.txn_id for r in jobs.feed_raw(x).select("txn_id").collect()}
+    assert feed == {r.txn_id for r in FD.feed_ids(x.txn_records, x.fetch_log).collect()}
