@@ -15,6 +15,8 @@ import numpy as np
 PAIRS, COLUMN_NUMBERS = 8192, 1 << 19
 # A signature has one bit for each of this many kinds of characters and each of its first repeats.
 KINDS, REPEATS = 64, 8
+# Numbers of 64 bits for the pairs of characters in a name.
+PAIR_NUMBERS = 4
 ONE, ALL, TOP = np.uint64(1), np.uint64(2 ** 64 - 1), np.uint64(63)
 
 
@@ -31,6 +33,9 @@ class Names:
         codes = np.frombuffer("".join(names).encode("utf-32-le"), np.uint32)
         return cls(codes, np.cumsum(lengths) - lengths, lengths)
 
+    def part(self, names: slice) -> Names:
+        return Names(self.codes, self.starts[names], self.lengths[names])
+
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each code point, the number of its name and its place there."""
         name = np.repeat(np.arange(len(self.lengths)), self.lengths)
@@ -55,6 +60,16 @@ class Names:
         np.bitwise_or.at(bits, (repeat[few], name[few]), ONE << kind[few].astype(np.uint64))
         return bits
 
+    def pair_signatures(self) -> np.ndarray:
+        """Bits for the pairs of characters that follow each other in each name; names that share many are alike."""
+        name, _ = self.places()
+        first = np.flatnonzero(name[:-1] == name[1:])
+        pair = self.codes[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + self.codes[first + 1] * np.uint64(0xC2B2AE3D27D4EB4F)
+        pair = (pair >> np.uint64(40)) % np.uint64(64 * PAIR_NUMBERS)
+        bits = np.zeros((PAIR_NUMBERS, len(self.lengths)), np.uint64)
+        np.bitwise_or.at(bits, ((pair // np.uint64(64)).astype(np.int64), name[first]), ONE << pair % np.uint64(64))
+        return bits
+
 
 def least_distances(signature: np.ndarray, length: int, signatures: np.ndarray, sizes: np.ndarray, others: Names) -> np.ndarray:
     """Lower bounds of the distances from one name to ``others``; ``sizes`` counts the bits of their signatures."""

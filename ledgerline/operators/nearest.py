@@ -3,10 +3,10 @@
 A pair is measured only where it may matter:
 
 * Each block of names first meets the two blocks of labels closest to it in
-  length.  The labels that share most characters with a name are measured;
-  the ``k``-th smallest distance is the name's limit, as no label beyond it
-  can be among its ``k`` nearest.
-* Then it meets all blocks of labels whose lengths are within its limits.
+  length.  The labels that share most characters and pairs of characters with
+  a name are measured; the ``k``-th smallest distance is the name's limit, as
+  no label beyond it can be among its ``k`` nearest.
+* Then each name meets the blocks of labels whose lengths are within its limit.
   Labels are measured if length and characters do not put them beyond the limit.
 
 Only a block of names and a block of labels ever meet in one task, and both
@@ -27,9 +27,9 @@ from ledgerline.session import checkpoint_root, ship_package
 # Names and labels in a block, about.
 NAMES, LABELS = 1024, 4096
 # Likely labels measured for a limit, as a multiple of the labels wanted.
-MEASURED = 6
+MEASURED = 4
 # Names whose pairs are measured together.
-AT_ONCE = 64
+AT_ONCE = 256
 # Tasks that pairs of blocks are dealt to, at most.
 MOST_TASKS = 2000
 NO_LIMIT = 2 ** 31 - 1
@@ -37,6 +37,7 @@ NO_LIMIT = 2 ** 31 - 1
 
 def _blocks(names: DataFrame, name: str, size: int, block: str) -> tuple[DataFrame, int]:
     """Number blocks of about ``size`` names of similar length; returns the rows and how many blocks there may be."""
+    names = names.checkpoint()  # read three times: to count, to find the blocks' bounds and to deal them out
     count = -(-names.count() // size) or 1
     ranged = names.repartitionByRange(count, F.char_length(name), name)
     return ranged.withColumn(block, F.spark_partition_id()).checkpoint(), count
@@ -45,21 +46,31 @@ def _blocks(names: DataFrame, name: str, size: int, block: str) -> tuple[DataFra
 def _search(names: pa.Table, labels: pa.Table, k: int, likely_only: bool) -> pa.Table:
     """The ``k`` nearest labels of each name within its limit, as far as this block of labels has them.
 
-    With ``likely_only``, the nearest of those labels that share most characters with the name.
+    With ``likely_only``, the nearest of those labels that are most like the name in their characters and pairs of them.
     """
+    labels = labels.take(pc.sort_indices(pc.utf8_length(labels["label_name"])))
     names = names.take(pc.sort_indices(pc.utf8_length(names["qname"])))
     asked, offered = Names.of(names["qname"].to_pylist()), Names.of(labels["label_name"].to_pylist())
     limits, positions = names["limit"].to_numpy(), labels["first_pos"].to_numpy()
     own, signatures = asked.signatures(), offered.signatures()
     sizes = np.bitwise_count(signatures).sum(axis=0).astype(np.int16)
     measured = min(MEASURED * k, len(positions))
+    if likely_only:
+        own_pairs, pairs = asked.pair_signatures(), offered.pair_signatures()
     found = []
     for start in range(0, len(limits), AT_ONCE):
         batch = np.arange(start, min(start + AT_ONCE, len(limits)))
         near = []
         for q in batch:
-            least = least_distances(own[:, q], asked.lengths[q], signatures, sizes, offered)
-            near.append(np.argpartition(least, measured - 1)[:measured] if likely_only else np.flatnonzero(least <= limits[q]))
+            if likely_only:
+                least = least_distances(own[:, q], asked.lengths[q], signatures, sizes, offered)
+                unlike = 2 * least + np.bitwise_count(pairs ^ own_pairs[:, q, None]).sum(axis=0)
+                near.append(np.argpartition(unlike, measured - 1)[:measured])
+                continue
+            low, high = np.searchsorted(offered.lengths, (asked.lengths[q] - limits[q], asked.lengths[q] + limits[q] + 1))
+            reached = slice(low, high)
+            least = least_distances(own[:, q], asked.lengths[q], signatures[:, reached], sizes[reached], offered.part(reached))
+            near.append(low + np.flatnonzero(least <= limits[q]))
         left, right = np.repeat(batch, [len(n) for n in near]), np.concatenate(near)
         distance = distances(asked, offered, left, right)
         within = distance <= limits[left]
@@ -73,8 +84,8 @@ def _search(names: pa.Table, labels: pa.Table, k: int, likely_only: bool) -> pa.
                      "first_pos": labels["first_pos"].take(right), "distance": pa.array(distance, pa.int32())})
 
 
-def _meet(asked: DataFrame, labels: DataFrame, pairs: DataFrame, most: int, k: int, likely_only: bool) -> DataFrame:
-    """Search each pair of blocks in ``pairs``, of which there are at most ``most``."""
+def _meet(asked: DataFrame, labels: DataFrame, most: int, k: int, likely_only: bool) -> DataFrame:
+    """Search the block of labels that each row of ``asked`` names; at most ``most`` pairs of blocks meet."""
     def search(names: pa.Table, offered: pa.Table) -> pa.Table:
         if names.num_rows and offered.num_rows:
             return _search(names, offered, k, likely_only)
@@ -85,9 +96,10 @@ def _meet(asked: DataFrame, labels: DataFrame, pairs: DataFrame, most: int, k: i
     # A count given by hand keeps adaptive execution from merging these small
     # but costly partitions.
     tasks = min(most, MOST_TASKS)
-    names = asked.join(F.broadcast(pairs), "names_block").select(*both, "qname", "limit").repartition(tasks, *both)
+    names = asked.select(*both, "qname", "limit").repartition(tasks, *both)
     # Both sides have these columns from the same pairs, so one side gets its own.
     own = [F.col(c).alias(f"of_{c}") for c in both]
+    pairs = asked.select(*both).distinct()
     offered = labels.join(F.broadcast(pairs), "labels_block").select(*own, "label_name", "first_pos")
     offered = offered.repartition(tasks, *[f"of_{c}" for c in both])
     return (names.groupBy(*both).cogroup(offered.groupBy(*[f"of_{c}" for c in both]))
@@ -110,21 +122,20 @@ def nearest_names(query_names: DataFrame, label_names: DataFrame, k: int, within
     labels, m = _blocks(label_names.where("label_name is not null").select("label_name", F.col("first_pos").cast("long")),
                         "label_name", LABELS, "labels_block")
     length = F.char_length("label_name")
-    label_blocks = labels.groupBy("labels_block").agg(F.min(length).alias("shortest"), F.max(length).alias("longest"), F.avg(length).alias("usual"))
+    label_blocks = labels.groupBy("labels_block").agg(F.min(length).alias("shortest"), F.max(length).alias("longest"), F.avg(length).alias("usual")).checkpoint()
 
     usual = queries.groupBy("names_block").agg(F.avg(F.char_length("qname")).alias("own"))
     closest = Window.partitionBy("names_block").orderBy(F.abs(F.col("own") - F.col("usual")), "labels_block")
     first = (usual.crossJoin(label_blocks).withColumn("__r", F.row_number().over(closest)).where(F.col("__r") <= 2)
              .select("names_block", "labels_block"))
-    likely = _meet(queries.withColumn("limit", F.lit(NO_LIMIT)), labels, first, 2 * n, k, likely_only=True)
+    likely = _meet(queries.join(F.broadcast(first), "names_block").withColumn("limit", F.lit(NO_LIMIT)), labels, 2 * n, k, likely_only=True)
     limits = likely.groupBy("qname").agg(F.get(F.sort_array(F.collect_list("distance")), F.lit(k - 1)).alias("limit"))
     limited = (queries.join(limits, "qname", "left")
-               .withColumn("limit", F.least(F.coalesce("limit", F.lit(NO_LIMIT)), F.lit(most))).checkpoint())
+               .withColumn("limit", F.least(F.coalesce("limit", F.lit(NO_LIMIT)), F.lit(most))))
 
     # In bigint, as a length and no limit exceed an int.
-    reach = limited.groupBy("names_block").agg(F.min(F.char_length("qname") - F.col("limit").cast("long")).alias("low"),
-                                               F.max(F.char_length("qname") + F.col("limit").cast("long")).alias("high"))
-    pairs = reach.join(label_blocks, (F.col("longest") >= F.col("low")) & (F.col("shortest") <= F.col("high"))).select("names_block", "labels_block")
-    near = _meet(limited, labels, pairs, n * m, k, likely_only=False)
+    own, limit = F.char_length("qname"), F.col("limit").cast("long")
+    within_reach = (F.col("longest") >= own - limit) & (F.col("shortest") <= own + limit)
+    near = _meet(limited.join(F.broadcast(label_blocks), within_reach).checkpoint(), labels, n * m, k, likely_only=False)
     best = Window.partitionBy("qname").orderBy("distance", "first_pos")
     return near.withColumn("__r", F.row_number().over(best)).where(F.col("__r") <= k).drop("__r")

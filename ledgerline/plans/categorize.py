@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.merge import first_per_key
 from ledgerline.operators.nearest import nearest_names
 from ledgerline.operators.ordering import with_positions
+from ledgerline.session import checkpoint_root
 
 K_NEAREST = 10
 # The approximate prediction compares no names more than this many edits apart.
@@ -53,7 +54,8 @@ def nearest_labels(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST
 
     ``within`` leaves out labels more than that many edits away.
     """
-    ranked_labels = labels.where(F.col("label_name").isNotNull())
+    checkpoint_root(labels.sparkSession)
+    ranked_labels = labels.where(F.col("label_name").isNotNull()).checkpoint()  # read by name, then by row
     first_rows = (ranked_labels.withColumn("__r", F.row_number().over(
                       Window.partitionBy("label_name").orderBy("label_pos")))
                   .where(F.col("__r") <= k).drop("__r"))

@@ -92,6 +92,23 @@ def test_nearest_labels_over_many_blocks(spark, monkeypatch):
     assert got == sorted(tuple(r) for r in brute_force_nearest(queries, labels).collect())
 
 
+def test_names_meet_only_labels_within_their_limit(spark, monkeypatch):
+    """One name with a wide limit does not send the names beside it to all labels."""
+    monkeypatch.setattr(nearest, "NAMES", 1000)
+    monkeypatch.setattr(nearest, "LABELS", 20)
+    met, meet = [], nearest._meet
+    monkeypatch.setattr(nearest, "_meet", lambda asked, *args, **kwargs: met.append(asked) or meet(asked, *args, **kwargs))
+    # Made-up names: ten labels are one edit from each common name, and "zz..." is far from all.
+    common = [chr(97 + i) * (10 + 5 * i) for i in range(10)]
+    queries = spark.createDataFrame([(n,) for n in [*common, "z" * 30]], "qname string")
+    labels = spark.createDataFrame([(n + x, i) for n in common for i, x in enumerate("0123456789")], "label_name string, first_pos long")
+    found = nearest.nearest_names(queries, labels, 10)
+    assert found.where("distance = 1").count() == 100
+    assert found.where("qname like 'z%'").count() == 10
+    blocks = {r.qname[0]: r["count"] for r in met[1].groupBy("qname").count().collect()}
+    assert blocks["a"] < blocks["z"]
+
+
 def test_quality_leaves_out_the_row_itself(spark):
     # Made-up labels: two seed rows, then confirmed rows of which two share a name.
     labels = spark.createDataFrame(
