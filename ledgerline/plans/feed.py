@@ -176,7 +176,9 @@ def manual_transactions(entries: DataFrame, known_ids: DataFrame) -> DataFrame:
         "txn_name", "merchant_name", plain_decimal(F.trim(F.col("txn_amount"))).alias("txn_amount"),
         "note", "entered_at",
         F.lit(None).cast("date").alias("archive_dt"), F.lit(True).alias("current"))
-    unseen = typed.join(known_ids.select("txn_id"), "txn_id", "left_anti")
+    # Entries are few beside all known ids: those are looked up one by one, and only the ids found are sorted.
+    known = known_ids.select("txn_id").join(typed.select("txn_id").hint("shuffle_hash"), "txn_id", "left_semi")
+    unseen = typed.join(known, "txn_id", "left_anti")
     return first_per_key(unseen, ["txn_id"], [F.col("entry_id")]).select(*MANUAL_COLUMNS)
 
 

@@ -120,9 +120,9 @@ class SyncRun:
         self.store.append("manual_quarantine", unseen_rows(stored, rejects, ["entry_id"]))
         raw = self._read("raw_transactions")
         manual = FD.manual_transactions(self.x.entries, raw.select("txn_id"))
-        return self._add_unseen("raw_transactions", manual.select(*[
+        return self.store.append("raw_transactions", manual.select(*[
             F.col(f.name) if f.name in manual.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in raw.schema.fields]), ["txn_id"])
+            for f in raw.schema.fields]))
 
     def ingest(self) -> None:
         """Feed transactions, then hand-typed ones, accounts and balances."""

@@ -61,3 +61,18 @@ def test_first_deliveries_are_picked_once_for_feed_and_manual_rows(spark, data_r
     assert picks[1] == picks[0] + 1  # the one more is for hand-typed entries
     feed = {r.txn_id for r in jobs.feed_raw(x).select("txn_id").collect()}
     assert feed == {r.txn_id for r in FD.feed_ids(x.txn_records, x.fetch_log).collect()}
+
+
+def test_manual_entries_are_added_without_sorting_all_known_ids(spark, data_root):
+    x = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = spark.range(1000).select(F.col("id").cast("string").alias("txn_id"))
+        plan = _plan(FD.manual_transactions(x.manual_entries, known))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The ids go from the exchange straight into the lookup.
+    above = plan[:plan.index("Range (0, 1000")].splitlines()
+    lookup = max(k for k, line in enumerate(above) if "ShuffledHashJoin" in line)
+    assert "LeftSemi" in above[lookup] and not any("Sort [" in line for line in above[lookup:])
