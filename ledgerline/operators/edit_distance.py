@@ -81,6 +81,33 @@ def least_distances(signature: np.ndarray, length: int, signatures: np.ndarray,
     return np.maximum(only, np.abs(others.lengths - length))
 
 
+def common_bits(signatures: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that occur on both sides as numbers, one row for each name: the product of two rows counts the bits they share."""
+    sides = [np.unpackbits(np.ascontiguousarray(x.T).view(np.uint8), axis=1) for x in (signatures, others)]
+    both = sides[0].any(axis=0) & sides[1].any(axis=0)
+    own, other = (side[:, both].astype(np.float32) for side in sides)
+    return own, other
+
+
+def possible_pairs(lengths: np.ndarray, limits: np.ndarray, sizes: np.ndarray, bits: np.ndarray,
+                   other_lengths: np.ndarray, other_sizes: np.ndarray, other_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that lengths and signatures do not put beyond the limits of the first names.
+
+    It has the bounds of ``least_distances``, for many names at once; the others stand by length.
+    """
+    low, high = np.searchsorted(other_lengths, (lengths - limits).min()), np.searchsorted(other_lengths, (lengths + limits).max(), side="right")
+    reached = slice(low, high)
+    # Names are as far apart as the bits that the larger signature does not share.
+    shared = bits @ other_bits[reached].T
+    near = shared >= (sizes - limits)[:, None].astype(np.float32)
+    shared += limits[:, None].astype(np.float32)
+    near &= shared >= other_sizes[reached].astype(np.float32)
+    left, right = np.nonzero(near)
+    right += low
+    close = np.abs(lengths[left] - other_lengths[right]) <= limits[left]
+    return left[close], right[close]
+
+
 def distances(a: Names, b: Names, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Edit distances of the pairs of name ``left[i]`` of ``a`` and ``right[i]`` of ``b``.
 

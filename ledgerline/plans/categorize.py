@@ -59,7 +59,7 @@ def nearest_labels(query_names: DataFrame, labels: DataFrame, k: int = K_NEAREST
     first_rows = (ranked_labels.withColumn("__r", F.row_number().over(
                       Window.partitionBy("label_name").orderBy("label_pos")))
                   .where(F.col("__r") <= k).drop("__r"))
-    names = ranked_labels.groupBy("label_name").agg(F.min("label_pos").alias("first_pos"))
+    names = ranked_labels.groupBy("label_name").agg(F.min("label_pos").alias("first_pos"), F.count(F.lit(1)).alias("weight"))
     rows = nearest_names(query_names, names, k, within).join(first_rows, "label_name")
     ranked = rows.withColumn("rank", F.row_number().over(
         Window.partitionBy("qname").orderBy("distance", "label_pos")))

@@ -109,6 +109,15 @@ def test_names_meet_only_labels_within_their_limit(spark, monkeypatch):
     assert blocks["a"] < blocks["z"]
 
 
+def test_labels_behind_enough_nearer_rows_are_left_out(spark):
+    """A label that stands for many rows sets a name's limit alone, also where others share its beginning or length."""
+    queries = spark.createDataFrame([("corner shop 1",), ("bakery",)], "qname string")
+    labels = spark.createDataFrame([("corner shop 2", 5, 10), ("corner shop 34", 1, 1), ("station shop", 2, 1), ("bakers", 3, 9), ("bike repair", 4, 1)],
+                                   "label_name string, first_pos long, weight long")
+    found = sorted((r.qname, r.label_name, r.distance) for r in nearest.nearest_names(queries, labels, 10).collect())
+    assert found == [("bakery", "bakers", 1), ("bakery", "bike repair", 7), ("corner shop 1", "corner shop 2", 1)]
+
+
 def test_quality_leaves_out_the_row_itself(spark):
     # Made-up labels: two seed rows, then confirmed rows of which two share a name.
     labels = spark.createDataFrame(
