@@ -73,16 +73,22 @@ def feed_transactions(records: DataFrame, fetches: DataFrame, keep_order: bool =
 
     Picking sorts what it is given, and records are wide.  So winners are
     picked by id and delivery order alone, and whole records only pass by
-    them.  Only winners are shaped (their payload serialised), once per
-    transaction.
+    them.  Of whole records, only those that were stored twice are sorted.
+    Only winners are shaped (their payload serialised), once per transaction.
     """
     joined = posted_records(records).join(_fetch_times(fetches).drop("parent_name"), "fetch_id")
     delivery = ["transaction_id", "fetched_at", "fetch_id", "rec_id"]
-    first = first_per_key(joined.select(*delivery), ["transaction_id"], record_order()).select(*[F.col(c).alias(f"__{c}") for c in delivery])
+    order = Window.partitionBy("transaction_id").orderBy(*record_order())
+    first = (joined.select(*delivery).withColumn("__rank", F.rank().over(order)).where("__rank = 1")
+             .withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy("transaction_id")))
+             .select(*[F.col(c).alias(f"__{c}") for c in delivery], "__copies"))
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in delivery]
-    delivered = joined.join(first.hint("shuffle_hash"), same, "left_semi")
-    # A record that was stored twice is still there twice.
-    winners = first_per_key(delivered, ["transaction_id"], record_order())
+
+    def delivered(winners: DataFrame) -> DataFrame:
+        return joined.join(winners.hint("shuffle_hash"), same, "left_semi")
+
+    winners = delivered(first.where("__copies = 1")).unionByName(
+        first_per_key(delivered(first.where("__copies > 1")), ["transaction_id"], record_order()))
     best = record_to_raw(winners)
     return best if keep_order else best.select(*RAW_COLUMNS)
 
